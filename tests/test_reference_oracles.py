@@ -1,0 +1,34 @@
+"""Each analysis against an independent DuckDB statement, on clean and dirty tables."""
+
+import pytest
+
+from plushmetrics.plans import reference as ref
+from plushmetrics.sources.tables import load_shop
+from tests.compare import assert_same
+
+CASES = [
+    (ref.seasonality, ref.SEASONALITY_SQL),
+    (ref.hourly_session_pattern, ref.HOURLY_SESSION_PATTERN_SQL),
+    (ref.hourly_session_pattern_corrected, ref.HOURLY_SESSION_PATTERN_CORRECTED_SQL),
+    (ref.monthly_sales, ref.MONTHLY_SALES_SQL),
+    (ref.monthly_sales_corrected, ref.MONTHLY_SALES_CORRECTED_SQL),
+    (ref.repeat_visitors, ref.REPEAT_VISITORS_SQL),
+    (ref.purchase_sequence, ref.PURCHASE_SEQUENCE_SQL),
+    (ref.repeat_purchase_gap, ref.REPEAT_PURCHASE_GAP_SQL),
+    (ref.repeat_purchase_gap_corrected, ref.REPEAT_PURCHASE_GAP_CORRECTED_SQL),
+    (ref.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY_SQL),
+    (ref.customer_segments, ref.CUSTOMER_SEGMENTS_SQL),
+    (ref.customer_channel_counts, ref.CUSTOMER_CHANNEL_COUNTS_SQL),
+    (ref.channel_mix, ref.CHANNEL_MIX_SQL),
+    (ref.channel_mix_corrected, ref.CHANNEL_MIX_CORRECTED_SQL),
+    (ref.session_revenue, ref.SESSION_REVENUE_SQL),
+    (ref.session_performance, ref.SESSION_PERFORMANCE_SQL),
+    (ref.session_performance_corrected, ref.SESSION_PERFORMANCE_CORRECTED_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, which, fn, sql):
+    path = request.getfixturevalue(which)
+    assert_same(fn(load_shop(spark, path)), path, sql)
