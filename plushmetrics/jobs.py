@@ -1,82 +1,66 @@
 """Job entry points: each reads the shop tables below a folder and runs one analysis.
 
-Every function takes ``(spark, path)``, where ``path`` holds one
-``<table>.parquet`` per shop table, and returns a lazy DataFrame with the
-analysis's default parameters.  Call the functions in ``plushmetrics.plans``
-directly to pass other parameters or tables from elsewhere.
+Every job takes ``(spark, path)``, where ``path`` holds one
+``<table>.parquet`` per shop table, and returns a lazy DataFrame computed
+with the analysis's default parameters.  Call the functions in
+``plushmetrics.plans`` directly to pass other parameters, or tables that
+come from elsewhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from plushmetrics.plans import reference
-from plushmetrics.sources.tables import load_shop
-
-
-def seasonality(spark: SparkSession, path: str) -> DataFrame:
-    return reference.seasonality(load_shop(spark, path))
-
-
-def hourly_session_pattern(spark: SparkSession, path: str) -> DataFrame:
-    return reference.hourly_session_pattern(load_shop(spark, path))
-
-
-def hourly_session_pattern_corrected(spark: SparkSession, path: str) -> DataFrame:
-    return reference.hourly_session_pattern_corrected(load_shop(spark, path))
-
-
-def monthly_sales(spark: SparkSession, path: str) -> DataFrame:
-    return reference.monthly_sales(load_shop(spark, path))
-
-
-def monthly_sales_corrected(spark: SparkSession, path: str) -> DataFrame:
-    return reference.monthly_sales_corrected(load_shop(spark, path))
-
-
-def repeat_visitors(spark: SparkSession, path: str) -> DataFrame:
-    return reference.repeat_visitors(load_shop(spark, path))
-
-
-def repeat_purchase_gap(spark: SparkSession, path: str) -> DataFrame:
-    return reference.repeat_purchase_gap(load_shop(spark, path))
-
-
-def repeat_purchase_gap_corrected(spark: SparkSession, path: str) -> DataFrame:
-    return reference.repeat_purchase_gap_corrected(load_shop(spark, path))
-
-
-def channel_mix(spark: SparkSession, path: str) -> DataFrame:
-    return reference.channel_mix(load_shop(spark, path))
-
-
-def channel_mix_corrected(spark: SparkSession, path: str) -> DataFrame:
-    return reference.channel_mix_corrected(load_shop(spark, path))
-
-
-def session_performance(spark: SparkSession, path: str) -> DataFrame:
-    return reference.session_performance(load_shop(spark, path))
-
-
-def session_performance_corrected(spark: SparkSession, path: str) -> DataFrame:
-    return reference.session_performance_corrected(load_shop(spark, path))
-
-
-def purchase_sequence(spark: SparkSession, path: str) -> DataFrame:
-    return reference.purchase_sequence(load_shop(spark, path))
-
-
-def customer_order_summary(spark: SparkSession, path: str) -> DataFrame:
-    return reference.customer_order_summary(load_shop(spark, path))
-
-
-def customer_segments(spark: SparkSession, path: str) -> DataFrame:
-    return reference.customer_segments(load_shop(spark, path))
-
-
-def customer_channel_counts(spark: SparkSession, path: str) -> DataFrame:
-    return reference.customer_channel_counts(load_shop(spark, path))
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def session_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return reference.session_revenue(load_shop(spark, path))
+from plushmetrics.plans import kpis, reference, traffic
+from plushmetrics.sources.tables import ShopTables, load_shop
+
+
+def on_tables(analysis: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Turn an analysis of the table bundle into a job over a folder of tables."""
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_shop(spark, path))
+    job.__name__ = analysis.__name__
+    job.__qualname__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+# The shop's original analyses and their corrected forms.
+seasonality = on_tables(reference.seasonality)
+hourly_session_pattern = on_tables(reference.hourly_session_pattern)
+hourly_session_pattern_corrected = on_tables(reference.hourly_session_pattern_corrected)
+monthly_sales = on_tables(reference.monthly_sales)
+monthly_sales_corrected = on_tables(reference.monthly_sales_corrected)
+repeat_visitors = on_tables(reference.repeat_visitors)
+repeat_purchase_gap = on_tables(reference.repeat_purchase_gap)
+repeat_purchase_gap_corrected = on_tables(reference.repeat_purchase_gap_corrected)
+channel_mix = on_tables(reference.channel_mix)
+channel_mix_corrected = on_tables(reference.channel_mix_corrected)
+session_performance = on_tables(reference.session_performance)
+session_performance_corrected = on_tables(reference.session_performance_corrected)
+purchase_sequence = on_tables(reference.purchase_sequence)
+customer_order_summary = on_tables(reference.customer_order_summary)
+customer_segments = on_tables(reference.customer_segments)
+customer_channel_counts = on_tables(reference.customer_channel_counts)
+session_revenue = on_tables(reference.session_revenue)
+
+# KPI tables.
+marketing_kpis = on_tables(kpis.marketing_kpis)
+executive_kpis = on_tables(kpis.executive_kpis)
+product_performance = on_tables(kpis.product_performance)
+growth_summary = on_tables(kpis.growth_summary)
+
+# Traffic reports.
+daily_traffic = on_tables(traffic.daily_traffic)
+weekly_traffic = on_tables(traffic.weekly_traffic)
+traffic_type_mix = on_tables(traffic.traffic_type_mix)
+year_over_year_growth = on_tables(traffic.year_over_year_growth)
+device_conversion = on_tables(traffic.device_conversion)
+channel_campaign_conversion = on_tables(traffic.channel_campaign_conversion)
+channel_device_weekly = on_tables(traffic.channel_device_weekly)
+traffic_anomalies = on_tables(traffic.traffic_anomalies)
+time_to_second_session = on_tables(traffic.time_to_second_session)
+repeat_return_channels = on_tables(traffic.repeat_return_channels)
+repeat_flag_audit = on_tables(traffic.repeat_flag_audit)

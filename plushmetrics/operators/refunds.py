@@ -48,3 +48,29 @@ def net_orders(t: ShopTables) -> DataFrame:
     return (t.orders.join(order_refunds(t), "order_id", "left")
             .withColumn("net_revenue",
                         F.col("price_usd") - F.coalesce("order_refund_total", F.lit(0))))
+
+
+def session_net_revenue(t: ShopTables) -> DataFrame:
+    """Per visit with orders: number of orders and the sum of their net revenue.
+
+    Net revenue of an order is its price minus the distinct refunds of its
+    lines; each order counts once whatever its lines.
+    """
+    return (net_orders(t).where(F.col("website_session_id").isNotNull())
+            .groupBy("website_session_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("net_revenue")))
+
+
+def order_line_totals(t: ShopTables) -> DataFrame:
+    """Per order with lines: gross line price, refund totals and margin of its lines.
+
+    Margin sums ``price - cogs - refund`` over lines with a cost.
+    """
+    refund = F.coalesce("refund_total", F.lit(0))
+    return (t.items.select("order_item_id", "order_id", "price_usd", "cogs_usd")
+            .join(line_refunds(t.refunds), "order_item_id", "left")
+            .groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("price_usd").alias("gross"),
+                 F.coalesce(F.sum("refund_total"), F.lit(0)).alias("refunds"),
+                 F.sum(F.col("price_usd") - F.col("cogs_usd") - refund).alias("margin")))
