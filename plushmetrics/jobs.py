@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushmetrics.plans import kpis, reference, traffic
+from plushmetrics.plans import customers, funnels, kpis, products, reference, traffic
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -64,3 +64,27 @@ traffic_anomalies = on_tables(traffic.traffic_anomalies)
 time_to_second_session = on_tables(traffic.time_to_second_session)
 repeat_return_channels = on_tables(traffic.repeat_return_channels)
 repeat_flag_audit = on_tables(traffic.repeat_flag_audit)
+
+# Website funnels.
+landing_page_bounce_rates = on_tables(funnels.landing_page_bounce_rates)
+landing_page_conversion = on_tables(funnels.landing_page_conversion)
+top_landing_pages = on_tables(funnels.top_landing_pages)
+conversion_funnel = on_tables(funnels.conversion_funnel)
+billing_page_test = on_tables(funnels.billing_page_test)
+product_page_clickthrough = on_tables(funnels.product_page_clickthrough)
+product_funnel = on_tables(funnels.product_funnel)
+page_transition_matrix = on_tables(funnels.page_transition_matrix)
+
+# Customer reports.
+customer_lifetime_value = on_tables(customers.customer_lifetime_value)
+rfm_segments = on_tables(customers.rfm_segments)
+purchase_cohort_retention = on_tables(customers.purchase_cohort_retention)
+visitor_cohort_retention = on_tables(customers.visitor_cohort_retention)
+
+# Product reports.
+product_cross_sell = on_tables(products.product_cross_sell)
+product_refund_rates = on_tables(products.product_refund_rates)
+refund_latency = on_tables(products.refund_latency)
+order_value_trend = on_tables(products.order_value_trend)
+product_launch_impact = on_tables(products.product_launch_impact)
+top_products_by_month = on_tables(products.top_products_by_month)
