@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plushmetrics.plans import customers, funnels, kpis, products, reference, traffic
+from plushmetrics.plans import (
+    attribution, customers, funnels, kpis, products, quality, reference, traffic, visits)
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -88,3 +89,16 @@ refund_latency = on_tables(products.refund_latency)
 order_value_trend = on_tables(products.order_value_trend)
 product_launch_impact = on_tables(products.product_launch_impact)
 top_products_by_month = on_tables(products.top_products_by_month)
+
+# Visitor behaviour.
+sessionize_pageviews = on_tables(visits.sessionize_pageviews)
+bot_session_detection = on_tables(visits.bot_session_detection)
+session_depth_stats = on_tables(visits.session_depth_stats)
+
+# Data quality.
+data_quality_report = on_tables(quality.data_quality_report)
+order_price_reconciliation = on_tables(quality.order_price_reconciliation)
+
+# Attribution.
+first_last_touch_attribution = on_tables(attribution.first_last_touch_attribution)
+markov_channel_attribution = on_tables(attribution.markov_channel_attribution)

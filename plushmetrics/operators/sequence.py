@@ -68,3 +68,50 @@ def previous_within(df: DataFrame, key: list[str], order: list[Column], bucket:
         out_cols.append(F.when(F.col("l._first_in_bucket"), F.col(f"c._carry.{v}"))
                         .otherwise(F.col(f"l.{prefix}{v}")).alias(prefix + v))
     return joined.select(*out_cols)
+
+
+def running_sum_within(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
+                       value: str, out: str) -> DataFrame:
+    """Add ``out`` = running sum of ``value`` per ``key`` in ``order``, up to and including the row.
+
+    Same split as ``number_within``: sums run inside (key, bucket) pieces and
+    are offset by the totals of the key's earlier buckets.
+    """
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.sum(value).over(upto))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (b.groupBy(*key, "_bucket").agg(F.sum(value).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .drop("_n"))
+    l, o = local.alias("l"), offsets.alias("o")
+    joined = l.join(o, _null_safe_on(l, o, key + ["_bucket"]), "inner")
+    keep = [F.col(f"l.{c}") for c in df.columns]
+    return joined.select(*keep, (F.col("o._offset") + F.col("l._local")).alias(out))
+
+
+def carry_forward(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
+                  value: str, out: str) -> DataFrame:
+    """Add ``out`` = the last non-NULL ``value`` at or before each row, per ``key`` in ``order``.
+
+    This is an as-of lookup within a key (for example the latest session
+    before an order, with sessions and orders mixed in one frame).  The scan
+    runs per (key, bucket); a bucket with no value of its own takes the last
+    value of the key's earlier buckets from a per-bucket summary.
+    ``order`` must be plain ascending columns.
+    """
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.last(value, ignorenulls=True).over(upto))
+    last_in_bucket = (b.where(F.col(value).isNotNull()).groupBy(*key, "_bucket")
+                      .agg(F.max_by(value, F.struct(*order)).alias("_last")))
+    buckets = b.select(*key, "_bucket").distinct()
+    bl, ll = buckets.alias("bl"), last_in_bucket.alias("ll")
+    per_bucket = bl.join(ll, _null_safe_on(bl, ll, key + ["_bucket"]), "left").select(
+        *[F.col(f"bl.{k}").alias(k) for k in key], F.col("bl._bucket").alias("_bucket"), F.col("ll._last"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
+    l, c = local.alias("l"), carried.alias("c")
+    joined = l.join(c, _null_safe_on(l, c, key + ["_bucket"]), "inner")
+    keep = [F.col(f"l.{col}") for col in df.columns]
+    return joined.select(*keep, F.coalesce(F.col("l._local"), F.col("c._carry")).alias(out))
