@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plushmetrics.plans import (
-    attribution, customers, funnels, kpis, products, quality, reference, traffic, visits)
+    approx, attribution, customers, funnels, kpis, products, quality, reference, traffic, visits)
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -102,3 +102,10 @@ order_price_reconciliation = on_tables(quality.order_price_reconciliation)
 # Attribution.
 first_last_touch_attribution = on_tables(attribution.first_last_touch_attribution)
 markov_channel_attribution = on_tables(attribution.markov_channel_attribution)
+
+# Approximate answers and sampling.
+approx_daily_unique_visitors = on_tables(approx.approx_daily_unique_visitors)
+approx_order_value_percentiles = on_tables(approx.approx_order_value_percentiles)
+approx_session_length_quantiles = on_tables(approx.approx_session_length_quantiles)
+approx_heavy_hitter_pages = on_tables(approx.approx_heavy_hitter_pages)
+stratified_session_sample = on_tables(approx.stratified_session_sample)
