@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plushmetrics.plans import (
-    approx, attribution, customers, funnels, kpis, products, quality, reference, traffic, visits)
+    approx, attribution, models, customers, funnels, kpis, products, quality, reference, traffic, visits)
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -109,3 +109,9 @@ approx_order_value_percentiles = on_tables(approx.approx_order_value_percentiles
 approx_session_length_quantiles = on_tables(approx.approx_session_length_quantiles)
 approx_heavy_hitter_pages = on_tables(approx.approx_heavy_hitter_pages)
 stratified_session_sample = on_tables(approx.stratified_session_sample)
+
+# Learned models.
+conversion_propensity_model = on_tables(models.conversion_propensity_model)
+refund_risk_model = on_tables(models.refund_risk_model)
+customer_kmeans_segments = on_tables(models.customer_kmeans_segments)
+daily_orders_forecast = on_tables(models.daily_orders_forecast)
