@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plushmetrics.plans import (
-    approx, attribution, models, customers, funnels, kpis, products, quality, reference, traffic, visits)
+    approx, attribution, clauses, models, customers, funnels, kpis, products, quality, reference, traffic, visits)
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -115,3 +115,55 @@ conversion_propensity_model = on_tables(models.conversion_propensity_model)
 refund_risk_model = on_tables(models.refund_risk_model)
 customer_kmeans_segments = on_tables(models.customer_kmeans_segments)
 daily_orders_forecast = on_tables(models.daily_orders_forecast)
+
+# The relational building blocks, one query per clause.
+scan_orders = on_tables(clauses.scan_orders)
+scan_order_items = on_tables(clauses.scan_order_items)
+scan_order_item_refunds = on_tables(clauses.scan_order_item_refunds)
+scan_products = on_tables(clauses.scan_products)
+scan_website_sessions = on_tables(clauses.scan_website_sessions)
+scan_website_pageviews = on_tables(clauses.scan_website_pageviews)
+project_alias = on_tables(clauses.project_alias)
+filter_year = on_tables(clauses.filter_year)
+filter_since = on_tables(clauses.filter_since)
+filter_between = on_tables(clauses.filter_between)
+filter_excluded_dates = on_tables(clauses.filter_excluded_dates)
+filter_conjunction = on_tables(clauses.filter_conjunction)
+filter_having = on_tables(clauses.filter_having)
+case_no_else = on_tables(clauses.case_no_else)
+case_else = on_tables(clauses.case_else)
+cte_chain = on_tables(clauses.cte_chain)
+join_inner = on_tables(clauses.join_inner)
+join_left = on_tables(clauses.join_left)
+join_inner_left = on_tables(clauses.join_inner_left)
+join_aggregate_back = on_tables(clauses.join_aggregate_back)
+join_left_chain = on_tables(clauses.join_left_chain)
+join_self_ranked = on_tables(clauses.join_self_ranked)
+join_semi = on_tables(clauses.join_semi)
+scalar_subquery = on_tables(clauses.scalar_subquery)
+group_by_keys = on_tables(clauses.group_by_keys)
+agg_global = on_tables(clauses.agg_global)
+count_non_null = on_tables(clauses.count_non_null)
+count_distinct = on_tables(clauses.count_distinct)
+count_multi_distinct = on_tables(clauses.count_multi_distinct)
+sum_expression = on_tables(clauses.sum_expression)
+min_max = on_tables(clauses.min_max)
+avg_integer = on_tables(clauses.avg_integer)
+group_dedupe = on_tables(clauses.group_dedupe)
+agg_two_level = on_tables(clauses.agg_two_level)
+window_row_number = on_tables(clauses.window_row_number)
+window_partition_total = on_tables(clauses.window_partition_total)
+sort_ascending = on_tables(clauses.sort_ascending)
+sort_mixed = on_tables(clauses.sort_mixed)
+date_parts = on_tables(clauses.date_parts)
+weekday_name = on_tables(clauses.weekday_name)
+cast_date = on_tables(clauses.cast_date)
+date_literal = on_tables(clauses.date_literal)
+day_difference = on_tables(clauses.day_difference)
+round_half_up = on_tables(clauses.round_half_up)
+coalesce_default = on_tables(clauses.coalesce_default)
+isnull_default = on_tables(clauses.isnull_default)
+money_subtraction = on_tables(clauses.money_subtraction)
+integer_division = on_tables(clauses.integer_division)
+decimal_ratio = on_tables(clauses.decimal_ratio)
+float_ratio = on_tables(clauses.float_ratio)
