@@ -26,9 +26,9 @@ def first_last_touch_attribution(t: ShopTables) -> DataFrame:
     and carries the last session channel forward per (buyer, month), so no
     buyer's history is sorted in one task and no session-order pairs form.
     """
-    sessions = t.sessions.where(F.col("user_id").isNotNull()).select(
+    sessions = t.sessions_where(F.col("user_id").isNotNull()).select(
         "website_session_id", "user_id", "created_at", channel_or_direct().alias("channel"))
-    orders = t.orders.where(F.col("user_id").isNotNull()).select(
+    orders = t.orders_where(F.col("user_id").isNotNull()).select(
         "order_id", "user_id", "website_session_id", "created_at", "price_usd")
     firsts = (sessions.groupBy("user_id")
               .agg(F.min(F.struct("created_at", "website_session_id", "channel")).alias("f"))
@@ -90,9 +90,9 @@ def journey_transitions(t: ShopTables) -> DataFrame:
     session is found per (visitor, month) and stitched across months, and
     each journey's cut and end are per-visitor partial aggregations.
     """
-    converted = (t.orders.where(F.col("website_session_id").isNotNull())
+    converted = (t.orders_where(F.col("website_session_id").isNotNull())
                  .select("website_session_id").distinct().withColumn("converted", F.lit(True)))
-    sessions = (t.sessions.where(F.col("user_id").isNotNull())
+    sessions = (t.sessions_where(F.col("user_id").isNotNull())
                 .select("website_session_id", "user_id", "created_at", channel_or_direct().alias("channel"))
                 .join(converted, "website_session_id", "left")
                 .withColumn("converted", F.coalesce("converted", F.lit(False))))

@@ -34,7 +34,7 @@ def _orders_per_session(t: ShopTables) -> DataFrame:
     Aggregated before any join to sessions, so that join is one-to-one and
     both sides share the hash partitioning on the visit id.
     """
-    return (t.orders.where(F.col("website_session_id").isNotNull())
+    return (t.orders_where(F.col("website_session_id").isNotNull())
             .groupBy("website_session_id")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
 
@@ -105,7 +105,7 @@ FROM s
 
 def filter_year(t: ShopTables, year: int = 2012) -> DataFrame:
     """Visits of one calendar year, as a half-open range the scan can push down."""
-    return t.sessions.where(in_year("created_at", year))
+    return t.sessions_where(in_year("created_at", year))
 
 
 FILTER_YEAR_SQL = f"WITH {CLEAN} SELECT * FROM s WHERE year(created_at) = 2012"
@@ -113,7 +113,7 @@ FILTER_YEAR_SQL = f"WITH {CLEAN} SELECT * FROM s WHERE year(created_at) = 2012"
 
 def filter_since(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
     """Orders at or after the midnight of a date, with no upper bound."""
-    return t.orders.where(since("created_at", since_date))
+    return t.orders_where(since("created_at", since_date))
 
 
 FILTER_SINCE_SQL = f"WITH {CLEAN} SELECT * FROM o WHERE created_at >= TIMESTAMP '2014-01-01'"
@@ -121,7 +121,7 @@ FILTER_SINCE_SQL = f"WITH {CLEAN} SELECT * FROM o WHERE created_at >= TIMESTAMP
 
 def filter_between(t: ShopTables, start: str = STAFFING_START, end: str = STAFFING_END) -> DataFrame:
     """Visits in the closed range between two midnights (only the end's first instant counts)."""
-    return t.sessions.where(F.col("created_at").between(ts_lit(start), ts_lit(end)))
+    return t.sessions_where(F.col("created_at").between(ts_lit(start), ts_lit(end)))
 
 
 FILTER_BETWEEN_SQL = f"""
@@ -133,7 +133,7 @@ SELECT * FROM s WHERE created_at BETWEEN TIMESTAMP '2013-09-15' AND TIMESTAMP '2
 def filter_excluded_dates(t: ShopTables, excluded_dates=None) -> DataFrame:
     """Visits on any day except the listed ones (by default the staffing window's Sundays)."""
     dates = [date_lit(d) for d in (STAFFING_EXCLUDED if excluded_dates is None else excluded_dates)]
-    return t.sessions.where(~F.to_date("created_at").isin(*dates)) if dates else t.sessions
+    return t.sessions_where(~F.to_date("created_at").isin(*dates)) if dates else t.sessions
 
 
 FILTER_EXCLUDED_DATES_SQL = f"""
@@ -147,7 +147,7 @@ def filter_conjunction(t: ShopTables, start: str = STAFFING_START, end: str = ST
     """Visits in the closed range AND not on an excluded day: both predicates at once."""
     dates = [date_lit(d) for d in (STAFFING_EXCLUDED if excluded_dates is None else excluded_dates)]
     in_range = F.col("created_at").between(ts_lit(start), ts_lit(end))
-    return t.sessions.where(in_range & ~F.to_date("created_at").isin(*dates) if dates else in_range)
+    return t.sessions_where(in_range & ~F.to_date("created_at").isin(*dates) if dates else in_range)
 
 
 FILTER_CONJUNCTION_SQL = f"""
@@ -160,7 +160,7 @@ WHERE created_at BETWEEN TIMESTAMP '2013-09-15' AND TIMESTAMP '2013-11-15'
 
 def filter_having(t: ShopTables, since_date: str = DEFAULT_SINCE, more_than: int = 1) -> DataFrame:
     """Visitors with more than ``more_than`` visits since a date (NULL visitor is a group too)."""
-    return (t.sessions.where(since("created_at", since_date))
+    return (t.sessions_where(since("created_at", since_date))
             .groupBy("user_id").agg(F.count("website_session_id").alias("session_count"))
             .where(F.col("session_count") > more_than))
 
@@ -314,7 +314,7 @@ def join_aggregate_back(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataF
     many-to-one; a buyer holding many orders only repeats one small row.
     """
     segments = customer_segments(t, since_date)
-    orders = (t.orders.where(since("created_at", since_date))
+    orders = (t.orders_where(since("created_at", since_date))
               .select("order_id", "user_id", "website_session_id"))
     sessions = t.sessions.select("website_session_id", "utm_source")
     return (segments.join(orders, "user_id")
@@ -341,7 +341,7 @@ def join_left_chain(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame
     join.  The chain runs from the refunds outwards, so each join is keyed by
     the id of the side that is many-to-one onto the next.
     """
-    sessions = (t.sessions.where(since("created_at", since_date))
+    sessions = (t.sessions_where(since("created_at", since_date))
                 .select("website_session_id", "user_id", "is_repeat_session"))
     orders = t.orders.select("order_id", "website_session_id")
     lines = t.items.select("order_item_id", "order_id", F.col("price_usd").alias("item_price_usd"))
@@ -399,7 +399,7 @@ def join_semi(t: ShopTables, since_date: str = DEFAULT_SINCE, more_than: int = 1
     ``IN (subquery)`` becomes a left-semi join: the key side is one row per
     visitor, and no column of it is carried along.
     """
-    recent = t.sessions.where(since("created_at", since_date))
+    recent = t.sessions_where(since("created_at", since_date))
     keys = (recent.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > more_than).select("user_id"))
     return recent.join(keys, "user_id", "left_semi").select(*t.sessions.columns)
@@ -457,7 +457,7 @@ FROM s GROUP BY 1, 2, 3
 
 def agg_global(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
     """One row of totals over visits since a date, also when no visit qualifies."""
-    return (t.sessions.where(since("created_at", since_date))
+    return (t.sessions_where(since("created_at", since_date))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count_distinct("user_id").alias("visitors"),
                  F.min("created_at").alias("first_session_at"),

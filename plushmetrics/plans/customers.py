@@ -14,7 +14,7 @@ from plushmetrics.sources.tables import ShopTables
 
 def customer_lifetime_value(t: ShopTables) -> DataFrame:
     """Per buyer: orders, gross and net revenue after refunds, first and last order, days active."""
-    orders = (t.orders.where(F.col("user_id").isNotNull())
+    orders = (t.orders_where(F.col("user_id").isNotNull())
               .join(order_refunds(t), "order_id", "left"))
     zero = F.lit(0).cast("decimal(12,2)")
     return (orders.groupBy("user_id")
@@ -48,7 +48,7 @@ def rfm_segments(t: ShopTables, as_of: str = "2015-03-20") -> DataFrame:
     rank = 1 + buyers strictly better on the measure (smaller recency, larger
     frequency or spend), so ties share a rank; score = 5 - floor(5 (rank - 1) / buyers).
     """
-    buyers = (t.orders.where((F.col("created_at") < ts_lit(as_of)) & F.col("user_id").isNotNull())
+    buyers = (t.orders_where((F.col("created_at") < ts_lit(as_of)) & F.col("user_id").isNotNull())
               .groupBy("user_id")
               .agg(F.max("created_at").alias("last"), F.count(F.lit(1)).alias("frequency"),
                    F.sum("price_usd").alias("monetary"))
@@ -104,12 +104,12 @@ def _cohorts(events: DataFrame, count_name: str) -> DataFrame:
 
 def purchase_cohort_retention(t: ShopTables) -> DataFrame:
     """Buyers by month of first order, and how many order again in each later month."""
-    return _cohorts(t.orders.where(F.col("user_id").isNotNull()).select("user_id", "created_at"), "buyers")
+    return _cohorts(t.orders_where(F.col("user_id").isNotNull()).select("user_id", "created_at"), "buyers")
 
 
 def visitor_cohort_retention(t: ShopTables) -> DataFrame:
     """Visitors by month of first session, and how many return in each later month."""
-    return _cohorts(t.sessions.where(F.col("user_id").isNotNull()).select("user_id", "created_at"), "visitors")
+    return _cohorts(t.sessions_where(F.col("user_id").isNotNull()).select("user_id", "created_at"), "visitors")
 
 
 def _cohort_sql(table: str, name: str) -> str:

@@ -79,7 +79,7 @@ FROM ls GROUP BY 1, 2, 3
 def landing_page_conversion(t: ShopTables) -> DataFrame:
     """Per (month of the landing view, landing page): sessions, orders, conversion, revenue per session."""
     v = visit_summary(by_visit(t.raw_pageviews))
-    orders = (t.orders.where(F.col("website_session_id").isNotNull())
+    orders = (t.orders_where(F.col("website_session_id").isNotNull())
               .groupBy("website_session_id")
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
     grouped = (v.join(orders, "website_session_id", "left")
@@ -197,7 +197,7 @@ def billing_page_test(t: ShopTables, since_date: str = "2013-07-01", until_date:
     seen = (views.where((F.col("created_at") >= ts_lit(since_date)) & (F.col("created_at") < ts_lit(until_date))
                         & F.col("page_path").isin(*BILLING_PAGES))
             .select("website_session_id", F.col("page_path").alias("billing_page")).distinct())
-    ordered = (t.orders.where(F.col("website_session_id").isNotNull())
+    ordered = (t.orders_where(F.col("website_session_id").isNotNull())
                .select("website_session_id").distinct().withColumn("ordered", F.lit(1)))
     grouped = (seen.join(ordered, "website_session_id", "left")
                .groupBy("billing_page")
@@ -275,7 +275,7 @@ def product_funnel(t: ShopTables) -> DataFrame:
              .agg(F.max((F.col("page_path") == CART).cast("int")).alias("cart"),
                   F.max((F.col("page_path") == SHIPPING).cast("int")).alias("shipping"),
                   F.max(F.col("page_path").isin(*BILLING_PAGES).cast("int")).alias("billing")))
-    ordered = (t.orders.where(F.col("website_session_id").isNotNull())
+    ordered = (t.orders_where(F.col("website_session_id").isNotNull())
                .select("website_session_id").distinct().withColumn("ordered", F.lit(1)))
     return (first_product.join(later, "website_session_id", "left").join(ordered, "website_session_id", "left")
             .groupBy("product_id", F.year("seen_at").alias("year"), F.month("seen_at").alias("month"))

@@ -47,7 +47,7 @@ def session_features(t: ShopTables) -> DataFrame:
     """Per session: what is known at landing (channel, campaign, device, landing page,
     hour, weekday, stored repeat flag, time trend) and whether it placed an order."""
     landing = visit_summary(by_visit(t.raw_pageviews)).select("website_session_id", "landing_page")
-    ordered = (t.orders.where(F.col("website_session_id").isNotNull())
+    ordered = (t.orders_where(F.col("website_session_id").isNotNull())
                .select("website_session_id").distinct().withColumn("label", F.lit(1.0)))
     return (t.sessions.join(landing, "website_session_id", "left").join(ordered, "website_session_id", "left")
             .select("website_session_id", "created_at",
@@ -171,7 +171,7 @@ def daily_orders_forecast(t: ShopTables, cutoff: str = "2015-02-19", horizon: in
     without orders count 0).  The daily series has one row per day.
     """
     start = F.date_sub(date_lit(cutoff), history_days)
-    daily = (t.orders.where((F.col("created_at") < ts_lit(cutoff)))
+    daily = (t.orders_where((F.col("created_at") < ts_lit(cutoff)))
              .groupBy(F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("orders")))
     spark = t.orders.sparkSession
     calendar = spark.range(1).select(F.explode(F.sequence(start, F.date_sub(date_lit(cutoff), 1))).alias("date"))

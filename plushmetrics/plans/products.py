@@ -151,7 +151,7 @@ def product_launch_impact(t: ShopTables, days: int = 30) -> DataFrame:
     lo = F.to_date(F.col("launch") - F.make_dt_interval(F.lit(days)))
     hi = F.to_date(F.col("launch") + F.make_dt_interval(F.lit(days)))
     launch_days = broadcast_if_small(launches.select("product_id", "launch", F.explode(F.sequence(lo, hi)).alias("date")))
-    orders = (t.orders.where(F.col("website_session_id").isNotNull())
+    orders = (t.orders_where(F.col("website_session_id").isNotNull())
               .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
     window = F.make_dt_interval(F.lit(days))
     period = (F.when((F.col("created_at") >= F.col("launch") - window) & (F.col("created_at") < F.col("launch")), F.lit("before"))

@@ -16,7 +16,7 @@ DEFAULT_SINCE = "2014-01-01"
 
 def _orders_per_session(t: ShopTables) -> DataFrame:
     """Per visit with orders: order count and summed price (orders once each)."""
-    return (t.orders.where(F.col("website_session_id").isNotNull())
+    return (t.orders_where(F.col("website_session_id").isNotNull())
             .groupBy("website_session_id")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
 
@@ -254,7 +254,7 @@ def time_to_second_session(t: ShopTables, since_date: str = DEFAULT_SINCE) -> Da
     ``row_number() <= 2`` is limited per task before the shuffle, so a visitor
     with very many sessions sends at most two rows per task.
     """
-    sessions = t.sessions.where(since("created_at", since_date) & F.col("user_id").isNotNull())
+    sessions = t.sessions_where(since("created_at", since_date) & F.col("user_id").isNotNull())
     first_two = (sessions.withColumn("rn", F.row_number().over(
         Window.partitionBy("user_id").orderBy("created_at", "website_session_id")))
         .where(F.col("rn") <= 2))
@@ -285,7 +285,7 @@ def repeat_return_channels(t: ShopTables, since_date: str = DEFAULT_SINCE) -> Da
     session_type = (F.when(F.col("is_repeat_session") == 1, F.lit("repeat"))
                     .when(F.col("is_repeat_session") == 0, F.lit("new"))
                     .when(F.col("is_repeat_session").isNull(), F.lit("unknown")))
-    grouped = (t.sessions.where(since("created_at", since_date))
+    grouped = (t.sessions_where(since("created_at", since_date))
                .groupBy(session_type.alias("session_type"), channel_or_direct().alias("channel"))
                .agg(F.count(F.lit(1)).alias("sessions")))
     type_total = F.sum("sessions").over(Window.partitionBy("session_type"))
@@ -312,7 +312,7 @@ def repeat_flag_audit(t: ShopTables) -> DataFrame:
     ``min`` aggregation, joined back on the session id, so a visitor with very
     many sessions never forms a hot key.
     """
-    known = t.sessions.where(F.col("user_id").isNotNull())
+    known = t.sessions_where(F.col("user_id").isNotNull())
     firsts = (known.groupBy("user_id")
               .agg(F.min(F.struct("created_at", "website_session_id")).alias("first"))
               .select(F.col("first.website_session_id").alias("website_session_id"), F.lit(0).alias("derived")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
@@ -114,6 +114,29 @@ class ShopTables:
             self._cache[name] = dedupe(raw, name)
         return self._cache[name]
 
+    def _clean_where(self, name: str, raw: DataFrame, condition: Column) -> DataFrame:
+        # Copies repeat every column, so a row condition holds for every copy
+        # of an id or for none.  Filtering before the deduplication gives the
+        # same rows, lets the condition reach the parquet scan (row-group
+        # skipping on time ranges) and shuffles only the rows that are kept.
+        return dedupe(raw.where(condition), name)
+
+    def sessions_where(self, condition: Column) -> DataFrame:
+        """Deduplicated sessions satisfying a row condition."""
+        return self._clean_where("website_sessions", self.raw_sessions, condition)
+
+    def pageviews_where(self, condition: Column) -> DataFrame:
+        """Deduplicated page views satisfying a row condition."""
+        return self._clean_where("website_pageviews", self.raw_pageviews, condition)
+
+    def orders_where(self, condition: Column) -> DataFrame:
+        """Deduplicated orders satisfying a row condition."""
+        return self._clean_where("shop_orders", self.raw_orders, condition)
+
+    def refunds_where(self, condition: Column) -> DataFrame:
+        """Deduplicated refunds satisfying a row condition."""
+        return self._clean_where("order_item_refunds", self.raw_refunds, condition)
+
     @property
     def sessions(self) -> DataFrame:
         return self._clean("website_sessions", self.raw_sessions)
