@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plushmetrics.plans import (
-    approx, attribution, clauses, models, customers, funnels, kpis, products, quality, reference, traffic, visits)
+    approx, attribution, clauses, models, customers, funnels, kpis, products, quality, analyses, traffic, visits)
 from plushmetrics.sources.tables import ShopTables, load_shop
 
 
@@ -29,23 +29,23 @@ def on_tables(analysis: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSes
 
 
 # The shop's original analyses and their corrected forms.
-seasonality = on_tables(reference.seasonality)
-hourly_session_pattern = on_tables(reference.hourly_session_pattern)
-hourly_session_pattern_corrected = on_tables(reference.hourly_session_pattern_corrected)
-monthly_sales = on_tables(reference.monthly_sales)
-monthly_sales_corrected = on_tables(reference.monthly_sales_corrected)
-repeat_visitors = on_tables(reference.repeat_visitors)
-repeat_purchase_gap = on_tables(reference.repeat_purchase_gap)
-repeat_purchase_gap_corrected = on_tables(reference.repeat_purchase_gap_corrected)
-channel_mix = on_tables(reference.channel_mix)
-channel_mix_corrected = on_tables(reference.channel_mix_corrected)
-session_performance = on_tables(reference.session_performance)
-session_performance_corrected = on_tables(reference.session_performance_corrected)
-purchase_sequence = on_tables(reference.purchase_sequence)
-customer_order_summary = on_tables(reference.customer_order_summary)
-customer_segments = on_tables(reference.customer_segments)
-customer_channel_counts = on_tables(reference.customer_channel_counts)
-session_revenue = on_tables(reference.session_revenue)
+seasonality = on_tables(analyses.seasonality)
+hourly_session_pattern = on_tables(analyses.hourly_session_pattern)
+hourly_session_pattern_corrected = on_tables(analyses.hourly_session_pattern_corrected)
+monthly_sales = on_tables(analyses.monthly_sales)
+monthly_sales_corrected = on_tables(analyses.monthly_sales_corrected)
+repeat_visitors = on_tables(analyses.repeat_visitors)
+repeat_purchase_gap = on_tables(analyses.repeat_purchase_gap)
+repeat_purchase_gap_corrected = on_tables(analyses.repeat_purchase_gap_corrected)
+channel_mix = on_tables(analyses.channel_mix)
+channel_mix_corrected = on_tables(analyses.channel_mix_corrected)
+session_performance = on_tables(analyses.session_performance)
+session_performance_corrected = on_tables(analyses.session_performance_corrected)
+purchase_sequence = on_tables(analyses.purchase_sequence)
+customer_order_summary = on_tables(analyses.customer_order_summary)
+customer_segments = on_tables(analyses.customer_segments)
+customer_channel_counts = on_tables(analyses.customer_channel_counts)
+session_revenue = on_tables(analyses.session_revenue)
 
 # KPI tables.
 marketing_kpis = on_tables(kpis.marketing_kpis)

@@ -20,7 +20,7 @@ from plushmetrics.functions.expressions import (
 from plushmetrics.functions.expressions import weekday_name as weekday_of
 from plushmetrics.operators.refunds import line_refunds
 from plushmetrics.operators.sequence import number_within
-from plushmetrics.plans.reference import (
+from plushmetrics.plans.analyses import (
     DEFAULT_SINCE, STAFFING_END, STAFFING_EXCLUDED, STAFFING_START, customer_segments, purchase_sequence)
 from plushmetrics.plans.sqltext import CLEAN, channel_sql, money_per_sql, pct_sql
 from plushmetrics.sources.tables import ShopTables

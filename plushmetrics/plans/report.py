@@ -8,19 +8,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plushmetrics.plans import reference
+from plushmetrics.plans import analyses
 from plushmetrics.session import new_work_dir
 from plushmetrics.sources.tables import load_shop
 
 # The seven business analyses, by the name of their saved table.
 ANALYSES = {
-    "seasonality": reference.seasonality,
-    "hourly_session_pattern": reference.hourly_session_pattern,
-    "monthly_sales": reference.monthly_sales,
-    "repeat_visitors": reference.repeat_visitors,
-    "repeat_purchase_gap": reference.repeat_purchase_gap,
-    "channel_mix": reference.channel_mix,
-    "session_performance": reference.session_performance,
+    "seasonality": analyses.seasonality,
+    "hourly_session_pattern": analyses.hourly_session_pattern,
+    "monthly_sales": analyses.monthly_sales,
+    "repeat_visitors": analyses.repeat_visitors,
+    "repeat_purchase_gap": analyses.repeat_purchase_gap,
+    "channel_mix": analyses.channel_mix,
+    "session_performance": analyses.session_performance,
 }
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from plushmetrics.plans import reference as ref
+from plushmetrics.plans import analyses as ref
 from plushmetrics.sources.tables import (
     ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, PRODUCTS_SCHEMA, REFUNDS_SCHEMA, SESSIONS_SCHEMA, ShopTables)
 
