@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,9 @@ from plushmetrics.session import new_work_dir
 
 #: Text handled at once inside a task, in bytes; it bounds the memory of the numpy steps.
 SLICE_BYTES = 1 << 20
+#: Where no token of the tokenizers used here reaches over: between a small letter and a full stop or comma,
+#: and after a single line end.
+CUTS = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[.,])|(?<=\S\n)(?=\S)")
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

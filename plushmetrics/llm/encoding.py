@@ -13,8 +13,10 @@ import os
 from array import array
 from functools import lru_cache
 
+from plushmetrics.llm.common import CUTS
+
 #: Chunks remembered by a Python worker; the least recently used half goes when it is full.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 class Encoder:
@@ -55,18 +57,27 @@ class Encoder:
         return out
 
     def _learn(self, wanted: set[str]) -> None:
+        """Remember the ids of ``wanted`` chunks; those with a full stop, comma or line end by their parts."""
         if len(self.recent) > self.remembered:
             self.older, self.recent = self.recent, {}
-        new = []
-        for word in wanted - self.recent.keys():
-            known = self.older.get(word)
-            if known is None:
-                new.append(word)
+        composed, new = {}, set()
+        for word in wanted:
+            if word in self.recent:
+                continue
+            parts = CUTS.split(word)
+            if len(parts) > 1:  # a space at the end marks parts that have none in front
+                inner = [part + " " for part in parts[1:-1]]
+                composed[word] = [parts[0] + " " * (word[-1] == " "), *inner, parts[-1].rstrip(" ") + " "]
+                new.update(composed[word])
             else:
-                self.recent[word] = known
-        if new:
-            texts = [w[:-1] if w[-1] == " " else " " + w for w in new]
-            self.recent.update(zip(new, self.library(texts)))
+                new.add(word)
+        known = {word: self.older[word] for word in new if word in self.older}
+        self.recent.update(known)
+        missing = [word for word in new if word not in self.recent]
+        if missing:
+            self.recent.update(zip(missing, self.library([w[:-1] if w[-1] == " " else " " + w for w in missing])))
+        for word, parts in composed.items():
+            self.recent[word] = b"".join(map(self.recent.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)

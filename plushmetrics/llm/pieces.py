@@ -21,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plushmetrics.llm.common import slices, texts_of
+from plushmetrics.llm.common import CUTS, slices, texts_of
 
 MARK = "\u2581"
 #: Distinct words, and pairs of neighbouring pieces, that a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 
 class Vocabulary:
@@ -35,7 +35,8 @@ class Vocabulary:
         self.ids, self.scores, self.byte_ids, self.bpe = pieces, scores, byte_ids, bpe
         self.longest = max(map(len, pieces), default=1)
         self.whole_words = not any(MARK in p.lstrip(MARK) for p in pieces)
-        self._neighbours: dict[tuple[str | None, str], bool] = {}
+        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._halves: dict[str, tuple[str, str] | None] = {}
 
     @classmethod
     def load(cls, path: str, bpe: bool = True) -> Vocabulary:
@@ -53,28 +54,48 @@ class Vocabulary:
         """A character without a piece: its UTF-8 bytes, or id 0 for models without byte pieces."""
         return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [0]
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces that merging the best pair again and again leaves of a short text."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two symbols whose merge makes ``piece``; None for a single character."""
+        if piece not in self._halves:
+            parts, scores = list(piece), self.scores
+            while len(parts) > 2:
+                best = max(range(len(parts) - 1), key=lambda i: (scores.get(parts[i] + parts[i + 1], -np.inf), -i))
+                if parts[best] + parts[best + 1] not in scores:
+                    break
+                parts[best:best + 2] = [parts[best] + parts[best + 1]]
+            self._halves[piece] = (parts[0], "".join(parts[1:])) if len(parts) > 1 else None
+        return self._halves[piece]
 
     def joins(self, left: str | None, right: str) -> bool:
-        """Whether ``right`` may follow ``left``; None is the start or an unknown character."""
-        if not self.bpe:
+        """Whether merging leaves ``left`` and ``right`` side by side; None is the start or an unknown character.
+
+        The merges inside both are undone from the last one back.  The two stay apart unless the symbols
+        that then meet would have merged before the one undone; of equal merges the left one comes first.
+        """
+        if not self.bpe or left is None:
             return True
         known = self._neighbours.get((left, right))
         if known is None:
-            if len(self._neighbours) > 2 * REMEMBERED:
+            if len(self._neighbours) > REMEMBERED:
                 self._neighbours.clear()
-            known = self.merged((left or "") + right) == ([left, right] if left else [right])
-            self._neighbours[left, right] = known
+            known = self._neighbours[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        scores = self.scores
+        undone, ties = -np.inf, False
+        while True:
+            met = scores.get(left + right)
+            if met is not None and (met > undone or ties and met == undone):
+                return False
+            parts_left, parts_right = self.halves(left), self.halves(right)
+            if parts_left and (not parts_right or scores[left] < scores[right]):
+                undone, ties, left = scores[left], False, parts_left[1]
+            elif parts_right:
+                undone, ties, right = scores[right], True, parts_right[0]
+            else:
+                return True
+
 
 def words_of(text: str) -> list[str]:
     """Runs of marks, each with the other characters after it; a text counts as having a space in front."""
@@ -88,12 +109,16 @@ def words_of(text: str) -> list[str]:
 
 
 class WordTable:
-    """What ``compute`` gives for each word of whole texts, remembered by word."""
+    """What ``compute`` gives for each word of whole texts, remembered by word.
 
-    def __init__(self, vocabulary: Vocabulary, compute: Callable[[str], bytes]):
+    ``combine`` makes the value of a word from those of its parts, where no piece reaches over a cut.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, compute: Callable[[str], bytes], combine: Callable[[list], bytes]):
         if not vocabulary.whole_words:
             raise ValueError("pieces of this model reach over word marks")
-        self.compute, self.known = compute, {}
+        self.compute, self.combine, self.known = compute, combine, {}
+        self.cut = not any(CUTS.search(piece) for piece in vocabulary.ids)
 
     def values(self, text: str) -> list[bytes]:
         if not text:
@@ -109,9 +134,18 @@ class WordTable:
                 return [self.compute(word) for word in words_of(text)]
             for word in words:
                 if word not in known:
-                    known[word] = self.compute(MARK + word)
+                    known[word] = self._of_parts(word)
             return list(map(known.__getitem__, words))
 
+    def _of_parts(self, word: str) -> bytes:
+        first, *rest = CUTS.split(word) if self.cut else [word]
+        if not rest:
+            return self.compute(MARK + word)
+        found = [self.known.get(first) or self.known.setdefault(first, self.compute(MARK + first))]
+        for part in rest:  # a space tells it from a word with a mark in front
+            found.append(self.known.get(part + " ") or self.known.setdefault(part + " ", self.compute(part)))
+        return self.combine(found)
+
 
 class PrefixCounts:
     """Exact token counts at every prefix of a text, by dynamic programming over its last token.
@@ -122,13 +156,24 @@ class PrefixCounts:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.table = WordTable(vocabulary, self.of_word)
+        self.table = WordTable(vocabulary, self.of_word, self.joined)
+
+    @staticmethod
+    def compact(counts: list[int]) -> bytes | array:
+        return bytes(counts) if max(counts, default=0) < 256 else array("I", counts)
+
+    def joined(self, parts: list[bytes | array]) -> bytes | array:
+        counts, before = [], 0
+        for part in parts:
+            counts += [before + n for n in part]
+            before = counts[-1]
+        return self.compact(counts)
 
-    def of_word(self, word: str) -> array:
+    def of_word(self, word: str) -> bytes | array:
         """Counts after 1, 2, ... characters."""
         vocabulary, ids, joins = self.vocabulary, self.vocabulary.ids, self.vocabulary.joins
         last: list[str | None] = [None]
-        counts = array("I", [0])
+        counts = [0]
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - vocabulary.longest), end):
                 piece = word[start:end]
@@ -139,7 +184,7 @@ class PrefixCounts:
             else:
                 last.append(None)
                 counts.append(counts[end - 1] + len(vocabulary.unknown(word[end - 1])))
-        return counts[1:]
+        return self.compact(counts[1:])
 
     def total(self, text: str) -> int:
         return sum(map(itemgetter(-1), self.table.values(text)))
@@ -234,7 +279,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary, path: str | None = None):
         self.vocabulary = vocabulary
-        self.table = WordTable(vocabulary, self.of_word)
+        self.table = WordTable(vocabulary, self.of_word, b"".join)
         size = 1 + max([0, *vocabulary.ids.values(), *(vocabulary.byte_ids or [])])
         self.bytes = [b""] * size
         for piece, i in vocabulary.ids.items():
