@@ -59,3 +59,38 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     from plushmetrics.llm.packing import pack_documents
 
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, end_id=0, size=2048)
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    from plushmetrics.llm.language import fit_languages, identify_languages
+
+    docs = table(spark, path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs.withColumn("lang", F.lit(None)), fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "segments")
+
+
+def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each document is toxic and where, learned from two thirds of the labelled ones."""
+    from plushmetrics.llm.toxicity import fit_toxicity, score_toxicity
+
+    docs = table(spark, path, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = table(spark, path, "labels").where(~held_out).select("doc_id", "toxic")
+    found = score_toxicity(docs, fit_toxicity(docs.join(labelled, "doc_id")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def simhash_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of near copies among all documents: three-word shingles, at most two bits apart."""
+    from plushmetrics.llm.simhash import group_near_copies
+
+    return group_near_copies(table(spark, path, "documents"), words=3, distance=2)
+
+
+def embedding_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of near copies among all embeddings, from a cosine of 0.9 on."""
+    from plushmetrics.llm.vectors import group_near_vectors
+
+    return group_near_vectors(table(spark, path, "embeddings"), least=0.9)
