@@ -94,3 +94,12 @@ def embedding_duplicates(spark: SparkSession, path: str) -> DataFrame:
     from plushmetrics.llm.vectors import group_near_vectors
 
     return group_near_vectors(table(spark, path, "embeddings"), least=0.9)
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier documents have."""
+    from plushmetrics.llm.repeats import remove_repeats
+
+    found = remove_repeats(table(spark, path, "documents"), size=50)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
