@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plushmetrics.llm.common import saved, shuffle_partitions, slices, texts_of
+from plushmetrics.llm.common import release_shuffles, saved, shuffle_partitions, slices, texts_of
 
 GRAM = 8
 #: Phrases that a task holds before it sends them on.
 HELD = 1_000_000
-COLUMNS = {"hash": "<u8", "context": "<u8", "doc": "<i8", "first": "<u4", "strings": "<u4"}
+COLUMNS = {"hash": "<u8", "context": "<u8", "doc": "<i8", "first": "<u4", "strings": "<u4", "early": "<u1"}
 CODES = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64)
 ROOT = 0x9E3779B97F4A7C15
 
@@ -63,6 +63,7 @@ def phrases(data: np.ndarray, lengths: np.ndarray, size: int) -> dict[str, np.nd
 
     ``doc`` is the text's number, ``first`` the place of the phrase in it, ``strings`` how many strings of
     ``size`` bytes start there, and ``context`` two short hashes of half a string before and after the cut.
+    Each string has one of these halves in it: the first ``early`` ones the half before the cut.
     """
     ends = np.cumsum(lengths)
     starts = ends - lengths
@@ -100,25 +101,27 @@ def phrases(data: np.ndarray, lengths: np.ndarray, size: int) -> dict[str, np.nd
         inside = (start >= starts[doc]) & (stop <= ends[doc])
         context[inside] |= (hashes.of(start[inside], stop[inside]) >> np.uint64(32) | np.uint64(1)) << np.uint64(shift)
     return {"hash": hashes.of(first, after + size - 1), "context": context, "doc": doc, "first": first - starts[doc],
-            "strings": after - first, "cut": grams[cut]}
+            "strings": after - first, "early": np.clip(cut - half + 1 - first, 0, after - first), "cut": grams[cut]}
 
 
-def judged(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that an earlier document has too, and other rows that may share strings with another one."""
+def judged(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that an earlier document has too, and other rows that share the half before, or after, their cut."""
     order = np.lexsort((rows["doc"], rows["context"], rows["hash"]))
     value, context, doc = (rows[name][order] for name in ("hash", "context", "doc"))
     new = np.ones(len(order), bool)
     new[1:] = (value[1:] != value[:-1]) | (context[1:] != context[:-1])
     group = np.cumsum(new) - 1
     repeated = doc > doc[new][group]
-    shared = np.zeros(len(order), bool)
+    back = np.empty(len(order), np.int64)
+    back[order] = np.arange(len(order))
+    found = [repeated[back]]
     for part in (context >> np.uint64(32), context & np.uint64(0xFFFFFFFF)):
+        shared = np.zeros(len(order), bool)
         known = np.flatnonzero(new & (part > 0))
         _, where, n = np.unique(part[known], return_inverse=True, return_counts=True)
         shared[known[n[where] > 1]] = True
-    back = np.empty(len(order), np.int64)
-    back[order] = np.arange(len(order))
-    return repeated[back], (shared[new][group] & ~repeated)[back]
+        found.append((shared[new][group] & ~repeated)[back])
+    return tuple(found)
 
 
 def joined(doc: np.ndarray, first: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -148,7 +151,7 @@ class Sender:
             return
         rows = {name: np.concatenate([p[name] for p in self.parts]) for name in [*COLUMNS, "cut"]}
         self.parts, self.held = [], 0
-        repeated, _ = judged(rows)
+        repeated, *_ = judged(rows)
         done = joined(*(rows[name][repeated] for name in ("doc", "first", "strings")))
         bucket = (rows["cut"] >> np.uint64(20)) % np.uint64(self.buckets)
         rest = np.flatnonzero(~repeated)
@@ -159,7 +162,7 @@ class Sender:
         where = bucket[edges[:-1]].tolist()
         if len(done[0]):  # what is judged travels as a row of its own, marked by having no hashes
             where.append(int(done[0][0]) % self.buckets)
-            for column, values in zip(packed, (b"", b"", *(v.astype(k).tobytes() for v, k in zip(done, ("<i8", "<u4", "<u4"))))):
+            for column, values in zip(packed, (b"", b"", *(v.astype(k).tobytes() for v, k in zip(done, ("<i8", "<u4", "<u4"))), b"")):
                 column.append(values)
         yield pa.RecordBatch.from_arrays([pa.array(where, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)],
                                          names=["bucket", *COLUMNS])
@@ -180,8 +183,12 @@ def judge_sent(sent: DataFrame) -> DataFrame:
         read = lambda chosen: {n: np.frombuffer(b"".join(x[n] for x in chosen), k) for n, k in COLUMNS.items()}
         done, rows = read([x for x in blobs if not x["hash"]]), read([x for x in blobs if x["hash"]])
         yield batch(done["doc"], done["first"], done["strings"], True)
-        for chosen, repeated in zip(judged(rows), (True, False)):
-            yield batch(*(rows[n][chosen] for n in ("doc", "first", "strings")), repeated)
+        repeated, before, after = judged(rows)
+        yield batch(*(rows[n][repeated] for n in ("doc", "first", "strings")), True)
+        early, all_strings, first = (rows[n].astype(np.int64) for n in ("early", "strings", "first"))
+        for shared, start, strings in ((before, first, early), (after, first + early, all_strings - early)):
+            shared = shared & (strings > 0)
+            yield batch(rows["doc"][shared], start[shared], strings[shared], False)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blobs: list[dict] = []
@@ -216,6 +223,7 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
         yield from sender.flush()
 
     found = saved(judge_sent(docs.mapInArrow(parse, SENT)), "phrases")
+    release_shuffles(docs.sparkSession)
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(buckets)
@@ -229,12 +237,14 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
             start = (np.cumsum(lengths) - lengths)[doc[row]] + at
             value = Hashes(data).of(start, start + size)
             yield from sender.add({"hash": value, "context": np.zeros(len(row), np.uint64), "first": at, "cut": value,
-                                   "doc": batch.column("doc_id").to_numpy()[doc[row]], "strings": np.ones(len(row), np.int64)})
+                                   "doc": batch.column("doc_id").to_numpy()[doc[row]], "strings": np.ones(len(row), np.int64), "early": np.zeros(len(row), np.int64)})
         yield from sender.flush()
 
     places = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("places"))
-    single = judge_sent(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(suffixes, SENT))
-    return found.where("repeated").union(single.where("repeated")).drop("repeated")
+    single = saved(judge_sent(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(suffixes, SENT))
+                   .where("repeated"), "suffixes")
+    release_shuffles(docs.sparkSession)
+    return found.where("repeated").union(single).drop("repeated")
 
 
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
