@@ -10,21 +10,29 @@ change the result, goes through the library whole.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
 from plushmetrics.llm.common import CUTS
 
 #: Chunks remembered by a Python worker; the least recently used half goes when it is full.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
+
+
+LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 class Encoder:
     def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Words of Latin letters are one piece each; they go to the same merges without normaliser and splitting.
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -33,6 +41,12 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of Latin letters, each with a space in front unless the tokenizer drops white space."""
+        encoded = self.merges.encode_batch_fast([w.lower() for w in words] if self.lowers else [" " + w for w in words],
+                                                add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
         # A chunk stands for itself after a space.  The first of a text has none before it, which
@@ -73,6 +87,9 @@ class Encoder:
                 new.add(word)
         known = {word: self.older[word] for word in new if word in self.older}
         self.recent.update(known)
+        plain = [word for word in new if word not in self.recent and LATIN(word)]
+        if plain:
+            self.recent.update(zip(plain, self.words(plain)))
         missing = [word for word in new if word not in self.recent]
         if missing:
             self.recent.update(zip(missing, self.library([w[:-1] if w[-1] == " " else " " + w for w in missing])))

@@ -25,7 +25,7 @@ from plushmetrics.llm.common import CUTS, slices, texts_of
 
 MARK = "\u2581"
 #: Distinct words, and pairs of neighbouring pieces, that a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class Vocabulary:
