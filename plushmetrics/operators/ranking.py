@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plushmetrics.operators.joins import broadcast_if_small
 
 RANGES = 64
 
@@ -36,4 +35,4 @@ def rank_by_value(df: DataFrame, value: str, higher_is_better: bool, out: str =
     ranked = (hist.withColumn("_better_here", F.coalesce(F.sum("_n").over(within), F.lit(0)))
               .join(F.broadcast(offsets), "_range")
               .select(value, (F.col("_offset") + F.col("_better_here") + 1).cast("int").alias(out)))
-    return df.join(broadcast_if_small(ranked), value, "left")
+    return df.join(ranked, value, "left")

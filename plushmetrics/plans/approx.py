@@ -9,15 +9,10 @@ merged by summing, so only a bounded number of counters per task is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plushmetrics.functions.expressions import channel_or_direct, page_path
-from plushmetrics.operators.joins import broadcast_if_small
 from plushmetrics.plans.visits import session_depth
 from plushmetrics.sources.tables import ShopTables
 
@@ -31,10 +26,10 @@ def approx_daily_unique_visitors(t: ShopTables, lg_k: int = HLL_LG_K) -> DataFra
     """Approximate distinct visitors per day and per month from page views.
 
     Copies do not change a distinct count, so the raw views are sketched
-    directly, with no deduplication shuffle.
+    directly, with no deduplication shuffle.  A day on which no view names a
+    visitor counts 0.
     """
-    daily = (t.raw_pageviews.where(F.col("user_id").isNotNull())
-             .groupBy(F.to_date("created_at").alias("period_start"))
+    daily = (t.raw_pageviews.groupBy(F.to_date("created_at").alias("period_start"))
              .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
     days = daily.select(F.lit("day").alias("period"), "period_start",
                         F.hll_sketch_estimate("sketch").alias("visitors"))
@@ -66,85 +61,38 @@ def approx_session_length_quantiles(t: ShopTables, accuracy: int = QUANTILE_ACCU
     return per.select("channel", "sessions", *cols)
 
 
-# Misra-Gries counters kept per partition: undercount at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 2_000
-
-_SUMMARY_SCHEMA = T.StructType([T.StructField("page", T.StringType()), T.StructField("count", T.LongType())])
-
+# Pages counted at once: a count is too high by at most the views divided by this.
+HEAVY_HITTER_COUNTERS = 10_000
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's pages: at most k counters.
 
-    Counts are exact within the partition first, then every counter is
-    lowered by the (k+1)-th largest count and non-positive ones are dropped,
-    which is the summary's reduction step.
-    """
-    counts: dict[str, int] = {}
-    total = 0
-    for pdf in batches:
-        vc = pdf["page"].value_counts()
-        total += int(vc.sum())
-        for page, c in vc.items():
-            counts[page] = counts.get(page, 0) + int(c)
-        if len(counts) > 4 * k:
-            counts = _reduce(counts, k)
-    counts = _reduce(counts, k)
-    out = pd.DataFrame(list(counts.items()), columns=["page", "count"])
-    out = pd.concat([out, pd.DataFrame({"page": [None], "count": [total]})], ignore_index=True)
-    yield out
-
-
-def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {p: c - cut for p, c in counts.items() if c > cut}
-
-
-def approx_heavy_hitter_pages(t: ShopTables, share: float = 0.01,
-                              counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Pages with more than ``share`` of all views, from one pass with approximate counts.
-
-    Each partition reports at most ``counters`` pages with undercounts
-    bounded by its views / (counters + 1), plus its view total (a row with a
-    NULL page).  Summed, every page's estimate is at most N / (counters + 1)
-    below its true count, so reporting estimates of at least
-    ``share * N - N / (counters + 1)`` finds every page above the share and
-    no page below half of it.
-    """
-    pages = t.raw_pageviews.select(page_path().alias("page"))
-    summaries = pages.mapInPandas(lambda it: _misra_gries(it, counters), schema=_SUMMARY_SCHEMA)
-    merged = summaries.groupBy("page").agg(F.sum("count").alias("views"))
-    total = merged.where(F.col("page").isNull()).agg(F.sum("views")).scalar()
-    slack = 1.0 / (counters + 1)
-    return (merged.where(F.col("page").isNotNull() & (F.col("views") >= (share - slack) * total))
-            .select("page", F.col("views").cast("bigint")))
+def approx_heavy_hitter_pages(t: ShopTables, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Pages with more than ``share`` of all views, from one pass with approximate counts."""
+    most = int(1 / share) + 1  # no more pages can hold that share
+    counted = t.raw_pageviews.select(page_path().alias("page")).agg(
+        F.expr(f"approx_top_k(page, {most}, {max(most, counters)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (counted.select("total", F.inline("top")).where(F.col("count") > share * F.col("total"))
+            .select(F.col("item").alias("page"), F.col("count").cast("bigint").alias("views")))
 
 
 def stratified_session_sample(t: ShopTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of ``fraction`` of the sessions in each (year, month, channel).
 
-    Each session gets a pseudo-random key from a hash of its id and the seed;
-    a stratum keeps its max(1, round(fraction x size)) smallest keys.  Only
-    candidates below a generous key threshold are ranked (a few times the
-    sample, not the stratum); a stratum with too few candidates, which is
-    very unlikely, ranks all of its rows instead, so the sample size is exact.
+    Each session gets a pseudo-random key from a hash of its id and the seed; a
+    stratum keeps its max(1, round(fraction x size)) smallest keys.  Counts per
+    range of keys tell which ranges are kept whole and which one holds the
+    boundary; only the sessions of that range are ranked.
     """
     sessions = t.sessions
-    stratum = [F.year("created_at").alias("_y"), F.month("created_at").alias("_m"), channel_or_direct().alias("_c")]
-    keyed = (sessions.select("*", *stratum)
-             .withColumn("_key", F.xxhash64(F.lit(seed), "website_session_id").bitwiseAND(F.lit(2 ** 63 - 1))
-                         / F.lit(float(2 ** 63))))
-    sizes = (keyed.groupBy("_y", "_m", "_c").agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_take", F.greatest(F.lit(1), F.round(F.col("_n") * fraction).cast("bigint")))
-             .withColumn("_cut", F.least(F.lit(1.0), (F.col("_take") * 3 + 50) / F.col("_n"))))
-    sizes = broadcast_if_small(sizes)
-    cand = keyed.join(sizes, ["_y", "_m", "_c"]).where(F.col("_key") <= F.col("_cut"))
-    short = (cand.groupBy("_y", "_m", "_c", "_take").agg(F.count(F.lit(1)).alias("_have"))
-             .where(F.col("_have") < F.col("_take")).select("_y", "_m", "_c").withColumn("_all", F.lit(True)))
-    cand = (keyed.join(sizes, ["_y", "_m", "_c"])
-            .join(broadcast_if_small(short), ["_y", "_m", "_c"], "left")
-            .where(F.col("_all").isNotNull() | (F.col("_key") <= F.col("_cut"))))
-    rank = F.row_number().over(Window.partitionBy("_y", "_m", "_c").orderBy("_key", "website_session_id"))
-    return (cand.withColumn("_r", rank).where(F.col("_r") <= F.col("_take"))
-            .select(*sessions.columns))
+    stratum = ["_y", "_m", "_c"]
+    keyed = (sessions.select("*", F.year("created_at").alias("_y"), F.month("created_at").alias("_m"),
+                             channel_or_direct().alias("_c"), F.xxhash64(F.lit(seed), "website_session_id").alias("_key"))
+             .withColumn("_range", F.shiftright("_key", 52)))
+    before = Window.partitionBy(*stratum).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (keyed.groupBy(*stratum, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_take", F.greatest(F.lit(1), F.round(F.sum("_n").over(Window.partitionBy(*stratum)) * fraction)))
+              .withColumn("_left", F.col("_take") - F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .where("_left > 0").select(*stratum, "_range", "_n", "_left"))
+    kept = keyed.join(ranges, [*stratum, "_range"])
+    rank = F.row_number().over(Window.partitionBy(*stratum, "_range").orderBy("_key", "website_session_id"))
+    boundary = kept.where("_n > _left").withColumn("_r", rank).where("_r <= _left").drop("_r")
+    return kept.where("_n <= _left").unionByName(boundary).select(*sessions.columns)

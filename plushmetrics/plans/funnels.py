@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import money_per, percent, ts_lit
-from plushmetrics.operators.joins import broadcast_if_small
 from plushmetrics.operators.pageviews import by_visit, visit_summary
 from plushmetrics.operators.sequence import previous_within
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, path_sql, pct_sql
@@ -35,7 +34,7 @@ FUNNEL_STEPS = [
 
 def _product_pages(t: ShopTables) -> DataFrame:
     pages = t.products.select("product_id", F.rtrim(F.lower("product_url")).alias("product_path"))
-    return broadcast_if_small(pages)
+    return pages
 
 
 def _views_with_product(t: ShopTables) -> DataFrame:
@@ -224,7 +223,8 @@ def product_page_clickthrough(t: ShopTables) -> DataFrame:
 
     Sessions with a '/products' view are grouped by the month of their first
     such view; a click is a later view (strictly after that first view) of
-    the product's page.  Rows are the (month, product) pairs with clicks.
+    the product's page.  Every product has a row for every month with listing
+    sessions, with 0 clicks where there are none.
     """
     views = _views_with_product(t)
     listing = (views.where(F.col("page_path") == "/products")
@@ -237,7 +237,9 @@ def product_page_clickthrough(t: ShopTables) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("clicks")))
     listing_sessions = (listing.groupBy(F.year("listed_at").alias("year"), F.month("listed_at").alias("month"))
                         .agg(F.count(F.lit(1)).alias("listing_sessions")))
-    return (clicks.join(listing_sessions, ["year", "month"], "inner")
+    products = t.products.agg(F.collect_set("product_id")).scalar()
+    return (listing_sessions.withColumn("product_id", F.explode(products))
+            .join(clicks, ["year", "month", "product_id"], "left").withColumn("clicks", F.coalesce("clicks", F.lit(0)))
             .select("year", "month", "product_id", "listing_sessions", "clicks",
                     percent(F.col("clicks"), F.col("listing_sessions")).alias("clickthrough_rate")))
 
@@ -252,8 +254,9 @@ c AS (SELECT CAST(year(ls.listed_at) AS INTEGER) AS year, CAST(month(ls.listed_a
              COUNT(DISTINCT ls.website_session_id) AS clicks
       FROM ls JOIN pvp ON pvp.website_session_id = ls.website_session_id AND pvp.created_at > ls.listed_at
       JOIN pp ON pvp.page_path = pp.product_path GROUP BY 1, 2, 3)
-SELECT year, month, product_id, listing_sessions, clicks, {pct_sql('clicks', 'listing_sessions')} AS clickthrough_rate
-FROM c JOIN lm USING (year, month)
+SELECT year, month, product_id, listing_sessions, COALESCE(clicks, 0) AS clicks,
+       {pct_sql('COALESCE(clicks, 0)', 'listing_sessions')} AS clickthrough_rate
+FROM lm CROSS JOIN (SELECT DISTINCT product_id FROM p) LEFT JOIN c USING (year, month, product_id)
 """
 
 

@@ -107,24 +107,23 @@ def refund_risk_model(t: ShopTables, cutoff: str = "2014-09-01") -> DataFrame:
 
 # ------------------------------------------------------------ segments --
 
+CHANNEL_PLACES = 32
+
+
 def buyer_features(t: ShopTables, as_of: str | None = None) -> DataFrame:
     """Per buyer: recency in days, orders, net value and the share of orders per channel.
 
-    Channel shares are conditional sums over a fixed, small set of cleaned
-    channel names found in the data (at most a few dozen), not a pivot of
-    unbounded values.
+    Channel names are hashed to a fixed number of places, so the features stay
+    the same however many channels there are; two channels may share a place.
     """
     channels = t.sessions.select("website_session_id", channel_or_direct().alias("channel"))
     orders = (net_orders(t).where(F.col("user_id").isNotNull())
               .join(channels, "website_session_id", "left")
               .withColumn("channel", F.coalesce("channel", F.lit("unknown"))))
-    names = sorted(r.channel for r in orders.select("channel").distinct().limit(51).collect())
-    if len(names) > 50:
-        raise ValueError("too many channels for per-channel share features")
     reference = date_lit(as_of) if as_of else F.date_add(
         F.to_date(orders.agg(F.max("created_at")).scalar()), 1)
-    shares = [(F.sum((F.col("channel") == n).cast("double")) / F.count(F.lit(1))).alias(f"share_{i}")
-              for i, n in enumerate(names)]
+    place = F.pmod(F.xxhash64("channel"), F.lit(CHANNEL_PLACES))
+    shares = [F.avg((place == i).cast("double")).alias(f"share_{i}") for i in range(CHANNEL_PLACES)]
     return (orders.groupBy("user_id")
             .agg(F.datediff(reference, F.to_date(F.max("created_at"))).alias("recency_days"),
                  F.count(F.lit(1)).alias("frequency"),
@@ -162,18 +161,17 @@ def _calendar_features(df: DataFrame, origin) -> DataFrame:
     return df.select("*", *cols)
 
 
-def daily_orders_forecast(t: ShopTables, cutoff: str = "2015-02-19", horizon: int = 28,
-                          history_days: int = 730) -> DataFrame:
+def daily_orders_forecast(t: ShopTables, cutoff: str = "2015-02-19", horizon: int = 28) -> DataFrame:
     """Daily orders for the ``horizon`` days from ``cutoff``, from the history before it.
 
     A linear model of log(1 + daily orders) on a trend, weekday indicators and
-    yearly Fourier terms, fitted on the last ``history_days`` days (days
-    without orders count 0).  The daily series has one row per day.
+    yearly Fourier terms, fitted on every day from the first order to the cutoff
+    (days without orders count 0).  The daily series has one row per day.
     """
-    start = F.date_sub(date_lit(cutoff), history_days)
     daily = (t.orders_where((F.col("created_at") < ts_lit(cutoff)))
              .groupBy(F.to_date("created_at").alias("date")).agg(F.count(F.lit(1)).alias("orders")))
     spark = t.orders.sparkSession
+    start = daily.agg(F.min("date")).scalar()
     calendar = spark.range(1).select(F.explode(F.sequence(start, F.date_sub(date_lit(cutoff), 1))).alias("date"))
     train = (calendar.join(daily, "date", "left")
              .withColumn("y", F.log1p(F.coalesce("orders", F.lit(0)).cast("double"))))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import (
     mean_2dp, money_per, percent, round_money)
-from plushmetrics.operators.joins import broadcast_if_small
 from plushmetrics.operators.refunds import sales_lines
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, pct_sql, ratio_sql
 from plushmetrics.sources.tables import ShopTables
@@ -85,7 +84,7 @@ def refund_latency(t: ShopTables) -> DataFrame:
     """
     day_micros = 86_400_000_000
     lines = t.items.select("order_item_id", "product_id", F.col("created_at").alias("sold_at"))
-    diff = (F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("sold_at").cast("timestamp")))
+    diff = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("created_at"))
     floor_days = F.call_function("div", diff - F.pmod(diff, F.lit(day_micros)), F.lit(day_micros))
     refunds = (t.refunds.join(lines, "order_item_id", "inner")
                .select("product_id", floor_days.cast("int").alias("days")))
@@ -150,7 +149,7 @@ def product_launch_impact(t: ShopTables, days: int = 30) -> DataFrame:
     launches = t.products.select("product_id", F.col("created_at").alias("launch"))
     lo = F.to_date(F.col("launch") - F.make_dt_interval(F.lit(days)))
     hi = F.to_date(F.col("launch") + F.make_dt_interval(F.lit(days)))
-    launch_days = broadcast_if_small(launches.select("product_id", "launch", F.explode(F.sequence(lo, hi)).alias("date")))
+    launch_days = launches.select("product_id", "launch", F.explode(F.sequence(lo, hi)).alias("date"))
     orders = (t.orders_where(F.col("website_session_id").isNotNull())
               .groupBy("website_session_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
     window = F.make_dt_interval(F.lit(days))

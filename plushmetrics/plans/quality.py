@@ -63,7 +63,7 @@ def data_quality_report(t: ShopTables) -> DataFrame:
         "no_items": F.col("_lines").isNull(),
     })
     order_ids = t.orders.select("order_id").withColumn("_known", F.lit(True))
-    i = t.items.join(order_ids, "order_id", "left")
+    i = t.items.dropDuplicates(["order_item_id"]).join(order_ids, "order_id", "left")
     items = _checks("order_items", i, t.raw_items, {
         "unknown_order": F.col("_known").isNull(),
         "null_cost": F.col("cogs_usd").isNull(),
