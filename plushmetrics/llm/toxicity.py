@@ -57,7 +57,7 @@ def text_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(lengths)), np.log(found + 0.05), np.log(found / (lengths + 20) + 1e-4)], 1)
 
 
-def fit_toxicity(docs: DataFrame, size: int = 1500) -> Scorer | None:
+def fit_toxicity(docs: DataFrame, size: int = 800) -> Scorer | None:
     """Learn from about ``size`` toxic and as many clean documents (doc_id, text, toxic).
 
     Returns None if the documents do not show both labels or no beginnings that tell them apart.
@@ -68,7 +68,8 @@ def fit_toxicity(docs: DataFrame, size: int = 1500) -> Scorer | None:
     toxic = np.array([row.toxic for row in rows], int)
     if len(set(toxic)) < 2:
         return None
-    texts = [[plain(token) for token in row.text.split()] for row in rows]
+    shared: dict[str, str] = {}  # one string for equal words, which keeps the sample small in memory
+    texts = [[shared.setdefault(w, w) for w in map(plain, row.text.split())] for row in rows]
     telling = telling_beginnings([set(words) for words in texts], toxic)
     if not telling:
         return None
@@ -81,14 +82,17 @@ def fit_toxicity(docs: DataFrame, size: int = 1500) -> Scorer | None:
             if marks[start:start + 40].any() or k % 8 == 0:
                 passages.append(words[start:start + 40])
                 tags.append(marks[start:start + 40])
-    scorer = Scorer(fit(passages, tags, ["clean", "toxic"], {}), np.zeros(3))
-    marginals, _, lengths = Tagger(scorer.field).tag([row.text for row in rows])
-    x = text_features(marginals[:, TOXIC], lengths)
+    field = fit(passages, tags, ["clean", "toxic"], {})
+    tagger, x = Tagger(field), []
+    for start in range(0, len(rows), 100):
+        marginals, _, lengths = tagger.tag([row.text for row in rows[start:start + 100]])
+        x.append(text_features(marginals[:, TOXIC], lengths))
+    x, weights = np.concatenate(x), np.zeros(3)
     for _ in range(25):  # Newton steps of a logistic regression
-        p = scorer.scores(marginals[:, TOXIC], lengths)
+        p = 1 / (1 + np.exp(-x @ weights))
         bend = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(3)
-        scorer.weights += np.linalg.solve(bend, x.T @ (toxic - p) - 0.1 * scorer.weights)
-    return scorer
+        weights += np.linalg.solve(bend, x.T @ (toxic - p) - 0.1 * weights)
+    return Scorer(field, weights)
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.7) -> DataFrame:
