@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterable, Iterator
 
@@ -30,7 +31,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished phases, which it does when its JVM collects
-    the plans that own them."""
+    the plans that own them.  Python's references to these plans go first."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
