@@ -134,6 +134,18 @@ def joined(doc: np.ndarray, first: np.ndarray, strings: np.ndarray) -> tuple[np.
     return doc[starts], first[starts], np.add.reduceat(strings, starts) if len(starts) else strings
 
 
+def planes(values: np.ndarray, kind: str) -> bytes:
+    """``values`` with all first bytes in front, then all second ones and so on: shuffles compress this well."""
+    values = np.ascontiguousarray(values, dtype=kind)
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(blobs: Iterable[bytes], kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(size, -1).T).view(kind).ravel() for blob in blobs]
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
 class Sender:
     """Collects rows of a task and packs them by receiving bucket, without those already judged."""
 
@@ -158,11 +170,11 @@ class Sender:
         rest = rest[np.argsort(bucket[rest], kind="stable")]
         bucket = bucket[rest].astype(np.int64)
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        packed = [[rows[name][rest[a:b]].astype(kind).tobytes() for a, b in zip(edges, edges[1:])] for name, kind in COLUMNS.items()]
+        packed = [[planes(rows[name][rest[a:b]], kind) for a, b in zip(edges, edges[1:])] for name, kind in COLUMNS.items()]
         where = bucket[edges[:-1]].tolist()
         if len(done[0]):  # what is judged travels as a row of its own, marked by having no hashes
             where.append(int(done[0][0]) % self.buckets)
-            for column, values in zip(packed, (b"", b"", *(v.astype(k).tobytes() for v, k in zip(done, ("<i8", "<u4", "<u4"))), b"")):
+            for column, values in zip(packed, (b"", b"", *(planes(v, k) for v, k in zip(done, ("<i8", "<u4", "<u4"))), b"")):
                 column.append(values)
         yield pa.RecordBatch.from_arrays([pa.array(where, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)],
                                          names=["bucket", *COLUMNS])
@@ -180,7 +192,7 @@ def judge_sent(sent: DataFrame) -> DataFrame:
                 [pa.array(doc.astype(np.int64)), pa.array(first.astype(np.int32)), pa.array(strings.astype(np.int32)),
                  pa.array(np.full(len(doc), repeated))], names=["doc_id", "first", "strings", "repeated"])
 
-        read = lambda chosen: {n: np.frombuffer(b"".join(x[n] for x in chosen), k) for n, k in COLUMNS.items()}
+        read = lambda chosen: {n: from_planes((x[n] for x in chosen), k) for n, k in COLUMNS.items()}
         done, rows = read([x for x in blobs if not x["hash"]]), read([x for x in blobs if x["hash"]])
         yield batch(done["doc"], done["first"], done["strings"], True)
         repeated, before, after = judged(rows)
