@@ -17,6 +17,7 @@ from functools import lru_cache
 from itertools import accumulate
 from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +36,15 @@ class Vocabulary:
         self.ids, self.scores, self.byte_ids, self.bpe = pieces, scores, byte_ids, bpe
         self.longest = max(map(len, pieces), default=1)
         self.whole_words = not any(MARK in p.lstrip(MARK) for p in pieces)
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self.names = {i: piece for piece, i in pieces.items()}
+        self.piece_scores = {i: scores[piece] for piece, i in pieces.items()}
+        self.size = 1 + max(self.names, default=0)
+        self.matcher = ahocorasick.Automaton()
+        for piece, i in pieces.items():
+            self.matcher.add_word(piece, (len(piece), i))
+        self.matcher.make_automaton()
+        #: What ``joins`` found, by left id times ``size`` plus right id.
+        self.apart: dict[int, bool] = {}
         self._halves: dict[str, tuple[str, str] | None] = {}
 
     @classmethod
@@ -66,20 +75,16 @@ class Vocabulary:
             self._halves[piece] = (parts[0], "".join(parts[1:])) if len(parts) > 1 else None
         return self._halves[piece]
 
-    def joins(self, left: str | None, right: str) -> bool:
-        """Whether merging leaves ``left`` and ``right`` side by side; None is the start or an unknown character.
+    def joins(self, left: int, right: int) -> bool:
+        """Whether merging leaves the pieces ``left`` and ``right`` side by side.
 
         The merges inside both are undone from the last one back.  The two stay apart unless the symbols
         that then meet would have merged before the one undone; of equal merges the left one comes first.
         """
-        if not self.bpe or left is None:
-            return True
-        known = self._neighbours.get((left, right))
-        if known is None:
-            if len(self._neighbours) > REMEMBERED:
-                self._neighbours.clear()
-            known = self._neighbours[left, right] = self._stay_apart(left, right)
-        return known
+        if len(self.apart) > REMEMBERED:
+            self.apart.clear()
+        found = self.apart[left * self.size + right] = self._stay_apart(self.names[left], self.names[right])
+        return found
 
     def _stay_apart(self, left: str, right: str) -> bool:
         scores = self.scores
@@ -171,19 +176,11 @@ class PrefixCounts:
 
     def of_word(self, word: str) -> bytes | array:
         """Counts after 1, 2, ... characters."""
-        vocabulary, ids, joins = self.vocabulary, self.vocabulary.ids, self.vocabulary.joins
-        last: list[str | None] = [None]
+        search = StreamingViterbi(self.vocabulary)
+        search.extend(word)
         counts = [0]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - vocabulary.longest), end):
-                piece = word[start:end]
-                if piece in ids and joins(last[start], piece):
-                    last.append(piece)
-                    counts.append(counts[start] + 1)
-                    break
-            else:
-                last.append(None)
-                counts.append(counts[end - 1] + len(vocabulary.unknown(word[end - 1])))
+        for length, piece in zip(search.lengths[1:], search.last[1:]):
+            counts.append(counts[-length] + (1 if piece >= 0 else len(self.vocabulary.unknown(chr(-1 - piece)))))
         return self.compact(counts[1:])
 
     def total(self, text: str) -> int:
@@ -201,77 +198,104 @@ class PrefixCounts:
         return max(0, length)
 
 
-class _Node:
-    """A position that the search can reach: its best way there, and how many ways build on it."""
-
-    __slots__ = ("before", "piece", "ids", "score", "uses")
-
-    def __init__(self, before, piece, ids, score):
-        self.before, self.piece, self.ids, self.score, self.uses = before, piece, ids, score, 0
-
-
 class StreamingViterbi:
-    """Encodes a text of any length while holding only as many positions as the longest piece has.
+    """Encodes a text of any length while holding little more than the longest piece.
 
-    An id is given out as soon as all surviving paths share it: nodes that left the window and that no
-    path builds on are dropped, and what then is a single line from the root is certain.
+    Each position keeps the last piece of its best path.  Later pieces can only start in a window as wide as
+    the longest piece, so ids are given out up to the boundary on which all paths from that window converge.
     """
 
     UNKNOWN = -1e4
 
+    __slots__ = ("vocabulary", "root", "last", "lengths", "scores", "matches")
+
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.root = _Node(None, None, (), 0.0)
-        self.window = [self.root]
-        self.chars = ""
-
-    def feed(self, chars: Iterable[str]) -> Iterator[int]:
+        self.root = 0  # the position that the lists begin with
+        self.last = [-1]  # id of the last piece up to each position, or -1 minus an unknown character
+        self.lengths = [0]
+        self.scores = [0.0]
+        self.matches = None
+
+    def extend(self, chars: str) -> None:
+        """Find the best path to each further position."""
+        vocabulary, last, lengths = self.vocabulary, self.last, self.lengths
+        bpe, apart, size = vocabulary.bpe, vocabulary.apart, vocabulary.size
+        if self.matches is None:
+            self.matches = vocabulary.matcher.iter(chars)
+        else:
+            self.matches.set(chars)
+        before, reached = len(last), len(last)
+        for end, (length, piece) in self.matches:  # by end, the longest first
+            at = end + 1 - self.root
+            if at < reached and bpe:
+                continue
+            while reached < at:
+                self._skip(chars[reached - before])
+                reached += 1
+            if bpe:
+                left = last[at - length]
+                if left >= 0:
+                    stay = apart.get(left * size + piece)
+                    if not (vocabulary.joins(left, piece) if stay is None else stay):
+                        continue
+            else:
+                score = self.scores[at - length] + vocabulary.piece_scores[piece]
+                if at < reached:
+                    if score > self.scores[at]:
+                        last[at], lengths[at], self.scores[at] = piece, length, score
+                    continue
+                self.scores.append(score)
+            last.append(piece)
+            lengths.append(length)
+            reached += 1
+        for char in chars[reached - before:]:
+            self._skip(char)
+
+    def _skip(self, char: str) -> None:
+        self.last.append(-1 - ord(char))
+        self.lengths.append(1)
+        if not self.vocabulary.bpe:
+            self.scores.append(self.scores[-1] + self.UNKNOWN)
+
+    def feed(self, chars: str) -> Iterator[int]:
         """Take further characters; yields the ids that have become certain."""
-        ids, scores, joins, longest = (getattr(self.vocabulary, n) for n in ("ids", "scores", "joins", "longest"))
-        for char in chars:
-            self.chars = (self.chars + char)[-longest:]
-            best = None
-            for start in range(max(0, len(self.window) - longest), len(self.window)):
-                piece, node = self.chars[start - len(self.window):], self.window[start]
-                if piece in ids and (best is None or node.score + scores[piece] > best.score) and joins(node.piece, piece):
-                    best = _Node(node, piece, (ids[piece],), node.score + scores[piece])
-                    if self.vocabulary.bpe:
-                        break
-            if best is None:
-                best = _Node(self.window[-1], None, self.vocabulary.unknown(char), self.window[-1].score + self.UNKNOWN)
-            best.before.uses += 1
-            self.window.append(best)
-            if len(self.window) > longest:
-                node = self.window.pop(0)
-                while node is not self.root and not node.uses:
-                    node.before.uses -= 1
-                    node = node.before
-                yield from self._certain()
-
-    def _certain(self) -> Iterator[int]:
-        """Ids on the line that all paths share, from the root on.
-
-        The only way on from the root is found from the oldest position still held.
-        """
-        if self.root is self.window[0] or self.root.uses != 1:
-            return
-        path, node = [], self.window[0]
-        while node is not self.root:
-            path.append(node)
-            node = node.before
-        while path and self.root.uses == 1 and self.root is not self.window[0]:
-            self.root = path.pop()
-            yield from self.root.ids
-        self.root.before = None
-
-    def finish(self) -> Iterator[int]:
+        longest = self.vocabulary.longest
+        for start in range(0, len(chars), 4 * longest):
+            self.extend(chars[start:start + 4 * longest])
+            if len(self.last) > 4 * longest:
+                boundary = self._boundary(len(self.last) - longest)
+                yield from self._path(boundary)
+                self.root += boundary
+                for held in (self.last, self.lengths, self.scores):
+                    del held[:boundary]
+
+    def _boundary(self, window: int) -> int:
+        """The last position that the paths to ``window`` and all later positions share."""
+        at = len(self.last) - 1
+        ways = set(range(window, at + 1))
+        while len(ways) > 1:
+            if at in ways:
+                ways.remove(at)
+                ways.add(at - self.lengths[at])
+            at -= 1
+        return ways.pop()
+
+    def _path(self, at: int) -> list[int]:
+        found = []
+        while at:
+            piece = self.last[at]
+            if piece >= 0:
+                found.append(piece)
+            else:
+                found += reversed(self.vocabulary.unknown(chr(-1 - piece)))
+            at -= self.lengths[at]
+        found.reverse()
+        return found
+
+    def finish(self) -> list[int]:
         """The ids that were still open."""
-        path, node = [], self.window[-1]
-        while node is not self.root:
-            path.append(node)
-            node = node.before
-        for node in reversed(path):
-            yield from node.ids
+        return self._path(len(self.last) - 1)
 
 
 class Codec:
