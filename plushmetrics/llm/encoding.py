@@ -21,6 +21,7 @@ REMEMBERED = 900_000
 
 
 LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+ACCENTED = [chr(i) for i in range(0xC0, 0x100) if LATIN(chr(i))]
 
 
 class Encoder:
@@ -29,10 +30,13 @@ class Encoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Words of Latin letters are one piece each; they go to the same merges without normaliser and splitting.
+        # Words of Latin letters are one piece each: they go straight to the merges, spelled in the characters
+        # that stand for their bytes.
         self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
-        self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.space = "" if self.lowers else spell(" ")[0][0]
+        self.spelled = {ord(letter): spell(letter)[0][0] for letter in ACCENTED}
         self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -43,9 +47,15 @@ class Encoder:
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of words of Latin letters, each with a space in front unless the tokenizer drops white space."""
-        encoded = self.merges.encode_batch_fast([w.lower() for w in words] if self.lowers else [" " + w for w in words],
-                                                add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+        tokenize, space = self.model.tokenize, self.space
+        found = []
+        for word in words:
+            if self.lowers:
+                word = word.lower()
+            if not word.isascii():
+                word = word.translate(self.spelled)
+            found.append(array("I", [token.id for token in tokenize(space + word)]).tobytes())
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
@@ -75,8 +85,9 @@ class Encoder:
         if len(self.recent) > self.remembered:
             self.older, self.recent = self.recent, {}
         composed, new = {}, set()
-        for word in wanted:
-            if word in self.recent:
+        for word in wanted.difference(self.recent):
+            if word.isalpha():
+                new.add(word)
                 continue
             parts = CUTS.split(word)
             if len(parts) > 1:  # a space at the end marks parts that have none in front
@@ -85,12 +96,14 @@ class Encoder:
                 new.update(composed[word])
             else:
                 new.add(word)
-        known = {word: self.older[word] for word in new if word in self.older}
-        self.recent.update(known)
-        plain = [word for word in new if word not in self.recent and LATIN(word)]
-        if plain:
-            self.recent.update(zip(plain, self.words(plain)))
-        missing = [word for word in new if word not in self.recent]
+        new.difference_update(self.recent)
+        if self.older:
+            self.recent.update((word, self.older[word]) for word in new.intersection(self.older))
+            new.difference_update(self.older)
+        plain, missing = [], []
+        for word in new:
+            (plain if word.isascii() and word.isalpha() or LATIN(word) else missing).append(word)
+        self.recent.update(zip(plain, self.words(plain)))
         if missing:
             self.recent.update(zip(missing, self.library([w[:-1] if w[-1] == " " else " " + w for w in missing])))
         for word, parts in composed.items():
