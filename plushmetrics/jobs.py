@@ -61,6 +61,7 @@ year_over_year_growth = on_tables(traffic.year_over_year_growth)
 device_conversion = on_tables(traffic.device_conversion)
 channel_campaign_conversion = on_tables(traffic.channel_campaign_conversion)
 channel_device_weekly = on_tables(traffic.channel_device_weekly)
+channel_bid_sensitivity = on_tables(traffic.channel_bid_sensitivity)
 traffic_anomalies = on_tables(traffic.traffic_anomalies)
 time_to_second_session = on_tables(traffic.time_to_second_session)
 repeat_return_channels = on_tables(traffic.repeat_return_channels)
@@ -72,6 +73,7 @@ landing_page_conversion = on_tables(funnels.landing_page_conversion)
 top_landing_pages = on_tables(funnels.top_landing_pages)
 conversion_funnel = on_tables(funnels.conversion_funnel)
 billing_page_test = on_tables(funnels.billing_page_test)
+landing_page_ab_test = on_tables(funnels.landing_page_ab_test)
 product_page_clickthrough = on_tables(funnels.product_page_clickthrough)
 product_funnel = on_tables(funnels.product_funnel)
 page_transition_matrix = on_tables(funnels.page_transition_matrix)
@@ -88,6 +90,7 @@ product_refund_rates = on_tables(products.product_refund_rates)
 refund_latency = on_tables(products.refund_latency)
 order_value_trend = on_tables(products.order_value_trend)
 product_launch_impact = on_tables(products.product_launch_impact)
+product_launch_cannibalization = on_tables(products.product_launch_cannibalization)
 top_products_by_month = on_tables(products.top_products_by_month)
 
 # Visitor behaviour.

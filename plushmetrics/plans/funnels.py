@@ -342,3 +342,40 @@ seq AS (SELECT {path_sql()} AS from_page,
 c AS (SELECT from_page, to_page, COUNT(*) AS transitions FROM seq GROUP BY 1, 2)
 SELECT from_page, to_page, transitions, transitions / SUM(transitions) OVER (PARTITION BY from_page) AS probability FROM c
 """
+
+
+# ---------------------------------------------------------- page tests --
+
+def landing_page_ab_test(t: ShopTables, pages: tuple[str, str] = ("/lander-1", "/lander-2")) -> DataFrame:
+    """Sessions, bounces and conversion of two landing pages while both received traffic.
+
+    The window runs from the later of their first landings to the earlier of their last, both included.
+    z_score compares a page's conversion with the other's; it is NULL where it has no value.  Both pages
+    always have a row.
+    """
+    landings = (visit_summary(by_visit(t.raw_pageviews.where("website_session_id IS NOT NULL")))
+                .where(F.col("landing_page").isin(*pages))
+                .select("website_session_id", "landing_page", "views", "first_view_at"))
+    edges = [edge(F.when(F.col("landing_page") == page, F.col("first_view_at")))
+             for edge in (F.min, F.max) for page in pages]
+    window = landings.agg(F.array(*edges).alias("edges")).select(F.when(
+        ~F.exists("edges", lambda edge: edge.isNull()),
+        F.struct(F.greatest(F.get("edges", F.lit(0)), F.get("edges", F.lit(1))).alias("first"),
+                 F.least(F.get("edges", F.lit(2)), F.get("edges", F.lit(3))).alias("last")))).scalar()
+    buyers = t.orders.select("website_session_id").distinct().withColumn("ordered", F.lit(True))
+    tested = (landings.where(F.col("first_view_at").between(window["first"], window["last"]))
+              .join(buyers, "website_session_id", "left"))
+    sides = [F.struct(*(F.count_if((F.col("landing_page") == page) & met).alias(name) for name, met in (
+        ("sessions", F.lit(True)), ("bounces", F.col("views") == 1), ("conversions", F.col("ordered"))))).alias(side)
+        for side, page in zip("ab", pages)]
+    rows = F.array(*(F.struct(F.lit(page).alias("landing_page"), F.col(own).alias("own"), F.col(other).alias("other"))
+                     for page, own, other in zip(pages, "ab", "ba")))
+    own, other = F.col("own"), F.col("other")
+    n, m = own["sessions"], other["sessions"]
+    both = F.try_divide(own["conversions"] + other["conversions"], n + m)
+    spread = F.sqrt(both * (1 - both) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m)))
+    z = F.try_divide(F.try_divide(own["conversions"], n) - F.try_divide(other["conversions"], m), spread)
+    return (tested.agg(*sides).select(F.inline(rows)).select(
+        "landing_page", n.alias("sessions"), own["bounces"].alias("bounces"), percent(own["bounces"], n).alias("bounce_rate"),
+        own["conversions"].alias("conversions"), percent(own["conversions"], n).alias("conversion_rate"),
+        F.round(z, 4).cast("decimal(12,4)").alias("z_score")))

@@ -3,7 +3,7 @@ impact and the top products of each month."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import (
@@ -208,3 +208,31 @@ g AS (SELECT CAST(year(o.created_at) AS INTEGER) AS year, CAST(month(o.created_a
 k AS (SELECT *, CAST(RANK() OVER (PARTITION BY year, month ORDER BY net DESC) AS INTEGER) AS rank FROM g)
 SELECT year, month, product_id, CAST(net AS DECIMAL(38,2)) AS net_revenue, rank FROM k WHERE rank <= 3
 """
+
+
+def product_launch_cannibalization(t: ShopTables) -> DataFrame:
+    """Monthly order share of each existing product before and after every launch of a new one.
+
+    A product is launched by its first sold line, and existing products are those launched earlier.  A pair has
+    each month with any order since the existing product's launch.  Pairs are made from one row per product.
+    """
+    def months(time: str) -> Column:
+        return F.year(time) * 12 + F.month(time) - 1
+
+    orders = t.orders.select("order_id", "primary_product_id", months("created_at").alias("at"))
+    launches = (t.items.where("product_id IS NOT NULL").join(orders.select("order_id"), "order_id", "left_semi")
+                .groupBy("product_id").agg(F.min("created_at").alias("launched_at")))
+    sold = orders.groupBy("at", "primary_product_id").agg(F.count(F.lit(1)).alias("orders"))
+    totals = sold.groupBy("at").agg(F.sum("orders").alias("all_orders"))
+    last = totals.agg(F.max("at")).scalar()
+    first = months("launched_at")
+    shares = (launches.select(F.col("product_id").alias("existing_product_id"), F.col("launched_at").alias("existing_since"),
+                              F.explode(F.sequence(first, F.greatest(first, last))).alias("at"))
+              .join(totals, "at")
+              .join(sold.withColumnRenamed("primary_product_id", "existing_product_id"), ["at", "existing_product_id"], "left")
+              .withColumn("orders", F.coalesce("orders", F.lit(0).cast("bigint"))))
+    new = launches.select(F.col("product_id").alias("new_product_id"), "launched_at")
+    return (shares.join(new, F.col("existing_since") < F.col("launched_at"))
+            .select("new_product_id", "existing_product_id", F.floor(F.col("at") / 12).cast("int").alias("year"),
+                    (F.col("at") % 12 + 1).alias("month"), (F.col("at") - months("launched_at")).alias("months_from_launch"),
+                    "orders", percent(F.col("orders"), F.col("all_orders")).alias("order_share")))

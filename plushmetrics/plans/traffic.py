@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import (
-    channel_or_direct, clean_source, mean_2dp, money_percent, percent, round_money, since, week_start)
+    channel_or_direct, clean_source, date_lit, mean_2dp, money_percent, percent, round_money, since, week_start)
 from plushmetrics.plans.sqltext import CLEAN, channel_sql, money_pct_sql, pct_sql, ratio_sql
 from plushmetrics.sources.tables import ShopTables
 
@@ -330,3 +330,24 @@ d AS (SELECT website_session_id, user_id, created_at, is_repeat_session,
       FROM s WHERE user_id IS NOT NULL)
 SELECT * FROM d WHERE is_repeat_session IS NULL OR is_repeat_session <> derived_repeat
 """
+
+
+def channel_bid_sensitivity(t: ShopTables, change_date: str = "2014-01-01") -> DataFrame:
+    """Weekly sessions and conversion of each channel and device around a change of bids.
+
+    Weeks are counted from the change, week 0 being the seven days from it on, so none mixes old and new bids.
+    Every pair of channel and device has every week from the first to the last with any session.
+    """
+    change = date_lit(change_date)
+    week = F.floor(F.datediff(F.to_date("created_at"), change) / 7).cast("int")
+    weekly = (_sessions_with_orders(t)
+              .groupBy(channel_or_direct().alias("channel"), "device_type", week.alias("week"))
+              .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").cast("bigint").alias("orders")))
+    weeks = weekly.agg(F.sequence(F.min("week"), F.max("week"))).scalar()
+    none = F.lit(0).cast("bigint")
+    quiet = (weekly.select("channel", "device_type").distinct()
+             .select("channel", "device_type", F.explode(weeks).alias("week"), none.alias("sessions"), none.alias("orders")))
+    return (weekly.union(quiet).groupBy("channel", "device_type", "week")
+            .agg(F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders"))
+            .select("channel", "device_type", "week", F.date_add(change, F.col("week") * 7).alias("week_start"),
+                    "sessions", "orders", percent(F.col("orders"), F.col("sessions")).alias("conversion_rate")))
