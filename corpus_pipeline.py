@@ -3,6 +3,8 @@
 Each stage gets what the one before it kept and returns documents with the same columns; the last one
 returns where the pieces of each document lie in the sequences.  Stages are written to the cluster's shared
 folder, so a lost executor never costs more than the stage at work.
+
+Each row counts as a document of its own, also where doc_ids repeat.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plushmetrics.llm.common import saved
+from plushmetrics.llm.common import numbered, saved
 from plushmetrics.llm.language import UNKNOWN, fit_languages, identify_languages
 from plushmetrics.llm.queries import pack_for_training
 from plushmetrics.llm.repeats import remove_repeats
@@ -18,24 +20,33 @@ from plushmetrics.llm.simhash import group_near_copies
 from plushmetrics.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their number as doc_id."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop texts without a recognisable language, and name it where it was missing."""
-    found = identify_languages(docs, fit_languages(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.4))
-    return (docs.join(found.select("doc_id", "lang_pred"), "doc_id")
+    rows = numbered(docs)
+    found = identify_languages(by_row(rows), fit_languages(by_row(rows))).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.4))
+    return (rows.join(found.select(F.col("doc_id").alias("_row"), "lang_pred"), "_row")
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that are likely toxic, as learned from the labelled ones."""
     labels = spark.read.parquet(f"{path}/labels.parquet").select("doc_id", "toxic")
-    scorer = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.join(score_toxicity(docs, scorer).where("predicted = 0"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    scorer = fit_toxicity(by_row(rows.select("doc_id", "text", "_row").join(labels, "doc_id")))
+    clean = score_toxicity(by_row(rows), scorer).where("predicted = 0")
+    return rows.join(clean.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = group_near_copies(docs, words=3, distance=2)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    first = group_near_copies(by_row(rows), words=3, distance=2).where("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -43,12 +54,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> D
 
     A character that loses some of its bytes goes too.
     """
-    left = remove_repeats(docs, size=50).where("octet_length(kept) > 0")
-    left = left.select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
+    rows = numbered(docs)
+    left = remove_repeats(by_row(rows), size=50).where("octet_length(kept) > 0")
+    left = left.select(F.col("doc_id").alias("_row"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
     others = [c for c in docs.columns if c not in changed]
-    return docs.select(others).join(left.select("doc_id", *(v.alias(c) for c, v in changed.items() if c in docs.columns)), "doc_id").select(docs.columns)
+    new = left.select("_row", *(v.alias(c) for c, v in changed.items() if c in docs.columns))
+    return rows.select("_row", *others).join(new, "_row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

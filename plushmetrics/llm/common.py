@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plushmetrics.session import new_work_dir
 
@@ -29,6 +30,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with a unique number ``_row`` that rises with doc_id, null ids last.
+
+    Unique doc_ids are such numbers themselves.  Otherwise rows with equal ids follow in an order that their
+    texts set, and all are saved, since numbers given anew by each scan could differ.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # The last key lets very common ids and texts be sorted by many tasks.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.monotonically_increasing_id())
+    return saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished phases, which it does when its JVM collects
     the plans that own them.  Python's references to these plans go first."""
