@@ -26,9 +26,15 @@ def by_row(rows: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Drop texts without a recognisable language, and name it where it was missing."""
+    """Drop texts whose words show no language clearly, and name the main one where it was missing.
+
+    Texts that mix languages stay.  All do if no document names its language, as nothing can be learned then.
+    """
     rows = numbered(docs)
-    found = identify_languages(by_row(rows), fit_languages(by_row(rows))).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.4))
+    field = fit_languages(by_row(rows))
+    if field is None:
+        return docs
+    found = identify_languages(by_row(rows), field).where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= 0.4))
     return (rows.join(found.select(F.col("doc_id").alias("_row"), "lang_pred"), "_row")
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 

@@ -60,15 +60,16 @@ def fit_languages(docs: DataFrame, size: int = 150, seed: int = 1) -> Field | No
 
 
 def identify_languages(docs: DataFrame, field: Field | None) -> DataFrame:
-    """Per document: doc_id, lang_pred, score and segments.
+    """Per document: doc_id, lang_pred, score, certainty and segments.
 
     lang_pred is the language with the most words, weighted by their probabilities, and score its share.
+    certainty is the mean probability of each word's likeliest language, high also in texts that mix languages.
     segments are the runs of words of one language (lang, first word from 0, words).  Texts that are null
-    or have no letter get ``und``, 0 and no segments, as do all texts if nothing could be learned.
+    or have no letter get ``und``, 0, 0 and no segments, as do all texts if nothing could be learned.
     """
-    schema = "doc_id long, lang_pred string, score double, segments array<struct<lang: string, first: int, words: int>>"
+    schema = "doc_id long, lang_pred string, score double, certainty double, segments array<struct<lang: string, first: int, words: int>>"
     if field is None:
-        return docs.selectExpr("doc_id", f"'{UNKNOWN}' lang_pred", "0D score",
+        return docs.selectExpr("doc_id", f"'{UNKNOWN}' lang_pred", "0D score", "0D certainty",
                                "cast(array() as array<struct<lang: string, first: int, words: int>>) segments")
     shared = docs.sparkSession.sparkContext.broadcast(field)  # of fixed size
 
@@ -82,6 +83,7 @@ def identify_languages(docs: DataFrame, field: Field | None) -> DataFrame:
             every = sums.sum(1)
             best = np.where(every > 0, sums.argmax(1), len(labels) - 1)
             score = np.where(every > 0, sums.max(1) / np.maximum(every, 1e-9), 0.0)
+            certainty = totals(found.max(1) * letters, lengths) / np.maximum(totals(letters, lengths), 1)
             text = np.repeat(np.arange(len(lengths)), lengths)
             place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             shown = every[text] > 0
@@ -92,7 +94,7 @@ def identify_languages(docs: DataFrame, field: Field | None) -> DataFrame:
                  pa.array(np.diff(np.append(change, len(text))).astype(np.int32))], ["lang", "first", "words"])
             ends = np.concatenate([[0], np.cumsum(np.bincount(text[change], minlength=len(lengths)))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), names.take(pa.array(best)), pa.array(np.minimum(score, 1.0)),
-                 pa.ListArray.from_arrays(pa.array(ends), runs)], names=["doc_id", "lang_pred", "score", "segments"])
+                [batch.column("doc_id"), names.take(pa.array(best)), pa.array(np.minimum(score, 1.0)), pa.array(np.minimum(certainty, 1.0)),
+                 pa.ListArray.from_arrays(pa.array(ends), runs)], names=["doc_id", "lang_pred", "score", "certainty", "segments"])
 
     return docs.select("doc_id", "text").mapInArrow(identify, schema)

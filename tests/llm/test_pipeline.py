@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows that share a doc_id."""
+"""Stages of the corpus pipeline on repeated rows, mixed languages and missing labels."""
 
 import random
 from collections import Counter
@@ -40,3 +40,18 @@ def test_toxic_text_goes_though_a_clean_one_has_its_id(spark, rows, tmp_path):
     shared = (5, text(rng, "aa", extra=bad), "aa")
     kept = pipeline.drop_toxic(spark, frame(spark, rows + toxic + [shared]), str(tmp_path))
     assert contents(kept) == Counter((i, t) for i, t, _ in rows)
+
+
+def test_texts_stay_without_known_languages(spark, rows):
+    docs = frame(spark, [(i, t, None) for i, t, _ in rows])
+    assert contents(pipeline.identify_language(spark, docs, "")) == contents(docs)
+
+
+def test_evenly_mixed_text_stays(spark):
+    rng = random.Random(6)
+    syllables = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["xoq", "zyx", "wuq"]}
+    words = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(40))
+    known = [(i, words(lang), lang) for i, lang in enumerate(list(syllables) * 30)]
+    mixed = (1000, " ".join(map(words, syllables)), None)
+    docs = frame(spark, [*known, mixed, (1001, "12 % 34", None)])
+    assert contents(pipeline.identify_language(spark, docs, "")) == Counter((i, t) for i, t, _ in [*known, mixed])
