@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plushmetrics.llm.common import release_shuffles, saved, shuffle_partitions, slices, texts_of
+from plushmetrics.llm.common import numbered, release_shuffles, saved, shuffle_partitions, slices, texts_of
 
 GRAM = 8
 #: Phrases that a task holds before it sends them on.
@@ -262,13 +262,14 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_bytes, kept and spans.
 
-    Each byte goes that lies in a string of ``size`` bytes that also starts in a document with a smaller doc_id.
+    Each byte goes that lies in a string of ``size`` bytes that also starts in an earlier document.  Documents
+    come in the order of their doc_ids, those without one last; each row is a document, also if ids repeat.
     Texts are taken as UTF-8, null as empty.  ``kept`` has the remaining bytes, ``spans`` the removed runs
-    (start, end without the last).  doc_ids are taken to be unique; documents with equal ones count as one place
-    and keep what they share.
+    (start, end without the last).
     """
-    docs = docs.select("doc_id", "text")
-    runs = repeated_strings(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    docs = numbered(docs.select("doc_id", "text"))
+    found = repeated_strings(docs.select(F.col("_row").alias("doc_id"), "text"), size)
+    runs = found.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -289,5 +290,5 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 names=["doc_id", "n_bytes", "kept", "spans"])
 
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    return docs.join(runs, "_row", "left").select("doc_id", "text", "runs").mapInArrow(
         remove, "doc_id long, n_bytes long, kept binary, spans array<struct<start: int, end: int>>")

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on repeated rows, mixed languages and missing labels."""
+"""Stages of the corpus pipeline on repeated rows, missing ids and labels, and mixed languages."""
 
 import random
 from collections import Counter
@@ -55,3 +55,13 @@ def test_evenly_mixed_text_stays(spark):
     mixed = (1000, " ".join(map(words, syllables)), None)
     docs = frame(spark, [*known, mixed, (1001, "12 % 34", None)])
     assert contents(pipeline.identify_language(spark, docs, "")) == Counter((i, t) for i, t, _ in [*known, mixed])
+
+
+def test_documents_without_ids_reach_the_sequences(spark, rows, tmp_path):
+    docs = frame(spark, rows + [(None, t[::-1], lang) for _, t, lang in rows[:10]] + rows[:5])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    places = pipeline.run(spark, str(tmp_path)).collect()
+    assert Counter(p.doc_id for p in places) == Counter({None: 10} | {i: 1 for i, *_ in rows})
+    used = sorted((p.sequence_id, p.offset, p.offset + p.length) for p in places)
+    assert all(a[0] < b[0] or a[2] <= b[1] for a, b in zip(used, used[1:]))

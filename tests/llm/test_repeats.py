@@ -48,3 +48,12 @@ def test_equals_plain_search(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_or_with_equal_ids(spark):
+    rng = random.Random(8)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=80)) for _ in range(3))
+    rows = [(None, a + b), (None, c), (None, c), (3, a), (5, b), (5, b)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found)
+    assert kept == sorted([(0, ""), (0, c), (0, ""), (3, a), (5, b), (5, "")])
