@@ -1,6 +1,6 @@
 """Toxic passages of texts, and a score for the whole text.
 
-Only whole documents are labelled.  Word beginnings that occur almost only in toxic documents tell which of
+Only whole documents are labelled.  Word beginnings that are far more common in toxic documents tell which of
 their words are meant; with words labelled so, a conditional random field learns to tag toxic words by their
 letters and neighbours.  What it expects to find in a text gives the text's score.
 """
@@ -27,14 +27,25 @@ def beginnings(word: str) -> list[str]:
     return [*(word[:n] for n in range(4, min(len(word), 6) + 1)), f"{word}>"]
 
 
-def telling_beginnings(texts: list[set[str]], toxic: np.ndarray, share: float = 0.015, times: float = 30) -> set[str]:
-    """Beginnings in at least ``share`` of the toxic texts, and ``times`` as common there as elsewhere."""
+def telling_beginnings(texts: list[set[str]], toxic: np.ndarray, share: float = 0.015, times: float = 3) -> set[str]:
+    """Beginnings in at least ``share`` of the toxic texts, and surely over ``times`` as common there as elsewhere.
+
+    A log-likelihood ratio test at the 1 % level tells what is sure.  So rare ones must be missing elsewhere,
+    while common ones may also occur in some texts that are labelled clean by mistake.
+    """
     counts = [Counter(), Counter()]
     for words, label in zip(texts, toxic):
         counts[label].update({b for word in words for b in beginnings(word)})
     n = [max(1, int((toxic == label).sum())) for label in (CLEAN, TOXIC)]
     least = max(3, share * n[TOXIC])
-    return {b for b, k in counts[TOXIC].items() if k >= least and k / n[TOXIC] >= times * (counts[CLEAN][b] + 0.2) / n[CLEAN]}
+    expected = times * n[TOXIC] / (times * n[TOXIC] + n[CLEAN])  # share of toxic texts among those with the beginning
+
+    def sure(k: int, other: int) -> bool:
+        found = k / (k + other)
+        ratio = k * np.log(found / expected) + (other * np.log((1 - found) / (1 - expected)) if other else 0)
+        return found > expected and 2 * ratio >= 6.63
+
+    return {b for b, k in counts[TOXIC].items() if k >= least and sure(k, counts[CLEAN][b])}
 
 
 @dataclass

@@ -57,3 +57,13 @@ def test_toxicity(spark):
     assert not found[1000].predicted and not found[1001].predicted
     assert [(s.start, s.end) for s in found[1002].spans] == [(5, 14)]
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
+
+
+def test_toxicity_with_wrong_labels(spark):
+    rng = random.Random(3)
+    bad = ["grubbel" + end for end in ("", "en", "ig", "os", "ar")]  # made-up insults
+    make = lambda i: (i, text(rng, "aa", extra=rng.choices(bad, k=3) if i % 2 else ()))
+    known = [(*make(i), int(i % 2) ^ (i % 40 in (0, 1))) for i in range(400)]  # 5 % are labelled wrongly on purpose
+    scorer = fit_toxicity(spark.createDataFrame(known, "doc_id long, text string, toxic int"))
+    found = score_toxicity(spark.createDataFrame([make(i) for i in range(1000, 1060)], "doc_id long, text string"), scorer)
+    assert all(r.predicted == r.doc_id % 2 for r in found.collect())
