@@ -103,3 +103,31 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
     found = remove_repeats(table(spark, path, "documents"), size=50)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    from plushmetrics.llm.copies import group_copies
+
+    return group_copies(table(spark, path, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    from plushmetrics.llm.resampling import resample
+
+    return resample(table(spark, path, "documents"), table(spark, path, "benchmark"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated phrases it has, the longest one, and digests of all runs and of the text
+    without the repeats."""
+    from plushmetrics.llm.periods import periodic_runs
+
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                        F.expr("(1000 * longest.length) div -longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
