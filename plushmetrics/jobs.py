@@ -52,6 +52,7 @@ marketing_kpis = on_tables(kpis.marketing_kpis)
 executive_kpis = on_tables(kpis.executive_kpis)
 product_performance = on_tables(kpis.product_performance)
 growth_summary = on_tables(kpis.growth_summary)
+revenue_growth_drivers = on_tables(kpis.revenue_growth_drivers)
 
 # Traffic reports.
 daily_traffic = on_tables(traffic.daily_traffic)
@@ -64,6 +65,7 @@ channel_device_weekly = on_tables(traffic.channel_device_weekly)
 channel_bid_sensitivity = on_tables(traffic.channel_bid_sensitivity)
 traffic_anomalies = on_tables(traffic.traffic_anomalies)
 time_to_second_session = on_tables(traffic.time_to_second_session)
+visitor_return_curve = on_tables(traffic.visitor_return_curve)
 repeat_return_channels = on_tables(traffic.repeat_return_channels)
 repeat_flag_audit = on_tables(traffic.repeat_flag_audit)
 
@@ -77,6 +79,8 @@ landing_page_ab_test = on_tables(funnels.landing_page_ab_test)
 product_page_clickthrough = on_tables(funnels.product_page_clickthrough)
 product_funnel = on_tables(funnels.product_funnel)
 page_transition_matrix = on_tables(funnels.page_transition_matrix)
+frequent_page_paths = on_tables(funnels.frequent_page_paths)
+landing_page_revenue_interval = on_tables(funnels.landing_page_revenue_interval)
 
 # Customer reports.
 customer_lifetime_value = on_tables(customers.customer_lifetime_value)
@@ -92,11 +96,13 @@ order_value_trend = on_tables(products.order_value_trend)
 product_launch_impact = on_tables(products.product_launch_impact)
 product_launch_cannibalization = on_tables(products.product_launch_cannibalization)
 top_products_by_month = on_tables(products.top_products_by_month)
+product_price_history = on_tables(products.product_price_history)
 
 # Visitor behaviour.
 sessionize_pageviews = on_tables(visits.sessionize_pageviews)
 bot_session_detection = on_tables(visits.bot_session_detection)
 session_depth_stats = on_tables(visits.session_depth_stats)
+peak_concurrent_visits = on_tables(visits.peak_concurrent_visits)
 
 # Data quality.
 data_quality_report = on_tables(quality.data_quality_report)
@@ -112,6 +118,7 @@ approx_order_value_percentiles = on_tables(approx.approx_order_value_percentiles
 approx_session_length_quantiles = on_tables(approx.approx_session_length_quantiles)
 approx_heavy_hitter_pages = on_tables(approx.approx_heavy_hitter_pages)
 stratified_session_sample = on_tables(approx.stratified_session_sample)
+channel_audience_overlap = on_tables(approx.channel_audience_overlap)
 
 # Learned models.
 conversion_propensity_model = on_tables(models.conversion_propensity_model)

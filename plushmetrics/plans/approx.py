@@ -3,8 +3,9 @@
 Distinct visitors use mergeable HyperLogLog sketches: one sketch per day,
 merged into months without a second pass over the views.  Percentiles use
 Spark's streaming quantile summaries, which return values present in the data.
-Heavy-hitter pages use the Misra-Gries frequent-items summary per partition,
-merged by summing, so only a bounded number of counters per task is shuffled.
+Heavy-hitter pages use frequent-items sketches, so only a bounded number of
+counters per task is shuffled.  Visitors shared between channels come from theta
+sketches, which can be intersected.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import channel_or_direct, page_path
 from plushmetrics.plans.visits import session_depth
+from plushmetrics.sources.sinks import cut_lineage
 from plushmetrics.sources.tables import ShopTables
 
 # HyperLogLog sketch size: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
+# Theta sketch size: 2^14 entries, about 0.8% of the two channels' visitors together.
+THETA_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
@@ -96,3 +100,22 @@ def stratified_session_sample(t: ShopTables, fraction: float = 0.01, seed: int =
     rank = F.row_number().over(Window.partitionBy(*stratum, "_range").orderBy("_key", "website_session_id"))
     boundary = kept.where("_n > _left").withColumn("_r", rank).where("_r <= _left").drop("_r")
     return kept.where("_n <= _left").unionByName(boundary).select(*sessions.columns)
+
+
+def channel_audience_overlap(t: ShopTables, lg_k: int = THETA_LG_K) -> DataFrame:
+    """Per two channels with visitors: approximate visitors of each, and of both.
+
+    One pass makes a theta sketch per channel; copies don't change it.  The rest
+    works on the sketches alone: each meets those of the later channels, which an
+    array of all names lists.
+    """
+    sketches = (t.raw_sessions.where(F.col("user_id").isNotNull())
+                .groupBy(channel_or_direct().alias("channel")).agg(F.theta_sketch_agg("user_id", lg_k).alias("sketch")))
+    sketches = cut_lineage(sketches)
+    names = sketches.agg(F.collect_set("channel")).scalar()
+    first = sketches.select(F.col("channel").alias("channel_a"), F.col("sketch").alias("sketch_a"), F.explode(names).alias("channel_b"))
+    second = sketches.select(F.col("channel").alias("channel_b"), F.col("sketch").alias("sketch_b"))
+    return (first.where(F.col("channel_a") < F.col("channel_b")).join(second, "channel_b")
+            .select("channel_a", "channel_b", F.theta_sketch_estimate("sketch_a").alias("visitors_a"),
+                    F.theta_sketch_estimate("sketch_b").alias("visitors_b"),
+                    F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("shared")))

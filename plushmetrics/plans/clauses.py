@@ -21,7 +21,7 @@ from plushmetrics.functions.expressions import weekday_name as weekday_of
 from plushmetrics.operators.refunds import line_refunds
 from plushmetrics.operators.sequence import number_within
 from plushmetrics.plans.analyses import (
-    DEFAULT_SINCE, STAFFING_END, STAFFING_EXCLUDED, STAFFING_START, customer_segments, purchase_sequence)
+    DEFAULT_SINCE, STAFFING_END, STAFFING_EXCLUDED, STAFFING_START, customer_segments, purchase_records)
 from plushmetrics.plans.sqltext import CLEAN, channel_sql, money_per_sql, pct_sql
 from plushmetrics.sources.tables import ShopTables
 
@@ -330,32 +330,26 @@ def join_left_chain(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame
                     "item_price_usd", "order_item_refund_id", "refund_amount_usd"))
 
 
-JOIN_LEFT_CHAIN_SQL = f"""
-WITH {CLEAN}
-SELECT s.website_session_id, s.user_id, s.is_repeat_session, o.order_id, i.order_item_id,
-       i.price_usd AS item_price_usd, r.order_item_refund_id, r.refund_amount_usd
-FROM s LEFT JOIN o ON s.website_session_id = o.website_session_id
-LEFT JOIN i ON o.order_id = i.order_id
-LEFT JOIN r ON i.order_item_id = r.order_item_id
-WHERE s.created_at >= TIMESTAMP '2014-01-01'
-"""
-
 
 def join_self_ranked(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
     """Each buyer's first purchase record paired with their second, and the days between.
 
-    Both sides hold at most one row per buyer, so the self-join is
-    one-to-one; buyers with a single record, and the NULL buyer, drop out.
+    One ranking, limited to two rows a buyer before the shuffle, holds both
+    records; grouping pairs them, so nothing is joined.  Buyers with a single
+    record, and the NULL buyer, drop out.
     """
-    seq = purchase_sequence(t, since_date)
-    first = seq.where(F.col("session_rank") == 1).select(
-        "user_id", F.col("website_session_id").alias("first_session_id"),
-        F.col("created_at").alias("first_purchase_at"))
-    second = seq.where(F.col("session_rank") == 2).select(
-        "user_id", F.col("website_session_id").alias("second_session_id"),
-        F.col("created_at").alias("second_purchase_at"))
-    return (first.join(second, "user_id", "inner")
-            .withColumn("days_between", F.datediff(F.to_date("second_purchase_at"), F.to_date("first_purchase_at"))))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("created_at", "website_session_id"))
+    record = F.struct("website_session_id", "created_at")
+    return (purchase_records(t, since_date).where(F.col("user_id").isNotNull())
+            .withColumn("rank", rank).where(F.col("rank") <= 2)
+            .groupBy("user_id").agg(F.max(F.when(F.col("rank") == 1, record)).alias("first"),
+                                    F.max(F.when(F.col("rank") == 2, record)).alias("second"))
+            .where(F.col("second").isNotNull())
+            .select("user_id", F.col("first.website_session_id").alias("first_session_id"),
+                    F.col("first.created_at").alias("first_purchase_at"),
+                    F.col("second.website_session_id").alias("second_session_id"),
+                    F.col("second.created_at").alias("second_purchase_at"),
+                    F.datediff(F.to_date("second.created_at"), F.to_date("first.created_at")).alias("days_between")))
 
 
 def join_semi(t: ShopTables, since_date: str = DEFAULT_SINCE, more_than: int = 1) -> DataFrame:

@@ -8,13 +8,21 @@ not grow with traffic, is broadcast after a size check.
 
 from __future__ import annotations
 
+import math
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plushmetrics.functions.expressions import money_per, percent, ts_lit
+from plushmetrics.functions.expressions import money_per, page_path, percent, ts_lit
 from plushmetrics.operators.pageviews import by_visit, visit_summary
+from plushmetrics.operators.refunds import session_net_revenue
 from plushmetrics.operators.sequence import previous_within
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, path_sql, pct_sql
+from plushmetrics.sources.sinks import cut_lineage
 from plushmetrics.sources.tables import ShopTables
 
 CART, SHIPPING, THANK_YOU = "/cart", "/shipping", "/thank-you-for-your-order"
@@ -379,3 +387,53 @@ def landing_page_ab_test(t: ShopTables, pages: tuple[str, str] = ("/lander-1", "
         "landing_page", n.alias("sessions"), own["bounces"].alias("bounces"), percent(own["bounces"], n).alias("bounce_rate"),
         own["conversions"].alias("conversions"), percent(own["conversions"], n).alias("conversion_rate"),
         F.round(z, 4).cast("decimal(12,4)").alias("z_score")))
+
+
+def frequent_page_paths(t: ShopTables, min_share: float = 0.02) -> DataFrame:
+    """Paths of two or more pages that at least ``min_share`` of all visits follow, by sequential pattern mining.
+
+    Other pages may lie between those of a path.  A visit's pages come together in
+    one row, so a visit must fit into memory; all else is spread over the visits.
+    """
+    pages = F.transform(F.array_sort(F.collect_list(F.struct("created_at", "website_pageview_id", "page_path"))), lambda v: F.array(v.page_path))
+    visits = cut_lineage(by_visit(t.raw_pageviews).groupBy("website_session_id").agg(pages.alias("sequence")).select("sequence"))
+    total = visits.count()
+    least = max(1, math.ceil(min_share * total))
+    while least > 1 and (least - 1) / total >= min_share:  # the product may be rounded up
+        least -= 1
+    miner = PrefixSpan(minSupport=(least - 0.5) / max(1, total), maxPatternLength=2 ** 31 - 1)
+    steps = F.flatten("sequence")
+    return (miner.findFrequentSequentialPatterns(visits).where(F.size("sequence") > 1)
+            .select(F.array_join(steps, " > ").alias("path"), F.size(steps).alias("pages"), F.col("freq").alias("visits"),
+                    (F.col("freq") / F.lit(total)).alias("share")))
+
+
+def landing_page_revenue_interval(t: ShopTables, since_date: str = "2014-01-01", draws: int = 2000) -> DataFrame:
+    """Revenue per session of each landing page, with a 95% bootstrap interval.
+
+    Sessions with the same landing page and revenue are counted first.  Redrawing a
+    page's sessions with replacement then means drawing how many of them have each
+    revenue, so a page with any number of sessions costs as much as it has different
+    revenues.  The page's name and ``draws`` fix the random numbers.
+    """
+    first = F.min(F.struct("created_at", "website_pageview_id", "pageview_url"))  # copies don't change it
+    landed = (t.raw_pageviews.groupBy("website_session_id").agg(first.alias("first"))
+              .where(F.col("first.created_at") >= ts_lit(since_date))
+              .select("website_session_id", F.col("first.pageview_url").alias("pageview_url")).withColumn("landing_page", page_path()))
+    amounts = (landed.join(session_net_revenue(t), "website_session_id", "left")
+               .groupBy("landing_page", F.coalesce("net_revenue", F.lit(0)).cast("double").alias("revenue"))
+               .agg(F.count(F.lit(1)).alias("sessions")))
+
+    def interval(page: pd.DataFrame) -> pd.DataFrame:
+        page = page.sort_values("revenue")
+        revenue, counts = page["revenue"].to_numpy(), page["sessions"].to_numpy()
+        total, name = int(counts.sum()), page["landing_page"].iloc[0]
+        random = np.random.default_rng(crc32(name.encode()))
+        means = np.concatenate([random.multinomial(total, counts / total, size=min(100, draws - k)) @ revenue / total
+                                for k in range(0, draws, 100)])
+        low, high = np.clip(np.quantile(means, [0.025, 0.975]), revenue[0], revenue[-1])
+        return pd.DataFrame({"landing_page": [name], "sessions": [total], "revenue_per_session": [revenue @ counts / total],
+                             "low": [low], "high": [high]})
+
+    return amounts.groupBy("landing_page").applyInPandas(
+        interval, "landing_page string, sessions long, revenue_per_session double, low double, high double")

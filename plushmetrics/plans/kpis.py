@@ -190,3 +190,96 @@ SELECT year, quarter, CAST(sessions AS BIGINT) AS sessions, CAST(orders AS BIGIN
        CAST(SUM(net) OVER (ORDER BY year, quarter) AS DECIMAL(38,2)) AS cumulative_revenue
 FROM w
 """
+
+
+def revenue_growth_drivers(t: ShopTables) -> DataFrame:
+    """Per quarter: revenue growth over the same quarter of the year before, split into three effects.
+
+    More sessions, better conversion and larger orders each get the part that
+    they alone explain, at the other figures' earlier or current level; the parts
+    add up to the change.  Orders and revenue belong to the quarter of the session
+    that placed them.  The change and its parts are NULL without orders the year
+    before.  The window steps run over one row per quarter.
+    """
+    quarters = (t.sessions.select("website_session_id", "created_at").join(session_net_revenue(t), "website_session_id", "left")
+                .groupBy(F.year("created_at").alias("year"), F.quarter("created_at").alias("quarter"))
+                .agg(F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+                     F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(38,2)").alias("net_revenue")))
+    year_before = Window.partitionBy("quarter").orderBy("year").rangeBetween(-1, -1)
+    for name in ("sessions", "orders", "net_revenue"):
+        quarters = quarters.withColumn(f"{name}_0", F.max(name).over(year_before))
+    s, o, r, s0, o0, r0 = (F.col(c) for c in ("sessions", "orders", "net_revenue", "sessions_0", "orders_0", "net_revenue_0"))
+    known = lambda value: F.when(o0 > 0, value)
+    return quarters.select(
+        "year", "quarter", "sessions", "orders", "net_revenue",
+        known(r - r0).cast("decimal(38,2)").alias("revenue_change"),
+        known(money_per((s - s0) * r0, s0)).alias("traffic_effect"),
+        known(money_per((o * s0 - s * o0) * r0, s0 * o0)).alias("conversion_effect"),
+        known(money_per(r * o0 - o * r0, o0)).alias("order_value_effect"))
+
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH {CLEAN},
+rf AS (SELECT i.order_id, SUM(r.refund_amount_usd) AS refunds FROM r JOIN i USING (order_item_id) GROUP BY 1),
+v AS (SELECT website_session_id, COUNT(*) AS orders, SUM(price_usd - COALESCE(refunds, 0)) AS net
+      FROM o LEFT JOIN rf USING (order_id) GROUP BY 1),
+q AS (SELECT CAST(year(created_at) AS INTEGER) AS year, CAST(quarter(created_at) AS INTEGER) AS quarter, COUNT(*) AS n,
+             CAST(COALESCE(SUM(orders), 0) AS BIGINT) AS k, COALESCE(SUM(net), 0) AS rev
+      FROM s LEFT JOIN v USING (website_session_id) GROUP BY 1, 2),
+b AS (SELECT q.*, p.n AS n0, p.k AS k0, p.rev AS rev0 FROM q LEFT JOIN q p ON p.quarter = q.quarter AND p.year = q.year - 1 AND p.k > 0)
+SELECT year, quarter, n AS sessions, k AS orders, CAST(rev AS DECIMAL(38,2)) AS net_revenue,
+       CAST(rev - rev0 AS DECIMAL(38,2)) AS revenue_change,
+       {money_per_sql('(n - n0) * rev0', 'n0')} AS traffic_effect,
+       {money_per_sql('(k * n0 - n * k0) * rev0', 'n0 * k0')} AS conversion_effect,
+       {money_per_sql('rev * k0 - k * rev0', 'k0')} AS order_value_effect
+FROM b
+"""
+
+
+def revenue_bridge(t: ShopTables) -> DataFrame:
+    """Per month: from the marketing revenue to the executive revenue, step by step.
+
+    Marketing dates an order's value (price minus refunds) by its visit, the
+    executive report dates line prices minus refunds by the order.  Orders placed
+    in another month than their visit, orders of unknown visits, order prices that
+    differ from their lines, and orders without lines make up the difference.
+    """
+    lines = order_line_totals(t).select("order_id", "gross", "refunds")
+    visits = t.sessions.select("website_session_id", F.col("created_at").alias("visited_at"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    price, gross, refunds = F.col("price_usd"), F.col("gross"), F.coalesce("refunds", zero)
+    value, known, has_lines = price - refunds, F.col("visited_at").isNotNull(), F.col("gross").isNotNull()
+    part = lambda when, at, **amounts: F.struct(at.alias("at"), *(
+        F.coalesce(F.when(when, amounts[name]) if name in amounts else zero, zero).cast("decimal(38,2)").alias(name) for name in BRIDGE))
+    # Each order adds to the month of its visit and to its own.
+    parts = F.array(part(known, F.col("visited_at"), marketing_revenue=value, month_shift=-value),
+                    part(F.lit(True), F.col("created_at"), month_shift=F.when(known, value), unknown_visit=F.when(~known, value),
+                         price_difference=F.when(has_lines, gross - price), no_lines=F.when(~has_lines, -price),
+                         executive_revenue=F.when(has_lines, gross - refunds)))
+    return (t.orders.select("order_id", "website_session_id", "created_at", "price_usd")
+            .join(lines, "order_id", "left").join(visits, "website_session_id", "left")
+            .select(F.inline(parts)).where(F.col("at").isNotNull())
+            .groupBy(F.year("at").alias("year"), F.month("at").alias("month"))
+            .agg(*(F.sum(name).cast("decimal(38,2)").alias(name) for name in BRIDGE)))
+
+
+BRIDGE = ("marketing_revenue", "month_shift", "unknown_visit", "price_difference", "no_lines", "executive_revenue")
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {CLEAN},
+lr AS (SELECT order_item_id, SUM(refund_amount_usd) AS back FROM r GROUP BY 1),
+ln AS (SELECT order_id, SUM(price_usd) AS gross, SUM(COALESCE(back, 0)) AS refunds FROM i LEFT JOIN lr USING (order_item_id) GROUP BY 1),
+x AS (SELECT date_trunc('month', o.created_at) AS m, date_trunc('month', s.created_at) AS vm, price_usd, gross, COALESCE(refunds, 0) AS refunds
+      FROM o LEFT JOIN ln USING (order_id) LEFT JOIN s USING (website_session_id)),
+mk AS (SELECT vm AS m, SUM(price_usd - refunds) AS marketing FROM x WHERE vm IS NOT NULL GROUP BY 1),
+ex AS (SELECT m, SUM(price_usd - refunds) FILTER (WHERE vm IS NOT NULL) AS known, SUM(price_usd - refunds) FILTER (WHERE vm IS NULL) AS unknown,
+              SUM(gross - price_usd) AS difference, -SUM(price_usd) FILTER (WHERE gross IS NULL) AS bare, SUM(gross - refunds) AS executive
+       FROM x GROUP BY 1),
+b AS (SELECT COALESCE(mk.m, ex.m) AS m, * EXCLUDE (m) FROM mk FULL JOIN ex ON mk.m = ex.m)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       CAST(COALESCE(marketing, 0) AS DECIMAL(38,2)) AS marketing_revenue,
+       CAST(COALESCE(known, 0) - COALESCE(marketing, 0) AS DECIMAL(38,2)) AS month_shift,
+       CAST(COALESCE(unknown, 0) AS DECIMAL(38,2)) AS unknown_visit, CAST(COALESCE(difference, 0) AS DECIMAL(38,2)) AS price_difference,
+       CAST(COALESCE(bare, 0) AS DECIMAL(38,2)) AS no_lines, CAST(COALESCE(executive, 0) AS DECIMAL(38,2)) AS executive_revenue
+FROM b
+"""

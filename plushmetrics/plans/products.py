@@ -236,3 +236,41 @@ def product_launch_cannibalization(t: ShopTables) -> DataFrame:
             .select("new_product_id", "existing_product_id", F.floor(F.col("at") / 12).cast("int").alias("year"),
                     (F.col("at") % 12 + 1).alias("month"), (F.col("at") - months("launched_at")).alias("months_from_launch"),
                     "orders", percent(F.col("orders"), F.col("all_orders")).alias("order_share")))
+
+
+def product_price_history(t: ShopTables) -> DataFrame:
+    """Periods in which a product's usual selling price stayed the same, with the discounts given from it.
+
+    The usual price of a date is the commonest one, ties to the higher.  Lines are
+    counted per product, date and price first; the windows then run over these
+    counts, of which a product has a few for each date, however many lines it sells.
+    """
+    counts = (t.items.groupBy("product_id", F.to_date("created_at").alias("date"), "price_usd").agg(F.count(F.lit(1)).alias("n")))
+    commonest = Window.partitionBy("product_id", "date").orderBy(F.desc("n"), F.desc("price_usd"))
+    priced = counts.withColumn("usual_price", F.first("price_usd").over(commonest))
+    below = F.col("price_usd") < F.col("usual_price")
+    days = (priced.groupBy("product_id", "date", "usual_price")
+            .agg(F.sum("n").alias("lines"), F.sum(F.when(below, F.col("n")).otherwise(0)).alias("discounted_lines"),
+                 F.sum(F.when(below, (F.col("usual_price") - F.col("price_usd")) * F.col("n")).otherwise(0)).alias("discount_usd")))
+    by_date = Window.partitionBy("product_id").orderBy("date")
+    changed = F.lag("usual_price").over(by_date).eqNullSafe(F.col("usual_price"))
+    periods = (days.withColumn("period", F.when(changed, 0).otherwise(1)).withColumn("period", F.sum("period").over(by_date))
+               .groupBy("product_id", "period", "usual_price")
+               .agg(F.min("date").alias("valid_from"), *(F.sum(c).alias(c) for c in ("lines", "discounted_lines", "discount_usd"))))
+    return periods.select(
+        "product_id", "valid_from", F.date_sub(F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("period")), 1).alias("valid_to"),
+        "usual_price", "lines", "discounted_lines", F.col("discount_usd").cast("decimal(38,2)").alias("discount_usd"))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {CLEAN},
+n AS (SELECT product_id, CAST(created_at AS DATE) AS date, price_usd, COUNT(*) AS n FROM i GROUP BY ALL),
+u AS (SELECT product_id, date, arg_max(price_usd, (n, price_usd)) AS usual FROM n GROUP BY ALL),
+c AS (SELECT *, lag(usual) OVER (PARTITION BY product_id ORDER BY date) IS DISTINCT FROM usual AS starts FROM u),
+periods AS (SELECT product_id, date AS valid_from, lead(date) OVER (PARTITION BY product_id ORDER BY date) AS next, usual FROM c WHERE starts)
+SELECT periods.product_id, valid_from, CAST(next - 1 AS DATE) AS valid_to, usual AS usual_price, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE price_usd < usual) AS discounted_lines,
+       CAST(COALESCE(SUM(usual - price_usd) FILTER (WHERE price_usd < usual), 0) AS DECIMAL(38,2)) AS discount_usd
+FROM periods JOIN i ON i.product_id = periods.product_id AND i.created_at >= valid_from AND (next IS NULL OR i.created_at < next)
+GROUP BY ALL
+"""

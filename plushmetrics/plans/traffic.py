@@ -248,19 +248,21 @@ FROM z WHERE abs(CASE WHEN spread <> 0 THEN (sessions - baseline) / spread END)
 """
 
 
-def time_to_second_session(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
-    """Days between a visitor's first and second session since a date: visitors, min, max, mean.
+def _first_two_sessions(sessions: DataFrame) -> DataFrame:
+    """Per visitor: sessions found (1 or 2), and the times t1 of the first and t2 of the last of these.
 
     ``row_number() <= 2`` is limited per task before the shuffle, so a visitor
     with very many sessions sends at most two rows per task.
     """
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("created_at", "website_session_id"))
+    return (sessions.withColumn("rn", rank).where(F.col("rn") <= 2).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("t1"), F.max("created_at").alias("t2")))
+
+
+def time_to_second_session(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
+    """Days between a visitor's first and second session since a date: visitors, min, max, mean."""
     sessions = t.sessions_where(since("created_at", since_date) & F.col("user_id").isNotNull())
-    first_two = (sessions.withColumn("rn", F.row_number().over(
-        Window.partitionBy("user_id").orderBy("created_at", "website_session_id")))
-        .where(F.col("rn") <= 2))
-    gaps = (first_two.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("t1"), F.max("created_at").alias("t2"))
-            .where(F.col("n") == 2)
+    gaps = (_first_two_sessions(sessions).where(F.col("n") == 2)
             .select(F.datediff(F.to_date("t2"), F.to_date("t1")).alias("gap")))
     return gaps.agg(F.count(F.lit(1)).alias("visitors"),
                     F.min("gap").cast("int").alias("min_days"),
@@ -270,16 +272,48 @@ def time_to_second_session(t: ShopTables, since_date: str = DEFAULT_SINCE) -> Da
 
 TIME_TO_SECOND_SESSION_SQL = f"""
 WITH {CLEAN},
-rk AS (SELECT user_id, created_at, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY created_at, website_session_id) AS rn
-       FROM s WHERE created_at >= TIMESTAMP '2014-01-01' AND user_id IS NOT NULL),
-g AS (SELECT date_diff('day', CAST(a.created_at AS DATE), CAST(b.created_at AS DATE)) AS gap
-      FROM rk a JOIN rk b ON a.user_id = b.user_id AND a.rn = 1 AND b.rn = 2)
+days AS (SELECT list_sort(list(created_at)) AS times FROM s
+         WHERE created_at >= TIMESTAMP '2014-01-01' AND user_id IS NOT NULL GROUP BY user_id),
+g AS (SELECT CAST(times[2] AS DATE) - CAST(times[1] AS DATE) AS gap FROM days WHERE len(times) > 1)
 SELECT COUNT(*) AS visitors, CAST(MIN(gap) AS INTEGER) AS min_days, CAST(MAX(gap) AS INTEGER) AS max_days,
        {ratio_sql('SUM(gap)', 'COUNT(gap)', out='DECIMAL(12,2)')} AS avg_days
 FROM g
 """
 
 
+def visitor_return_curve(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
+    """Share of visitors back within each number of days, allowing for visitors seen only briefly.
+
+    A product-limit estimate: of the visitors still watched after so many days,
+    it takes the share that returned just then.  A visitor who never returned is
+    watched until the latest session of anyone.  Only one row per number of days
+    goes through the windows without a key.
+    """
+    sessions = t.sessions_where(since("created_at", since_date) & F.col("user_id").isNotNull())
+    latest = sessions.agg(F.max("created_at")).scalar()
+    returned = F.col("n") == 2
+    per_day = (_first_two_sessions(sessions)
+               .select(returned.alias("returned"),
+                       F.datediff(F.to_date(F.when(returned, F.col("t2")).otherwise(latest)), F.to_date("t1")).alias("days"))
+               .groupBy("days").agg(F.count(F.lit(1)).alias("visitors"), F.count_if("returned").alias("returned")))
+    longer = Window.orderBy(F.desc("days"))
+    with_risk = per_day.withColumn("at_risk", F.sum("visitors").over(longer)).where(F.col("returned") > 0)
+    away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return with_risk.select("days", "at_risk", "returned", (100 * (1 - away)).alias("return_share"))
+
+
+VISITOR_RETURN_CURVE_SQL = f"""
+WITH {CLEAN},
+seen AS (SELECT user_id, CAST(created_at AS DATE) AS day FROM s WHERE created_at >= TIMESTAMP '2014-01-01' AND user_id IS NOT NULL),
+v AS (SELECT list_sort(list(day)) AS days FROM seen GROUP BY user_id),
+w AS (SELECT len(days) > 1 AS back, COALESCE(days[2], (SELECT MAX(day) FROM seen)) - days[1] AS span FROM v),
+d AS (SELECT span, COUNT(*) AS returned, (SELECT COUNT(*) FROM w x WHERE x.span >= w.span) AS at_risk FROM w WHERE back GROUP BY span)
+SELECT CAST(span AS INTEGER) AS days, at_risk, returned,
+       100 * (1 - product(1 - returned / at_risk) OVER (ORDER BY span)) AS return_share
+FROM d
+"""
+
+
 def repeat_return_channels(t: ShopTables, since_date: str = DEFAULT_SINCE) -> DataFrame:
     """Sessions since a date per (stored session type, channel) and their share within the type."""
     session_type = (F.when(F.col("is_repeat_session") == 1, F.lit("repeat"))

@@ -10,6 +10,8 @@ no-op and a restarted job resumes after the last finished batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +57,24 @@ class BatchLog:
     def mark(self, batch_id: str) -> None:
         (self.spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("finished_at"))
          .write.mode("append").parquet(self.path))
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as one edition below ``root``; returns the edition's folder.
+
+    Readers get the edition that was completed last (``published``).  An edition
+    goes to a folder of its own and is only entered in the list of editions once all
+    its tables are written, so a failed run leaves the previous tables in use.
+    """
+    edition = f"{root.rstrip('/')}/edition-{uuid.uuid4().hex[:12]}"
+    for name, table in tables.items():
+        table.write.parquet(f"{edition}/{name}")
+    (spark.range(1).select(F.lit(edition).alias("edition"), F.current_timestamp().alias("completed_at"))
+     .write.mode("append").parquet(f"{root.rstrip('/')}/editions"))
+    return edition
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` of the edition completed last."""
+    last = spark.read.parquet(f"{root.rstrip('/')}/editions").agg(F.max_by("edition", "completed_at")).first()[0]
+    return spark.read.parquet(f"{last}/{name}")

@@ -11,6 +11,7 @@ from decimal import Decimal as D
 import pytest
 
 from plushmetrics.plans import analyses as ref
+from plushmetrics.plans import clauses
 from plushmetrics.sources.tables import (
     ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, PRODUCTS_SCHEMA, REFUNDS_SCHEMA, SESSIONS_SCHEMA, ShopTables)
 
@@ -43,11 +44,11 @@ ITEMS = [  # id, order, price, cost, product, refunds
 ]
 
 
-def _shop(spark, sessions=SESSIONS):
+def _shop(spark, sessions=SESSIONS, orders=ORDERS):
     s = spark.createDataFrame([(i, ts(c), u, f, src, None, None, None, None) for i, c, u, f, src in sessions],
                               SESSIONS_SCHEMA)
-    order_time = {i: ts(c) for i, c, *_ in ORDERS}
-    o = spark.createDataFrame([(i, ts(c), sid, u, 1, 1, D(p), D("0.00")) for i, c, sid, u, p in ORDERS], ORDERS_SCHEMA)
+    order_time = {i: ts(c) for i, c, *_ in orders}
+    o = spark.createDataFrame([(i, ts(c), sid, u, 1, 1, D(p), D("0.00")) for i, c, sid, u, p in orders], ORDERS_SCHEMA)
     it = spark.createDataFrame([(i, order_time[oid], oid, prod, 1, D(p), D(c)) for i, oid, p, c, prod, _ in ITEMS],
                                ITEMS_SCHEMA)
     refunds = [(n, order_time[oid], i, oid, D(a)) for n, (i, oid, a) in enumerate(
@@ -69,6 +70,45 @@ def shop(spark):
     return _shop(spark)
 
 
+# Buyers without a user id, and one whose only order names no visit.
+UNKNOWN_BUYERS = [(10, "2014-03-02 12:10", 12, None, "20.00"), (11, "2014-03-03 12:10", 13, None, "20.00"),
+                  (12, "2014-03-04 12:10", None, 8, "20.00")]
+
+
+@pytest.fixture(scope="module")
+def with_unknown(spark):
+    return _shop(spark, orders=ORDERS + UNKNOWN_BUYERS)
+
+
+def test_customer_segments(with_unknown):
+    new, repeat = "New Customer", "Repeat Customer"
+    assert dict(rows(ref.customer_segments(with_unknown))) == {1: new, 5: repeat, 6: repeat, 7: new, None: repeat, 8: None}
+    assert dict(rows(clauses.cte_chain(with_unknown))) == {new: 2, repeat: 3, None: 1}
+
+
+def test_segments_joined_back_to_orders(with_unknown):
+    new, repeat = "New Customer", "Repeat Customer"  # buyers and visits that are NULL match nothing
+    assert sorted(rows(clauses.join_aggregate_back(with_unknown)), key=lambda r: r[2]) == [
+        (new, 1, 3, 5, "search_a"), (repeat, 5, 4, 6, "search_a"), (repeat, 5, 5, 7, None), (repeat, 6, 6, 8, "search_a"),
+        (repeat, 6, 7, 9, "search_b"), (new, 7, 8, 11, "social"), (new, 7, 9, 11, "social")]
+
+
+def test_first_and_second_purchase(with_unknown):
+    pairs = [(5, 6, "2014-01-10 23:50", 7, "2014-01-11 00:10", 1), (6, 8, "2014-02-01 10:10", 9, "2014-02-05 09:10", 4),
+             (7, 11, "2014-03-01 12:10", 11, "2014-03-01 12:20", 0)]
+    assert sorted(rows(clauses.join_self_ranked(with_unknown))) == [(u, a, ts(x), b, ts(y), n) for u, a, x, b, y, n in pairs]
+
+
+def test_visits_of_returning_visitors(with_unknown):
+    assert sorted(r.website_session_id for r in clauses.join_semi(with_unknown).collect()) == [6, 7, 8, 9, 10]
+
+
+def test_visits_with_orders_lines_and_refunds(shop):
+    found = sorted(((r[0], *r[3:]) for r in rows(clauses.join_left_chain(shop)) if r[0] in (6, 8, 10, 11)), key=str)
+    assert found == sorted([(6, 4, 4, 50.0, 1, 50.0), (6, 4, 5, 30.0, 2, 30.0), (8, 6, 7, 50.0, 4, 10.0), (8, 6, 7, 50.0, 5, 5.0),
+                            (10, None, None, None, None, None), (11, 8, 10, 30.0, None, None), (11, 9, None, None, None, None)], key=str)
+
+
 def test_seasonality(shop):
     assert rows(ref.seasonality(shop, 2012)) == [(2012, 3, "Friday", 1, 0), (2012, 3, "Monday", 2, 1),
                                                  (2012, 12, "Monday", 1, 1)]
