@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plushmetrics.session import new_work_dir
 
@@ -43,6 +44,11 @@ def numbered(docs: DataFrame) -> DataFrame:
     return saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
+def with_added(docs: DataFrame, keep: Iterable[str], added: str) -> StructType:
+    """The schema of the columns ``keep`` of ``docs`` followed by ``added`` ones."""
+    return StructType([docs.schema[name] for name in keep] + StructType.fromDDL(added).fields)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished phases, which it does when its JVM collects
     the plans that own them.  Python's references to these plans go first."""

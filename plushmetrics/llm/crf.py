@@ -17,13 +17,17 @@ import numpy as np
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 17
 SIZES = (2, 3, 4, 5)
-#: Distinct strings that a Python worker remembers.
-REMEMBERED = 500_000
+#: Bytes of distinct tokens that a Python worker remembers, with what each needs beside its letters.
+REMEMBERED = 100 << 20
+ENTRY = 200
 
 
 def plain(token: str) -> str:
     """The letters of a token in lower case; empty if it has none."""
-    return token.lower() if token.isalpha() else "".join(LETTERS.findall(token.lower()))
+    if token.isalpha():
+        return token.lower()
+    found = "".join(LETTERS.findall(token.lower()))
+    return found if found.isascii() else "".join(filter(str.isalpha, found))  # no fractions or circled numbers
 
 
 def features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +146,12 @@ class Tagger:
     def _clear(self) -> None:
         self.known.clear()
         self.known[""] = 0
+        self.held = 0
         self.table = np.zeros((1, len(self.field.labels)), np.float32)  # row 0: tokens without letters
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Label probabilities of all words, which of them have letters, and the words of each text."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self._clear()
         split = [text.split() for text in texts]
         known = self.known
@@ -154,6 +159,7 @@ class Tagger:
         if new:
             distinct: dict[str, int] = {}
             for token in new:
+                self.held += ENTRY + 4 * len(token)
                 word = plain(token)
                 known[token] = len(self.table) + distinct.setdefault(word, len(distinct)) if word else 0
             if distinct:

@@ -1,113 +1,138 @@
-"""Token ids of whole texts by a public tokenizer file, without encoding the same word twice.
+"""Token ids of whole texts by a public tokenizer file, encoding each distinct word of a batch once.
 
-The tokenizers split a text before they merge, and none of their pieces reaches from a non-blank
-character over a blank.  A text may therefore be cut before every single space: the ids of the text
-are the ids of its chunks, one after the other.  Each distinct chunk goes through the tokenizers
-library once and is then remembered.  A text with a run of white space, where such cuts could
-change the result, goes through the library whole.
+The tokenizers taken here split a text before they merge, and none of their pieces reaches from a non-blank
+character over a single blank.  So a batch is split at its spaces, and only the distinct words are encoded: all
+in one string, whose ids the byte lengths of the tokens then deal out to the words.  The merges are run by
+tiktoken, whose ranks are the ids of the vocabulary.  Nothing is remembered between batches.
+
+Tokenizers with word ends need one more step: their words get a space behind them, which stands for the end.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from functools import lru_cache
+from unicodedata import normalize
 
-from plushmetrics.llm.common import CUTS
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
-#: Chunks remembered by a Python worker; the least recently used half goes when it is full.
-REMEMBERED = 900_000
+#: How byte-level BPE files split a text before merging, as published with their vocabulary.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for files with word ends, which drop white space.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Text that callers best hand over at once: the more, the fewer of its words are new.
+BATCH_BYTES = 16 << 20
+#: Runs of white space that the pattern above would need too deep a stack for.
+LONG_BLANK = re.compile(r"\s{10000}")
 
 
-LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-ACCENTED = [chr(i) for i in range(0xC0, 0x100) if LATIN(chr(i))]
+def byte_characters() -> dict[str, int]:
+    """The characters that spell single bytes in byte-level vocabularies: visible ones themselves, others from 256 on."""
+    shown = [b for b in range(33, 256) if chr(b).isprintable()]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
 class Encoder:
-    def __init__(self, path: str, remembered: int = REMEMBERED):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Words of Latin letters are one piece each: they go straight to the merges, spelled in the characters
-        # that stand for their bytes.
-        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
-        self.model = self.tokenizer.model
-        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.space = "" if self.lowers else spell(" ")[0][0]
-        self.spelled = {ord(letter): spell(letter)[0][0] for letter in ACCENTED}
-        self.remembered = remembered
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        self.special = [token["content"] for token in described["added_tokens"]]
+        suffix = described["model"]["end_of_word_suffix"]
+        self.word_ends = bool(suffix)
+        spelled, ranks = byte_characters(), {}
+        for token, i in described["model"]["vocab"].items():
+            if token not in self.special:
+                ends = self.word_ends and token.endswith(suffix)
+                ranks[bytes(map(spelled.__getitem__, token.removesuffix(suffix) if ends else token)) + b" " * ends] = i
+        self.sizes = np.zeros(1 + max(ranks.values()), np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self.merges = tiktoken.Encoding(path, pat_str="[^ ]+ " if self.word_ends else SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def library(self, texts: list[str]) -> list[bytes]:
+        """For each text, its ids as the tokenizers library gives them."""
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of Latin letters, each with a space in front unless the tokenizer drops white space."""
-        tokenize, space = self.model.tokenize, self.space
-        found = []
-        for word in words:
-            if self.lowers:
-                word = word.lower()
-            if not word.isascii():
-                word = word.translate(self.spelled)
-            found.append(array("I", [token.id for token in tokenize(space + word)]).tobytes())
-        return found
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _odd(self, text: str) -> bool:
+        """Whether only the library treats ``text`` right.
+
+        These are texts with special tokens, with very long white space, or with the one letter whose lower case depends
+        on its place.
+        """
+        if any(token in text for token in self.special):
+            return True
+        return "Σ" in text if self.word_ends else len(text) > 10_000 and bool(LONG_BLANK.search(text))
+
+    def _prepared(self, word: str) -> str:
+        """``word`` as it goes to the merges: after a space, or in lower case with a space behind each piece."""
+        if not self.word_ends:
+            return " " + word
+        word = (word if word.isascii() else normalize("NFC", word)).lower()
+        return word + " " if word.isalpha() else "".join(piece + " " for piece in WORDS.findall(word))
+
+    def _whole(self, text: str) -> np.ndarray:
+        if self._odd(text):
+            return np.frombuffer(self.library([text])[0], "<u4")
+        return self.merges.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
-        # A chunk stands for itself after a space.  The first of a text has none before it, which
-        # a space at its end marks; split() leaves no such chunk otherwise.
-        chunks = []
-        for text in texts:
-            words = text.split(" ")
-            words[0] += " "
-            chunks.append(words)
-        wanted = set().union(*chunks)
-        blank = {w for w in wanted if not w or w[-1].isspace() and (w[-1] != " " or w[-2:-1].isspace())}
-        self._learn(wanted - blank)
-        recent = self.recent
-        out = []
-        for text, words in zip(texts, chunks):
-            if not text:
-                out.append(b"")
-            elif blank and not blank.isdisjoint(words):
-                out += self.library([text])
-            else:
-                out.append(b"".join(map(recent.__getitem__, words)))
-        return out
-
-    def _learn(self, wanted: set[str]) -> None:
-        """Remember the ids of ``wanted`` chunks; those with a full stop, comma or line end by their parts."""
-        if len(self.recent) > self.remembered:
-            self.older, self.recent = self.recent, {}
-        composed, new = {}, set()
-        for word in wanted.difference(self.recent):
-            if word.isalpha():
-                new.add(word)
-                continue
-            parts = CUTS.split(word)
-            if len(parts) > 1:  # a space at the end marks parts that have none in front
-                inner = [part + " " for part in parts[1:-1]]
-                composed[word] = [parts[0] + " " * (word[-1] == " "), *inner, parts[-1].rstrip(" ") + " "]
-                new.update(composed[word])
-            else:
-                new.add(word)
-        new.difference_update(self.recent)
-        if self.older:
-            self.recent.update((word, self.older[word]) for word in new.intersection(self.older))
-            new.difference_update(self.older)
-        plain, missing = [], []
-        for word in new:
-            (plain if word.isascii() and word.isalpha() or LATIN(word) else missing).append(word)
-        self.recent.update(zip(plain, self.words(plain)))
-        if missing:
-            self.recent.update(zip(missing, self.library([w[:-1] if w[-1] == " " else " " + w for w in missing])))
-        for word, parts in composed.items():
-            self.recent[word] = b"".join(map(self.recent.__getitem__, parts))
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        codes, words = found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
+
+        alone = {}  # ids of what can't go through with the others
+        whole = np.zeros(len(texts), bool)
+        if not self.word_ends:
+            # White space before a space belongs to it, so such texts stay whole.  First words have no space in front.
+            blank = np.array([not word or word[-1].isspace() for word in words], bool)
+            whole = np.logical_or.reduceat(blank[codes], starts) if len(texts) else whole
+            firsts = {}
+            for text, at in enumerate(starts.tolist()):
+                if not whole[text]:
+                    codes[at] = firsts.setdefault(words[codes[at]], len(words) + len(firsts))
+            alone = {code: self._whole(word) for word, code in firsts.items()}
+        odd = [code for code, word in enumerate(words) if not word.isascii() or not word.isalpha() if self._odd(word)]
+        alone |= {code: np.frombuffer(ids, "<u4") for code, ids in zip(odd, self.library(
+            [words[code] if self.word_ends else " " + words[code] for code in odd]))}
+        prepared = list(map(self._prepared, words))
+        for code in odd:
+            prepared[code] = ""
+        if not self.word_ends:
+            prepared = ["" if none else word for none, word in zip(blank.tolist(), prepared)]
+        ids = self.merges.encode_to_numpy("".join(prepared), disallowed_special=())
+        sizes = np.cumsum(pc.binary_length(pa.array(prepared, pa.string())).to_numpy())
+        last = np.searchsorted(np.cumsum(self.sizes[ids]), sizes, side="right")
+        first = np.concatenate([[0], last[:-1]]).astype(np.int64) if len(last) else last
+        count = last - first
+
+        # The ids of words encoded alone follow those of all others.
+        extra = np.zeros((2, len(words) + len(alone)), np.int64)
+        extra[:, :len(words)] = first, count
+        at = len(ids)
+        for code, own in alone.items():
+            extra[:, code] = at, len(own)
+            at += len(own)
+        ids = np.concatenate([ids, *alone.values()]).astype("<u4")
+        first, count = extra[:, codes]
+        place = np.cumsum(count)
+        data = ids[np.repeat(first - place + count, count) + np.arange(place[-1] if len(place) else 0)].tobytes()
+        stops = np.concatenate([[0], place])
+        return [self._whole(text).astype("<u4").tobytes() if kept else data[4 * a:4 * b]
+                for text, kept, a, b in zip(texts, whole, stops[starts].tolist(), stops[ends].tolist())]
 
 
 @lru_cache(maxsize=2)

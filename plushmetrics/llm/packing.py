@@ -16,7 +16,6 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.llm.common import saved, shuffle_partitions, slices, texts_of
-
-#: How byte-level BPE files split a text before merging, as published with their vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from plushmetrics.llm.encoding import BATCH_BYTES, encoder
 
 Place = tuple[int, int, int, int, int]
 
@@ -138,38 +135,24 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     return ranked.mapInArrow(assign, f"{schema}, sequence_id long, offset long")
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(path: str, special: tuple[tuple[str, int], ...]):
-    """The tiktoken encoding of a rank file, kept between tasks."""
-    import base64
-
-    import tiktoken
-
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(special))
-
-
-def cut_pieces(docs: DataFrame, ranks: str, special: dict[str, int], end_id: int, size: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Encode each text, append ``end_id`` and cut it into pieces of at most ``size`` ids.
 
     Only the first piece of a longer document may be shorter than ``size``.  Null counts as empty,
     which leaves the end id alone.  Returns doc_id, piece, start, length and ids_crc32.
     """
-    names = tuple(special.items())
+    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(ranks, names)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                text = text.decode()
-                ids = encoding.encode(text, allowed_special="all") if any(s in text for s in special) else encoding.encode_ordinary(text)
-                ids.append(end_id)
-                data = np.array(ids, "<u4").tobytes()
-                stop = len(ids) % size or size
+            encoded = encoder(tokenizer).encode([text.decode() for text in texts_of(batch)])
+            for doc, data in zip(batch.column("doc_id").to_pylist(), encoded):
+                data += end
+                n = len(data) // 4
+                stop = n % size or size
                 start = piece = 0
-                while start < len(ids):
+                while start < n:
                     rows.append((doc, piece, start, stop - start, zlib.crc32(data[4 * start:4 * stop])))
                     start, stop, piece = stop, stop + size, piece + 1
             columns = zip(*rows)
@@ -181,10 +164,10 @@ def cut_pieces(docs: DataFrame, ranks: str, special: dict[str, int], end_id: int
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def pack_documents(docs: DataFrame, ranks: str, special: dict[str, int], end_id: int = 0, size: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048) -> DataFrame:
     """Pack all ``docs`` (doc_id, text) into sequences of at most ``size`` tokens.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     """
-    pieces = saved(cut_pieces(docs, ranks, special, end_id, size), "pieces")
+    pieces = saved(cut_pieces(docs, tokenizer, end_id, size), "pieces")
     return place_pieces(pieces, size)

@@ -25,8 +25,11 @@ from pyspark.sql import DataFrame
 from plushmetrics.llm.common import CUTS, slices, texts_of
 
 MARK = "\u2581"
-#: Distinct words, and pairs of neighbouring pieces, that a Python worker remembers.
+#: Pairs of neighbouring pieces that a Python worker remembers.
 REMEMBERED = 1_000_000
+#: Bytes of words and what was computed for them that it remembers, with what each needs beside its letters.
+REMEMBERED_BYTES = 200 << 20
+ENTRY = 200
 
 
 class Vocabulary:
@@ -122,7 +125,7 @@ class WordTable:
     def __init__(self, vocabulary: Vocabulary, compute: Callable[[str], bytes], combine: Callable[[list], bytes]):
         if not vocabulary.whole_words:
             raise ValueError("pieces of this model reach over word marks")
-        self.compute, self.combine, self.known = compute, combine, {}
+        self.compute, self.combine, self.known, self.held = compute, combine, {}, 0
         self.cut = not any(CUTS.search(piece) for piece in vocabulary.ids)
 
     def values(self, text: str) -> list[bytes]:
@@ -133,13 +136,15 @@ class WordTable:
         try:
             return list(map(known.__getitem__, words))
         except KeyError:
-            if len(known) > REMEMBERED:
+            if self.held > REMEMBERED_BYTES:
                 known.clear()
+                self.held = 0
             if "" in words or MARK in text:
                 return [self.compute(word) for word in words_of(text)]
             for word in words:
                 if word not in known:
                     known[word] = self._of_parts(word)
+                    self.held += 2 * (ENTRY + 8 * len(word))  # its parts are remembered too
             return list(map(known.__getitem__, words))
 
     def _of_parts(self, word: str) -> bytes:

@@ -58,7 +58,7 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
 def pack_for_training(docs: DataFrame) -> DataFrame:
     from plushmetrics.llm.packing import pack_documents
 
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, end_id=0, size=2048)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, size=2048)
 
 
 def document_languages(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +67,7 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 
     docs = table(spark, path, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    found = identify_languages(docs.withColumn("lang", F.lit(None)), fit_languages(docs.where(~held_out)))
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "segments")
 
 
@@ -77,8 +77,7 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
 
     docs = table(spark, path, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = table(spark, path, "labels").where(~held_out).select("doc_id", "toxic")
-    found = score_toxicity(docs, fit_toxicity(docs.join(labelled, "doc_id")))
+    found = score_toxicity(docs, fit_toxicity(docs, table(spark, path, "labels").where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
 
 

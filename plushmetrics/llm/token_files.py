@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.llm.common import slices, texts_of
-from plushmetrics.llm.encoding import encoder
+from plushmetrics.llm.encoding import BATCH_BYTES, encoder
 
 BLOCK = 128
 MAGIC = b"PFR1"
@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                     pa.list_(pa.int64()), pa.binary()))],
                 names=["first_doc", "part", "part_start", "n_ids", "doc_ids", "doc_tokens", "payload"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BATCH_BYTES):
             encoded = encoder(tokenizer).encode([t.decode() for t in texts_of(batch)])
             for doc, found in zip(batch.column("doc_id").to_pylist(), encoded):
                 names.append(doc)
@@ -159,5 +159,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.array(counts), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (files.join(parts, "part").select("before", "part_start", "doc_ids", "doc_tokens", "payload")
+    return (files.join(F.broadcast(parts), "part")  # one row for each task that wrote
+            .select("before", "part_start", "doc_ids", "doc_tokens", "payload")
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))

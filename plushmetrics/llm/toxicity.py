@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plushmetrics.llm.common import slices, texts_of
+from plushmetrics.llm.common import slices, texts_of, with_added
 from plushmetrics.llm.crf import Field, Tagger, fit, plain, totals
-from plushmetrics.llm.language import sampled
+from plushmetrics.llm.language import by_id, sampled
 
 CLEAN, TOXIC = 0, 1
 
@@ -68,14 +69,16 @@ def text_features(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(lengths)), np.log(found + 0.05), np.log(found / (lengths + 20) + 1e-4)], 1)
 
 
-def fit_toxicity(docs: DataFrame, size: int = 800) -> Scorer | None:
-    """Learn from about ``size`` toxic and as many clean documents (doc_id, text, toxic).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, size: int = 800, clean_share: int = 8, longest: int = 200_000) -> Scorer | None:
+    """Learn from the documents (doc_id, text) of about ``size`` toxic and as many clean ``labels`` (doc_id, toxic).
 
+    The labels are sampled first, so only their texts leave the scan.  Of the passages without toxic words one in
+    ``clean_share`` is learned from, as most are alike; documents of over ``longest`` characters aren't learned from.
     Returns None if the documents do not show both labels or no beginnings that tell them apart.
     """
-    rows = {row.text: row for row in sampled(docs.where("text is not null and toxic in (0, 1)")
-                                             .selectExpr("doc_id", "cast(toxic as int) toxic", "text"), "toxic", size)}
-    rows = sorted(rows.values(), key=lambda row: row.doc_id)
+    chosen = sampled(labels.where("toxic in (0, 1)").selectExpr("doc_id", "cast(toxic as int) toxic"), "toxic", size)
+    known = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+    rows = sorted({row.text: row for row in sorted(known.collect(), key=by_id)}.values(), key=by_id)
     toxic = np.array([row.toxic for row in rows], int)
     if len(set(toxic)) < 2:
         return None
@@ -88,9 +91,9 @@ def fit_toxicity(docs: DataFrame, size: int = 800) -> Scorer | None:
     passages, tags = [], []
     for words, label in zip(texts, toxic):
         marks = np.array([label == TOXIC and known[w] for w in words], int)
-        # Passages of 40 words: those with toxic words, and one in eight of the others.
+        # Passages of 40 words.
         for k, start in enumerate(range(0, len(words), 40)):
-            if marks[start:start + 40].any() or k % 8 == 0:
+            if marks[start:start + 40].any() or k % clean_share == 0:
                 passages.append(words[start:start + 40])
                 tags.append(marks[start:start + 40])
     field = fit(passages, tags, ["clean", "toxic"], {})
@@ -106,15 +109,16 @@ def fit_toxicity(docs: DataFrame, size: int = 800) -> Scorer | None:
     return Scorer(field, weights)
 
 
-def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.7) -> DataFrame:
-    """Per document: doc_id, score (0 to 1), predicted (1 from ``threshold`` on) and spans.
+def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.7, text: str = "text",
+                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per row of ``docs``: the columns ``keep``, then score (0 to 1), predicted (1 from ``threshold`` on) and spans.
 
     spans are the offending places, runs of words more likely toxic than not: first and last character, the
     last one not included.  Null counts as empty.  If nothing could be learned, every score is 0.
     """
-    schema = "doc_id long, score double, predicted int, spans array<struct<start: int, end: int>>"
+    added = "score double, predicted int, spans array<struct<start: int, end: int>>"
     if scorer is None:
-        return docs.selectExpr("doc_id", "0D score", "0 predicted", "cast(array() as array<struct<start: int, end: int>>) spans")
+        return docs.selectExpr(*keep, "0D score", "0 predicted", "cast(array() as array<struct<start: int, end: int>>) spans")
     shared = docs.sparkSession.sparkContext.broadcast(scorer)  # of fixed size
 
     def spans(text: str, toxic: np.ndarray) -> list[dict]:
@@ -133,8 +137,8 @@ def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = Tagger(shared.value.field)
-        for batch in slices(batches, limit=4 << 20):
-            texts = [t.decode() for t in texts_of(batch)]
+        for batch in slices(batches, text, limit=4 << 20):
+            texts = [t.decode() for t in texts_of(batch, text)]
             marginals, _, lengths = tagger.tag(texts)
             toxic = marginals[:, TOXIC]
             scores = shared.value.scores(toxic, lengths)
@@ -142,8 +146,8 @@ def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.
             marked = totals((toxic > 0.5).astype(np.int64), lengths) > 0
             places = [spans(t, toxic[e - n:e] > 0.5) if m else [] for t, e, n, m in zip(texts, ends, lengths, marked)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32)),
+                [*map(batch.column, keep), pa.array(scores), pa.array((scores >= threshold).astype(np.int32)),
                  pa.array(places, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=["doc_id", "score", "predicted", "spans"])
+                names=[*keep, "score", "predicted", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+    return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(score, with_added(docs, keep, added))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from tests.llm.test_tagging import text
@@ -65,3 +66,16 @@ def test_documents_without_ids_reach_the_sequences(spark, rows, tmp_path):
     assert Counter(p.doc_id for p in places) == Counter({None: 10} | {i: 1 for i, *_ in rows})
     used = sorted((p.sequence_id, p.offset, p.offset + p.length) for p in places)
     assert all(a[0] < b[0] or a[2] <= b[1] for a, b in zip(used, used[1:]))
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES], ids=[name for name, _ in pipeline.STAGES])
+def test_clashing_columns_and_empty_tables(spark, rows, tmp_path, stage):
+    spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = ["_row", "lang_pred", "score", "predicted", "component_id", "kept", "runs", "length", "column_0", "a.b"]
+    docs = frame(spark, rows).select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    found = stage(spark, docs, str(tmp_path))
+    if stage is not pipeline.pack_sequences:
+        assert found.columns == docs.columns
+        assert all(r[name] == f"{name}{r.doc_id}" for r in found.collect() for name in names)
+    assert {r.doc_id for r in found.collect()} == {i for i, *_ in rows}
+    assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

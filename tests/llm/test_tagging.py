@@ -49,7 +49,8 @@ def test_toxicity(spark):
     rng = random.Random(2)
     bad = ["grubbel" + end for end in ("", "en", "ig", "os", "ar")]  # made-up insults
     make = lambda i: (i, text(rng, "aa", extra=rng.choices(bad, k=3) if i % 3 == 0 else ()), int(i % 3 == 0))
-    scorer = fit_toxicity(spark.createDataFrame([make(i) for i in range(150)], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame([make(i) for i in range(150)], "doc_id long, text string, toxic int")
+    scorer = fit_toxicity(known.drop("toxic"), known.drop("text"))
     rows = [make(i)[:2] for i in range(300, 360)] + [(1000, None), (1001, ""), (1002, "kato grubbelum mira")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in score_toxicity(docs, scorer).collect()}
@@ -64,6 +65,15 @@ def test_toxicity_with_wrong_labels(spark):
     bad = ["grubbel" + end for end in ("", "en", "ig", "os", "ar")]  # made-up insults
     make = lambda i: (i, text(rng, "aa", extra=rng.choices(bad, k=3) if i % 2 else ()))
     known = [(*make(i), int(i % 2) ^ (i % 40 in (0, 1))) for i in range(400)]  # 5 % are labelled wrongly on purpose
-    scorer = fit_toxicity(spark.createDataFrame(known, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    scorer = fit_toxicity(known.drop("toxic"), known.drop("text"))
     found = score_toxicity(spark.createDataFrame([make(i) for i in range(1000, 1060)], "doc_id long, text string"), scorer)
     assert all(r.predicted == r.doc_id % 2 for r in found.collect())
+
+
+def test_only_letters_have_a_language(spark):
+    rng = random.Random(4)
+    known = spark.createDataFrame([(i, text(rng, "aa"), "aa") for i in range(20)], "doc_id long, text string, lang string")
+    rows = spark.createDataFrame([(1, "½ ③ Ⅷ"), (2, "12½km")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(rows, fit_languages(known)).collect()}
+    assert found == {1: ("und", 0.0), 2: ("aa", 1.0)}

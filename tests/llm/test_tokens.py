@@ -15,7 +15,8 @@ from plushmetrics.session import new_work_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "a", "Plain words, with stops. And more.\nNext line", "two  spaces   three\n\n\nlines \t tab", " lead and trail ",
-         "<|endoftext|> and </s> <s>", "été ﬁ ① 漢字 🙂 é", "don't x's...", "a" * 3000, "▁mark", "x\x1cy z", "The the " * 3000]
+         "<|endoftext|> and </s> <s>", "été ﬁ ① 漢字 🙂 é", "don't x's...", "a" * 3000, "▁mark", "x\x1cy z", "The the " * 3000,
+         "ΟΔΟΣ İstanbul ß ẞ ΣΑ", "a\n \nfoo b\n", "x<|endoftext|>y", "ẹ́ क्षि a\u3000b c\x85d 'S 'LL 12３", "ab \nc\t d", " 漢字" * 900]
 
 
 def docs(spark):
@@ -29,6 +30,13 @@ def test_ids_equal_the_library(name):
     assert encoder.encode(texts) == encoder.library(texts)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_long_runs_equal_the_library(name):
+    encoder = Encoder(os.path.join(FOLDER, name))
+    texts = ["a" + run * 2_000_000 + "b" for run in (" ", "\n", "x")]
+    assert encoder.encode(texts) == encoder.library(texts)
+
+
 def test_packed_blocks_round_trip():
     rng = np.random.default_rng(1)
     for ids in ([], [5], [2 ** 32 - 1, 0], rng.integers(0, 300, 128), np.where(rng.random(1000) < 0.05, 2 ** 31, rng.integers(0, 50, 1000))):
@@ -84,7 +92,7 @@ def test_streaming_search_finds_the_best_path():
 
 
 def test_sequences_hold_every_piece_once(spark):
-    rows = pack_documents(docs(spark), os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, size=64).collect()
+    rows = pack_documents(docs(spark), os.path.join(FOLDER, "byte_bpe_50k.json"), size=64).collect()
     places = {}
     for r in rows:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
