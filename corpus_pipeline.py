@@ -9,6 +9,8 @@ Each row counts as a document of its own, also where doc_ids repeat.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,16 @@ from plushmetrics.llm.simhash import group_near_copies
 from plushmetrics.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def by_row(rows: DataFrame) -> DataFrame:
-    """Numbered rows with their number as doc_id."""
-    return rows.withColumn("doc_id", F.col("_row"))
+def numbered_rows(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """A row number as doc_id, the text, and ``columns`` as one value, where their names can't clash with others."""
+    kept = F.struct(*(F.col(f"`{name}`") for name in columns)).alias("kept")
+    return numbered(docs.select("doc_id", "text", kept)).select(F.col("_row").alias("doc_id"), "text", "kept")
+
+
+def tagged(docs: DataFrame, tagger: Callable[..., DataFrame], model) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with what ``tagger`` finds in each text, and the names that the columns of ``docs`` have meanwhile."""
+    names = {name: f"column_{k}" for k, name in enumerate(docs.columns)}
+    return tagger(docs.toDF(*names.values()), model, text=names["text"], keep=tuple(names.values())), names
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -30,29 +39,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
     Texts that mix languages stay.  All do if no document names its language, as nothing can be learned then.
     """
-    rows = numbered(docs)
-    field = fit_languages(by_row(rows))
+    field = fit_languages(docs)
     if field is None:
         return docs
-    found = identify_languages(by_row(rows), field).where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= 0.4))
-    return (rows.join(found.select(F.col("doc_id").alias("_row"), "lang_pred"), "_row")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    found, names = tagged(docs, identify_languages, field)
+    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= 0.4))
+    return found.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")).select(*names.values()).toDF(*names)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that are likely toxic, as learned from the labelled ones."""
-    labels = spark.read.parquet(f"{path}/labels.parquet").select("doc_id", "toxic")
-    rows = numbered(docs)
-    scorer = fit_toxicity(by_row(rows.select("doc_id", "text", "_row").join(labels, "doc_id")))
-    clean = score_toxicity(by_row(rows), scorer).where("predicted = 0")
-    return rows.join(clean.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    scorer = fit_toxicity(docs, spark.read.parquet(f"{path}/labels.parquet"))
+    found, names = tagged(docs, score_toxicity, scorer)
+    return found.where("predicted = 0").select(*names.values()).toDF(*names)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    rows = numbered(docs)
-    first = group_near_copies(by_row(rows), words=3, distance=2).where("doc_id = component_id")
-    return rows.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    rows = numbered_rows(docs, docs.columns)
+    first = group_near_copies(rows, words=3, distance=2).where("doc_id = component_id")
+    return rows.join(first, "doc_id", "left_semi").select("kept.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -60,14 +66,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> D
 
     A character that loses some of its bytes goes too.
     """
-    rows = numbered(docs)
-    left = remove_repeats(by_row(rows), size=50).where("octet_length(kept) > 0")
-    left = left.select(F.col("doc_id").alias("_row"), F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), "kept")
-    text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    others = [c for c in docs.columns if c not in changed]
-    new = left.select("_row", *(v.alias(c) for c, v in changed.items() if c in docs.columns))
-    return rows.select("_row", *others).join(new, "_row").select(docs.columns)
+    others = [name for name in docs.columns if name not in ("text", "n_chars")]
+    rows = numbered_rows(docs, others)
+    left = remove_repeats(rows, size=50).where("octet_length(kept) > 0").select("doc_id", F.col("kept").cast("string").alias("rest"))
+    whole = F.regexp_replace(F.make_valid_utf8("rest"), "�", "")
+    left = left.select("doc_id", F.coalesce(F.try_validate_utf8("rest"), whole).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return rows.select("doc_id", "kept").join(left, "doc_id").select(
+        *(changed[name].alias(name) if name in changed else F.col(f"kept.`{name}`") for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
