@@ -53,6 +53,14 @@ def week_start(col: str | Column) -> Column:
     return F.date_trunc("week", col).cast("date")
 
 
+def minutes_start(col: str, minutes: int) -> Column:
+    """Start of the period of so many minutes, a divisor of 60, that holds the zone-less time ``col``.
+
+    ``date_trunc`` would go through the session's time zone, where an hour a year is missing.
+    """
+    return F.expr(f"{col} - make_dt_interval(0, 0, minute({col}) % {minutes}, extract(SECOND FROM {col}))")
+
+
 def every_seventh_day(first: str, last: str) -> list[dt.date]:
     """``first`` and each seventh day after it, up to ``last`` inclusive."""
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
