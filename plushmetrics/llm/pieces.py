@@ -3,7 +3,8 @@
 Both searches work on a lattice whose edges are vocabulary pieces.  Models of kind BPE merge symbols
 in a fixed order.  Their result is the only path in which every two neighbours are what merging gives
 for the two together, so exactly one edge into each position survives, and the ids equal those of the
-sentencepiece library.  For unigram models the path with the highest sum of scores survives.
+sentencepiece library.  For unigram models the path with the highest sum of scores survives; where two
+have the same sum, the library's rounding may choose the other one.
 
 No piece reaches from another character over a word mark, so a text is encoded word by word, and each
 distinct word once.  The models taken here keep white space as it is and put one space in front.
@@ -14,8 +15,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from operator import itemgetter
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -35,8 +35,9 @@ ENTRY = 200
 class Vocabulary:
     """The pieces of a model file, and which of them may stand side by side."""
 
-    def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int] | None, bpe: bool):
-        self.ids, self.scores, self.byte_ids, self.bpe = pieces, scores, byte_ids, bpe
+    def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int] | None, bpe: bool, unknown_id: int = 0):
+        self.ids, self.scores, self.byte_ids, self.bpe, self.unknown_id = pieces, scores, byte_ids, bpe, unknown_id
+        self.unknown_score = min(scores.values(), default=0.0) - 10  # as the library rates a character without a piece
         self.longest = max(map(len, pieces), default=1)
         self.whole_words = not any(MARK in p.lstrip(MARK) for p in pieces)
         self.names = {i: piece for piece, i in pieces.items()}
@@ -51,20 +52,30 @@ class Vocabulary:
         self._halves: dict[str, tuple[str, str] | None] = {}
 
     @classmethod
-    def load(cls, path: str, bpe: bool = True) -> Vocabulary:
+    def load(cls, path: str) -> Vocabulary:
         import sentencepiece
-
+        from sentencepiece import sentencepiece_model_pb2
+
+        described = sentencepiece_model_pb2.ModelProto()
+        with open(path, "rb") as file:
+            described.ParseFromString(file.read())
+        kinds = {described.trainer_spec.BPE: True, described.trainer_spec.UNIGRAM: False}
+        if described.trainer_spec.model_type not in kinds:
+            raise ValueError("only BPE and unigram models are supported")
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         kept = [i for i in range(model.get_piece_size())
                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         pieces = {model.id_to_piece(i): i for i in kept}
         scores = {model.id_to_piece(i): model.get_score(i) for i in kept}
         found = [i for i in range(model.get_piece_size()) if model.is_byte(i)]
-        return cls(pieces, scores, found if len(found) == 256 else None, bpe)
+        return cls(pieces, scores, found if len(found) == 256 else None, kinds[described.trainer_spec.model_type], model.unk_id())
 
-    def unknown(self, char: str) -> list[int]:
-        """A character without a piece: its UTF-8 bytes, or id 0 for models without byte pieces."""
-        return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [0]
+    def unknown(self, char: str, follows: bool) -> list[int]:
+        """A character without a piece: its UTF-8 bytes, or for models without byte pieces one id for each run of such
+        characters; ``follows`` tells whether another one stands before it."""
+        if self.byte_ids:
+            return [self.byte_ids[b] for b in char.encode()]
+        return [] if follows else [self.unknown_id]
 
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two symbols whose merge makes ``piece``; None for a single character."""
@@ -161,46 +172,25 @@ class PrefixCounts:
     """Exact token counts at every prefix of a text, by dynamic programming over its last token.
 
     Without its last token, the encoding of a prefix is the encoding of a shorter prefix.  So the count
-    at a position is one more than at the start of the one piece that may end there.
+    at a position is one more than at the start of the one piece that may end there.  The counts are kept
+    as steps from one character to the next, which fit a byte each and follow on from word to word.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.table = WordTable(vocabulary, self.of_word, self.joined)
-
-    @staticmethod
-    def compact(counts: list[int]) -> bytes | array:
-        return bytes(counts) if max(counts, default=0) < 256 else array("I", counts)
-
-    def joined(self, parts: list[bytes | array]) -> bytes | array:
-        counts, before = [], 0
-        for part in parts:
-            counts += [before + n for n in part]
-            before = counts[-1]
-        return self.compact(counts)
+        self.table = WordTable(vocabulary, self.of_word, b"".join)
 
-    def of_word(self, word: str) -> bytes | array:
-        """Counts after 1, 2, ... characters."""
+    def of_word(self, word: str) -> bytes:
         search = StreamingViterbi(self.vocabulary)
         search.extend(word)
         counts = [0]
-        for length, piece in zip(search.lengths[1:], search.last[1:]):
-            counts.append(counts[-length] + (1 if piece >= 0 else len(self.vocabulary.unknown(chr(-1 - piece)))))
-        return self.compact(counts[1:])
-
-    def total(self, text: str) -> int:
-        return sum(map(itemgetter(-1), self.table.values(text)))
+        for at, (length, piece) in enumerate(zip(search.lengths[1:], search.last[1:]), 1):
+            counts.append(counts[-length] + (1 if piece >= 0 else len(search.unknown(at))))
+        return array("b", [after - before for before, after in pairwise(counts)]).tobytes()
 
-    def longest_prefix(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix of ``text`` with at most ``budget`` tokens."""
-        length, before = -1, 0  # the space in front is no character of the text
-        for counts in self.table.values(text):
-            if before + counts[-1] > budget:
-                fits = [i + 1 for i, n in enumerate(counts) if before + n <= budget]
-                return max(0, length + (fits[-1] if fits else 0))
-            before += counts[-1]
-            length += len(counts)
-        return max(0, length)
+    def steps(self, text: str) -> bytes:
+        """By how much each character changes the count; the first step is the space in front of the text."""
+        return b"".join(self.table.values(text))
 
 
 class StreamingViterbi:
@@ -210,13 +200,12 @@ class StreamingViterbi:
     the longest piece, so ids are given out up to the boundary on which all paths from that window converge.
     """
 
-    UNKNOWN = -1e4
-
-    __slots__ = ("vocabulary", "root", "last", "lengths", "scores", "matches")
+    __slots__ = ("vocabulary", "root", "last", "lengths", "scores", "matches", "open_run")
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.root = 0  # the position that the lists begin with
+        self.open_run = False  # whether a character without a piece ends there
         self.last = [-1]  # id of the last piece up to each position, or -1 minus an unknown character
         self.lengths = [0]
         self.scores = [0.0]
@@ -261,7 +250,11 @@ class StreamingViterbi:
         self.last.append(-1 - ord(char))
         self.lengths.append(1)
         if not self.vocabulary.bpe:
-            self.scores.append(self.scores[-1] + self.UNKNOWN)
+            self.scores.append(self.scores[-1] + self.vocabulary.unknown_score)
+
+    def unknown(self, at: int) -> list[int]:
+        """Ids of the character without a piece that ends at ``at``."""
+        return self.vocabulary.unknown(chr(-1 - self.last[at]), at > 1 and self.last[at - 1] < 0 or at == 1 and self.open_run)
 
     def feed(self, chars: str) -> Iterator[int]:
         """Take further characters; yields the ids that have become certain."""
@@ -271,6 +264,7 @@ class StreamingViterbi:
             if len(self.last) > 4 * longest:
                 boundary = self._boundary(len(self.last) - longest)
                 yield from self._path(boundary)
+                self.open_run = self.last[boundary] < 0
                 self.root += boundary
                 for held in (self.last, self.lengths, self.scores):
                     del held[:boundary]
@@ -293,7 +287,7 @@ class StreamingViterbi:
             if piece >= 0:
                 found.append(piece)
             else:
-                found += reversed(self.vocabulary.unknown(chr(-1 - piece)))
+                found += reversed(self.unknown(at))
             at -= self.lengths[at]
         found.reverse()
         return found
@@ -339,24 +333,39 @@ def _codec(path: str) -> Codec:
     return Codec(Vocabulary.load(path))
 
 
-def count_tokens(docs: DataFrame, model: str, budget: int) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_tokens, over_limit (more tokens than ``budget``) and
-    fitting_chars, the length of the longest prefix within the budget.  Null counts as empty."""
+def prefix_counts(docs: DataFrame, model: str) -> DataFrame:
+    """Per document: doc_id, n_bytes and steps, from which the tokens of each of its prefixes follow.  Null counts as empty."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _prefix_counts(model)
         for batch in slices(batches):
             data = texts_of(batch)
-            texts = [t.decode() for t in data]
-            totals = [counts.total(t) for t in texts]
-            fitting = [len(t) if n <= budget else counts.longest_prefix(t, budget) for t, n in zip(texts, totals)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t) for t in data], pa.int64()), pa.array(totals, pa.int64()),
+                [batch.column("doc_id"), pa.array([len(t) for t in data], pa.int64()),
+                 pa.array([counts.steps(t.decode()) for t in data], pa.binary())], names=["doc_id", "n_bytes", "steps"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, steps binary")
+
+
+def within_budget(prefixes: DataFrame, budget: int) -> DataFrame:
+    """Answers from ``prefix_counts``, without encoding again: doc_id, n_bytes, n_tokens, over_limit (more tokens than
+    ``budget``) and fitting_chars, the length of the longest prefix within the budget."""
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "steps"):
+            totals, fitting = [], []
+            for steps in batch.column("steps").to_pylist():
+                counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
+                totals.append(int(counts[-1]) if len(counts) else 0)
+                fits = np.flatnonzero(counts <= budget) if totals[-1] > budget else [len(counts) - 1]
+                fitting.append(max(0, int(fits[-1])) if len(fits) else 0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64()),
                  pa.array([n > budget for n in totals], pa.bool_()), pa.array(fitting, pa.int64())],
                 names=["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")
+    return prefixes.select("doc_id", "n_bytes", "steps").mapInArrow(
+        answer, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:

@@ -38,9 +38,10 @@ def token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Tokens of every document, and how much of it fits a context of 4096 tokens."""
-    from plushmetrics.llm.pieces import count_tokens
+    from plushmetrics.llm.pieces import prefix_counts, within_budget
 
-    return count_tokens(table(spark, path, "documents"), tokenizer_file("piece_bpe_32k.model"), 4096)
+    prefixes = saved(prefix_counts(table(spark, path, "documents"), tokenizer_file("piece_bpe_32k.model")), "prefix-counts")
+    return within_budget(prefixes, 4096)
 
 
 def piece_codes(spark: SparkSession, path: str) -> DataFrame:

@@ -7,9 +7,10 @@ import zlib
 import numpy as np
 import pytest
 
+from plushmetrics.llm.common import saved
 from plushmetrics.llm.encoding import Encoder
 from plushmetrics.llm.packing import pack_documents, packed
-from plushmetrics.llm.pieces import StreamingViterbi, Vocabulary, count_tokens, encode_pieces
+from plushmetrics.llm.pieces import StreamingViterbi, Vocabulary, encode_pieces, prefix_counts, within_budget
 from plushmetrics.llm.token_files import Payload, pack, read_token_files, write_token_files
 from plushmetrics.session import new_work_dir
 
@@ -69,11 +70,40 @@ def test_pieces_equal_the_library(spark):
     coded = {r.doc_id: r for r in encode_pieces(docs(spark), path).collect()}
     assert {i: r.ids for i, r in coded.items()} == expected
     assert all(r.restored for i, r in coded.items() if "▁" not in (TEXTS[(i + 3) // 7] or ""))
-    for r in count_tokens(docs(spark), path, 10).collect():
-        text = TEXTS[(r.doc_id + 3) // 7] or ""
-        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), len(expected[r.doc_id]), len(expected[r.doc_id]) > 10)
-        assert len(library.encode(text[:r.fitting_chars])) <= 10
-        assert all(len(library.encode(text[:k])) > 10 for k in range(r.fitting_chars + 1, min(len(text), 200) + 1))
+    prefixes = saved(prefix_counts(docs(spark), path), "prefixes")
+    for budget in (0, 10, 50):
+        for r in within_budget(prefixes, budget).collect():
+            text = TEXTS[(r.doc_id + 3) // 7] or ""
+            assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), len(expected[r.doc_id]), len(expected[r.doc_id]) > budget)
+            assert len(library.encode(text[:r.fitting_chars])) <= budget
+            assert all(len(library.encode(text[:k])) > budget for k in range(r.fitting_chars + 1, min(len(text), 200) + 1))
+
+
+def test_unigram_ids_equal_the_library(spark, tmp_path):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    rng = random.Random(3)  # a made-up vocabulary
+    words = {"".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(40)}
+    model = sentencepiece_model_pb2.ModelProto()
+    for piece, kind in [("<s>", 3), ("<unk>", 2), ("</s>", 3)]:
+        model.pieces.add(piece=piece, score=0, type=kind)
+    for piece in ["▁", "a", "b", "c", *sorted(words), *("▁" + w for w in sorted(words)[:15])]:
+        model.pieces.add(piece=piece, score=-rng.uniform(2, 9) - 3 * (len(piece) == 1), type=1)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.trainer_spec.bos_id, model.trainer_spec.unk_id, model.trainer_spec.eos_id = 0, 1, 2
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(rng.choices("abc zé", [9, 9, 9, 4, 1, 1], k=rng.randint(0, 80))) for _ in range(80)] + ["z" * 500 + "ab", "abcab" * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = lambda ids: sum(map(library.get_score, ids))
+    for r in encode_pieces(docs, str(path)).collect():
+        expected = library.encode(texts[r.doc_id])  # where two ways score the same, either will do
+        assert r.ids == expected or len(r.ids) == len(expected) and score(r.ids) == pytest.approx(score(expected), abs=1e-5)
+    counts = {r.doc_id: r.n_tokens for r in within_budget(prefix_counts(docs, str(path)), 9).collect()}
+    assert counts == {i: len(library.encode(t)) for i, t in enumerate(texts)}
 
 
 def test_streaming_search_finds_the_best_path():
