@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for files with word ends, which drop white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Text that callers best hand over at once: the more, the fewer of its words are new.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 #: Runs of white space that the pattern above would need too deep a stack for.
 LONG_BLANK = re.compile(r"\s{10000}")
 
