@@ -92,6 +92,7 @@ visitor_cohort_retention = on_tables(customers.visitor_cohort_retention)
 product_cross_sell = on_tables(products.product_cross_sell)
 product_refund_rates = on_tables(products.product_refund_rates)
 refund_latency = on_tables(products.refund_latency)
+refund_reserve = on_tables(products.refund_reserve)
 order_value_trend = on_tables(products.order_value_trend)
 product_launch_impact = on_tables(products.product_launch_impact)
 product_launch_cannibalization = on_tables(products.product_launch_cannibalization)

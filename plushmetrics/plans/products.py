@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import (
-    mean_2dp, money_per, percent, round_money)
+    date_lit, mean_2dp, money_per, percent, round_money, ts_lit)
 from plushmetrics.operators.refunds import sales_lines
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, pct_sql, ratio_sql
 from plushmetrics.sources.tables import ShopTables
@@ -274,3 +274,51 @@ SELECT periods.product_id, valid_from, CAST(next - 1 AS DATE) AS valid_to, usual
 FROM periods JOIN i ON i.product_id = periods.product_id AND i.created_at >= valid_from AND (next IS NULL OR i.created_at < next)
 GROUP BY ALL
 """
+
+
+def refund_reserve(t: ShopTables, as_of: str = "2015-03-20") -> DataFrame:
+    """Per sales month: refunds so far, and those still to come if later sales are refunded like earlier ones.
+
+    For each delay in days, the share of sales refunded after just so long comes from all sales old enough to
+    show it.  A day's sales still expect the shares of all delays they haven't reached.  Sales by age and refunds
+    by delay are both added up per number of days first, so the windows run over one small row for each.
+    """
+    before, day = F.col("created_at") < ts_lit(as_of), date_lit(as_of)
+    sold = t.orders_where(before).select("order_id", F.datediff(day, F.to_date("created_at")).alias("age"))
+    lines = t.items.select("order_item_id", "order_id", "price_usd").join(sold, "order_id")
+    refunds = (t.refunds_where(before).select("order_item_id", "refund_amount_usd", F.datediff(day, F.to_date("created_at")).alias("refund_age"))
+               .join(lines.select("order_item_id", "age"), "order_item_id"))
+    none, amount = F.lit(None).cast("decimal(38,2)"), F.col("refund_amount_usd").cast("decimal(38,2)")
+    entry = lambda days, refunded, delayed: F.struct(days.alias("days"), none.alias("sales"), refunded.alias("refunded"), delayed.alias("delayed"))
+    delay = F.greatest(F.col("age") - F.col("refund_age"), F.lit(0))
+    days = (lines.groupBy(F.col("age").alias("days")).agg(F.sum("price_usd").cast("decimal(38,2)").alias("sales"))
+            .select("days", "sales", none.alias("refunded"), none.alias("delayed"))
+            .unionByName(refunds.select(F.inline(F.array(entry(F.col("age"), amount, none), entry(delay, none, amount)))))
+            .groupBy("days").agg(*(F.sum(c).cast("decimal(38,2)").alias(c) for c in ("sales", "refunded", "delayed"))))
+    oldest_first = Window.orderBy(F.desc("days"))
+    exposed = F.sum("sales").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1))
+    rate = F.when(exposed > 0, F.coalesce("delayed", F.lit(0)).cast("double") / exposed.cast("double")).otherwise(0.0)
+    pending = F.sum("rate").over(oldest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    date = F.date_sub(day, F.col("days"))
+    months = (days.withColumn("rate", rate).withColumn("expected", F.col("sales").cast("double") * pending).where(F.col("sales").isNotNull())
+              .groupBy(F.year(date).alias("year"), F.month(date).alias("month"))
+              .agg(F.sum("sales").cast("decimal(38,2)").alias("sales"), F.coalesce(F.sum("refunded"), F.lit(0)).cast("decimal(38,2)").alias("refunded"),
+                   F.sum("expected").alias("expected_refunds")))
+    return months.withColumn("expected_net_revenue", (F.col("sales") - F.col("refunded")).cast("double") - F.col("expected_refunds"))
+
+
+REFUND_RESERVE_SQL = f"""
+WITH {CLEAN},
+ln AS (SELECT order_item_id, i.price_usd, CAST(o.created_at AS DATE) AS x FROM i JOIN o USING (order_id) WHERE o.created_at < TIMESTAMP '2015-03-20'),
+rf AS (SELECT x, greatest(CAST(r.created_at AS DATE) - x, 0) AS d, refund_amount_usd AS back FROM r JOIN ln USING (order_item_id)
+       WHERE r.created_at < TIMESTAMP '2015-03-20'),
+sd AS (SELECT x, CAST(SUM(price_usd) AS DOUBLE) AS sales FROM ln GROUP BY x),
+rt AS (SELECT d, COALESCE(CAST(SUM(back) AS DOUBLE) / NULLIF((SELECT SUM(sales) FROM sd WHERE sd.x + CAST(rf.d AS INTEGER) < DATE '2015-03-20'), 0), 0) AS rate
+       FROM rf GROUP BY d),
+ex AS (SELECT x, sales, sales * COALESCE((SELECT SUM(rate) FROM rt WHERE sd.x + CAST(rt.d AS INTEGER) >= DATE '2015-03-20'), 0) AS expected FROM sd),
+m AS (SELECT year(x) AS y, month(x) AS m, SUM(sales) AS sales, SUM(expected) AS expected FROM ex GROUP BY ALL),
+b AS (SELECT year(x) AS y, month(x) AS m, SUM(back) AS back FROM rf GROUP BY ALL)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(sales AS DECIMAL(38,2)) AS sales,
+       CAST(COALESCE(back, 0) AS DECIMAL(38,2)) AS refunded, expected AS expected_refunds, sales - COALESCE(CAST(back AS DOUBLE), 0) - expected AS expected_net_revenue
+FROM m LEFT JOIN b USING (y, m)
+"""

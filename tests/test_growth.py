@@ -12,7 +12,7 @@ from plushmetrics.functions.expressions import page_path
 from plushmetrics.plans.approx import channel_audience_overlap
 from plushmetrics.plans.funnels import frequent_page_paths, landing_page_revenue_interval
 from plushmetrics.plans.kpis import revenue_bridge, revenue_growth_drivers
-from plushmetrics.plans.products import product_price_history
+from plushmetrics.plans.products import product_price_history, refund_reserve
 from plushmetrics.plans.report import dashboard_refresh
 from plushmetrics.plans.traffic import visitor_return_curve
 from plushmetrics.plans.visits import peak_concurrent_visits
@@ -125,3 +125,17 @@ def test_price_periods(shop):
     found = [tuple(r) for r in product_price_history(shop(items=items)).orderBy("valid_from").collect()]
     assert found == [(1, date(2014, 11, 1), date(2014, 11, 4), D(50), 4, 1, D(5)), (1, date(2014, 11, 5), date(2014, 11, 7), D(60), 6, 3, D(20)),
                      (1, date(2014, 11, 8), None, D(50), 1, 0, D(0))]
+
+
+def test_refunds_still_to_come(shop):
+    at = lambda month, day: datetime(2014, month, day, 12)
+    sold = {1: at(1, 1), 2: at(1, 31), 3: at(2, 9)}
+    found = refund_reserve(shop(
+        orders=[dict(order_id=i, created_at=when) for i, when in sold.items()] + [dict(order_id=4, created_at=at(2, 11))],
+        items=[dict(order_item_id=i, order_id=i, price_usd=D(100)) for i in range(1, 6)],  # the last two don't count
+        refunds=[dict(order_item_refund_id=1, order_item_id=1, created_at=at(1, 6), refund_amount_usd=D(30)),
+                 dict(order_item_refund_id=2, order_item_id=2, created_at=at(1, 30), refund_amount_usd=D(12)),
+                 dict(order_item_refund_id=3, order_item_id=5, created_at=at(2, 1), refund_amount_usd=D(50))]), as_of="2014-02-11").orderBy("month")
+    # After no days 12 of 300 came back, after five 30 of 200; the sale of 9 February is two days old.
+    assert [(r.month, r.sales, r.refunded) for r in found.collect()] == [(1, 200, 42), (2, 100, 0)]
+    assert [x for r in found.collect() for x in r[4:]] == pytest.approx([0, 158, 15, 85])
