@@ -84,6 +84,7 @@ landing_page_revenue_interval = on_tables(funnels.landing_page_revenue_interval)
 
 # Customer reports.
 customer_lifetime_value = on_tables(customers.customer_lifetime_value)
+acquired_visitor_value = on_tables(customers.acquired_visitor_value)
 rfm_segments = on_tables(customers.rfm_segments)
 purchase_cohort_retention = on_tables(customers.purchase_cohort_retention)
 visitor_cohort_retention = on_tables(customers.visitor_cohort_retention)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plushmetrics.functions.expressions import date_lit, month_start, percent, round_money, ts_lit
+from plushmetrics.functions.expressions import channel_or_direct, date_lit, month_start, percent, round_money, ts_lit
 from plushmetrics.operators.ranking import rank_by_value
-from plushmetrics.operators.refunds import order_refunds
-from plushmetrics.plans.sqltext import CLEAN, pct_sql
+from plushmetrics.operators.refunds import net_orders, order_refunds
+from plushmetrics.plans.sqltext import CLEAN, channel_sql, pct_sql
 from plushmetrics.sources.tables import ShopTables
 
 
@@ -126,3 +126,47 @@ SELECT cohort_month, months_after, cohort_size, {name}, {pct_sql(name, 'cohort_s
 
 PURCHASE_COHORT_RETENTION_SQL = _cohort_sql("o", "buyers")
 VISITOR_COHORT_RETENTION_SQL = _cohort_sql("s", "visitors")
+
+
+def acquired_visitor_value(t: ShopTables, days: int = 30) -> DataFrame:
+    """Net revenue that a new visitor brings in over the periods of ``days`` after the first visit, by its channel.
+
+    A period counts for the visitors who have been known for all of it.  Visitors are added up by channel and by
+    how many periods they have behind them, before each such group is spread over its periods.
+    """
+    sessions = t.raw_sessions  # copies don't change the first or the latest session
+    latest = sessions.agg(F.max("created_at")).scalar()
+    first = F.min(F.struct("created_at", "website_session_id", channel_or_direct().alias("channel")))
+    periods = lambda since, until: F.floor(F.timestamp_diff("MICROSECOND", since, until) / F.lit(days * 86_400_000_000)).cast("int")
+    visitors = (sessions.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(first.alias("first"))
+                .select("user_id", F.col("first.channel").alias("channel"), F.col("first.created_at").alias("acquired_at"))
+                .withColumn("complete", periods(F.col("acquired_at"), latest)).where(F.col("complete") > 0))
+    counts = (visitors.groupBy("channel", "complete").agg(F.count(F.lit(1)).alias("n"))
+              .select("channel", "n", F.explode(F.sequence(F.lit(1), F.col("complete"))).alias("period"))
+              .groupBy("channel", "period").agg(F.sum("n").alias("visitors")))
+    sales = (net_orders(t).select("user_id", "created_at", "net_revenue").join(visitors, "user_id")
+             .withColumn("period", periods(F.col("acquired_at"), F.col("created_at")) + 1)
+             .where((F.col("created_at") >= F.col("acquired_at")) & (F.col("period") <= F.col("complete")))
+             .groupBy("channel", "period").agg(F.count(F.lit(1)).alias("orders"), F.sum("net_revenue").alias("net_revenue")))
+    known = counts.join(sales, ["channel", "period"], "left").select(
+        "channel", "period", "visitors", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("net_revenue", F.lit(0)).cast("decimal(38,2)").alias("net_revenue"))
+    value = F.sum(F.col("net_revenue").cast("double") / F.col("visitors")).over(Window.partitionBy("channel").orderBy("period"))
+    return known.withColumn("value_per_visitor", value)
+
+
+ACQUIRED_VISITOR_VALUE_SQL = f"""
+WITH {CLEAN},
+a AS (SELECT user_id, MIN(created_at) AS since, arg_min({channel_sql()}, (created_at, website_session_id)) AS channel
+      FROM s WHERE user_id IS NOT NULL GROUP BY user_id),
+n AS (SELECT CAST(unnest(range(1, 60)) AS INTEGER) AS period),
+v AS (SELECT a.*, period, since + to_days(30 * (period - 1)) AS starts, since + to_days(30 * period) AS ends FROM a, n
+      WHERE since + to_days(30 * period) <= (SELECT MAX(created_at) FROM s)),
+rf AS (SELECT i.order_id, SUM(refund_amount_usd) AS back FROM r JOIN i USING (order_item_id) GROUP BY 1),
+net AS (SELECT user_id, created_at, price_usd - COALESCE(back, 0) AS net FROM o LEFT JOIN rf USING (order_id)),
+g AS (SELECT channel, period, COUNT(DISTINCT v.user_id) AS visitors, COUNT(net) AS orders, COALESCE(SUM(net), 0) AS net
+      FROM v LEFT JOIN net ON net.user_id = v.user_id AND net.created_at >= starts AND net.created_at < ends GROUP BY ALL)
+SELECT channel, period, visitors, orders, CAST(net AS DECIMAL(38,2)) AS net_revenue,
+       SUM(CAST(net AS DOUBLE) / visitors) OVER (PARTITION BY channel ORDER BY period) AS value_per_visitor
+FROM g
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from plushmetrics.functions.expressions import page_path
 from plushmetrics.plans.approx import channel_audience_overlap
+from plushmetrics.plans.customers import acquired_visitor_value
 from plushmetrics.plans.funnels import frequent_page_paths, landing_page_revenue_interval
 from plushmetrics.plans.kpis import revenue_bridge, revenue_growth_drivers
 from plushmetrics.plans.products import product_price_history, refund_reserve
@@ -139,3 +140,13 @@ def test_refunds_still_to_come(shop):
     # After no days 12 of 300 came back, after five 30 of 200; the sale of 9 February is two days old.
     assert [(r.month, r.sales, r.refunded) for r in found.collect()] == [(1, 200, 42), (2, 100, 0)]
     assert [x for r in found.collect() for x in r[4:]] == pytest.approx([0, 158, 15, 85])
+
+
+def test_value_of_new_visitors(shop):
+    start = datetime(2014, 1, 1, 12)
+    seen = [(1, 0, "social"), (1, 40, None), (2, 20, "social"), (3, 35, "Social "), (None, 60, None)]
+    sessions = [dict(website_session_id=i, user_id=u, utm_source=s, created_at=start + timedelta(days=d)) for i, (u, d, s) in enumerate(seen)]
+    bought = [(1, 0, 40), (1, 30, 50), (1, 60, 90), (2, 19, 70), (2, 49, 20), (2, 50, 80), (3, 36, 60)]  # the last period isn't over
+    orders = [dict(order_id=i, user_id=u, price_usd=D(p), created_at=start + timedelta(days=d)) for i, (u, d, p) in enumerate(bought)]
+    found = acquired_visitor_value(shop(sessions=sessions, orders=orders)).orderBy("period")
+    assert [tuple(r) for r in found.collect()] == [("social", 1, 2, 2, D(60), 30.0), ("social", 2, 1, 1, D(50), 80.0)]
