@@ -61,6 +61,11 @@ def minutes_start(col: str, minutes: int) -> Column:
     return F.expr(f"{col} - make_dt_interval(0, 0, minute({col}) % {minutes}, extract(SECOND FROM {col}))")
 
 
+def whole_seconds(earlier: Column, later: Column) -> Column:
+    """Whole seconds between two zone-less times, whatever the session's time zone."""
+    return (later - earlier).cast("interval second").cast("bigint")
+
+
 def every_seventh_day(first: str, last: str) -> list[dt.date]:
     """``first`` and each seventh day after it, up to ``last`` inclusive."""
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)

@@ -115,3 +115,24 @@ def carry_forward(df: DataFrame, key: list[str], order: list[Column], bucket: Co
     joined = l.join(c, _null_safe_on(l, c, key + ["_bucket"]), "inner")
     keep = [F.col(f"l.{col}") for col in df.columns]
     return joined.select(*keep, F.coalesce(F.col("l._local"), F.col("c._carry")).alias(out))
+
+
+def totals_so_far(df: DataFrame, key: list[str], order: list[str], bucket: Column, sums: list[str],
+                  latest: str) -> DataFrame:
+    """Turn ``sums`` into their running sums and ``latest`` into its last non-NULL value, per ``key`` in ``order``.
+
+    One pass for all columns, each up to and including the row, split by bucket like
+    the operators above.  Keys must not be NULL.
+    """
+    upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = df.withColumn("_bucket", bucket)
+    newest = F.max_by(latest, F.when(F.col(latest).isNotNull(), F.struct(*order)))
+    before = (b.groupBy(*key, "_bucket").agg(*[F.sum(c).alias(f"_{c}") for c in sums], newest.alias("_latest"))
+              .select(*key, "_bucket", *[F.sum(f"_{c}").over(earlier).alias(f"_{c}") for c in sums],
+                      F.last("_latest", ignorenulls=True).over(earlier).alias("_latest")))
+    local = b.select(*[F.sum(c).over(upto).alias(c) if c in sums else
+                       F.last(c, ignorenulls=True).over(upto).alias(c) if c == latest else c for c in b.columns])
+    totals = {c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums}
+    totals[latest] = F.coalesce(latest, "_latest").alias(latest)
+    return local.join(before, [*key, "_bucket"]).select(*[totals.get(c, F.col(c)) for c in df.columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.classification import LogisticRegression
@@ -30,13 +30,14 @@ def _years_since_origin(col: str) -> F.Column:
     return F.datediff(F.to_date(col), date_lit(TREND_ORIGIN)).cast("double") / 365.25
 
 
+#: Places that the values of text features are hashed to; the number of coefficients, however many values there are.
+FEATURE_PLACES = 4096
+
+
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexed = [f"{c}_idx" for c in categorical]
-    encoded = [f"{c}_vec" for c in categorical]
     return Pipeline(stages=[
-        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + numeric, outputCol="features"),
+        FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=FEATURE_PLACES),
+        VectorAssembler(inputCols=["hashed", *numeric], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001),
     ])
 
@@ -66,7 +67,7 @@ def conversion_propensity_model(t: ShopTables, cutoff: str = "2014-09-01") -> Da
     """Chance that a session orders, learned on sessions before ``cutoff`` and
     scored on every session from it (crawler visits included).
 
-    Logistic regression on one-hot landing-time features plus a linear time
+    Logistic regression on hashed landing-time features plus a linear time
     trend, since conversion rises as the shop matures.
     """
     data = session_features(t)

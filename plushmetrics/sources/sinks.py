@@ -11,6 +11,8 @@ no-op and a restarted job resumes after the last finished batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,22 +61,33 @@ class BatchLog:
          .write.mode("append").parquet(self.path))
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` as one edition below ``root``; returns the edition's folder.
+@contextmanager
+def new_edition(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new folder below ``root`` for tables that change for their readers together.
 
-    Readers get the edition that was completed last (``published``).  An edition
-    goes to a folder of its own and is only entered in the list of editions once all
-    its tables are written, so a failed run leaves the previous tables in use.
+    Readers get the edition that was completed last (``published``).  The folder is
+    only entered in the list of editions once the block that fills it has ended well,
+    so a failed run leaves the previous tables in use.
     """
     edition = f"{root.rstrip('/')}/edition-{uuid.uuid4().hex[:12]}"
-    for name, table in tables.items():
-        table.write.parquet(f"{edition}/{name}")
+    yield edition
     (spark.range(1).select(F.lit(edition).alias("edition"), F.current_timestamp().alias("completed_at"))
      .write.mode("append").parquet(f"{root.rstrip('/')}/editions"))
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` as one edition below ``root``; returns the edition's folder."""
+    with new_edition(spark, root) as edition:
+        for name, table in tables.items():
+            table.write.parquet(f"{edition}/{name}")
     return edition
 
 
+def last_edition(spark: SparkSession, root: str) -> str:
+    """The folder of the edition completed last."""
+    return spark.read.parquet(f"{root.rstrip('/')}/editions").agg(F.max_by("edition", "completed_at")).first()[0]
+
+
 def published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the edition completed last."""
-    last = spark.read.parquet(f"{root.rstrip('/')}/editions").agg(F.max_by("edition", "completed_at")).first()[0]
-    return spark.read.parquet(f"{last}/{name}")
+    return spark.read.parquet(f"{last_edition(spark, root)}/{name}")

@@ -99,7 +99,10 @@ def dedupe(df: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class ShopTables:
-    """The six shop tables as raw frames, with deduplicated views on demand."""
+    """The six shop tables as raw frames, with deduplicated views on demand.
+
+    ``unique`` says that the frames hold no copies, which saves removing them.
+    """
 
     raw_sessions: DataFrame
     raw_pageviews: DataFrame
@@ -107,9 +110,12 @@ class ShopTables:
     raw_items: DataFrame
     raw_refunds: DataFrame
     raw_products: DataFrame
+    unique: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _clean(self, name: str, raw: DataFrame) -> DataFrame:
+        if self.unique:
+            return raw
         if name not in self._cache:
             self._cache[name] = dedupe(raw, name)
         return self._cache[name]
@@ -119,7 +125,7 @@ class ShopTables:
         # of an id or for none.  Filtering before the deduplication gives the
         # same rows, lets the condition reach the parquet scan (row-group
         # skipping on time ranges) and shuffles only the rows that are kept.
-        return dedupe(raw.where(condition), name)
+        return raw.where(condition) if self.unique else dedupe(raw.where(condition), name)
 
     def sessions_where(self, condition: Column) -> DataFrame:
         """Deduplicated sessions satisfying a row condition."""
@@ -164,8 +170,8 @@ class ShopTables:
 
     @classmethod
     def from_frames(cls, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
-                    items: DataFrame, refunds: DataFrame, products: DataFrame) -> "ShopTables":
-        return cls(sessions, pageviews, orders, items, refunds, products)
+                    items: DataFrame, refunds: DataFrame, products: DataFrame, unique: bool = False) -> "ShopTables":
+        return cls(sessions, pageviews, orders, items, refunds, products, unique)
 
 
 def load_shop(spark: SparkSession, base_path: str) -> ShopTables:

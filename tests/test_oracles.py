@@ -10,7 +10,7 @@ import pytest
 from plushmetrics.sources.tables import load_shop
 from tests.compare import assert_same
 
-MODULES = ["analyses", "clauses", "kpis", "traffic", "funnels", "customers", "products", "visits", "quality", "attribution", "facts"]
+MODULES = ["analyses", "clauses", "kpis", "traffic", "funnels", "customers", "products", "visits", "quality", "attribution", "facts", "history"]
 
 
 def _cases():
