@@ -18,15 +18,14 @@ HISTORY_COLUMNS = ["website_session_id", "user_id", "created_at", "earlier_sessi
                    "earlier_orders", "earlier_net_revenue", "ordered"]
 
 
-def _events(rows: DataFrame, at: str | Column, **values: Column) -> DataFrame:
+def _events(rows: DataFrame, at: Column, **values: Column) -> DataFrame:
     """Rows of one kind as events of a visitor, with what they add to the visitor's history."""
-    nothing = {"visit": F.lit(None).cast("bigint"), "sessions": F.lit(0), "orders": F.lit(0), "revenue": F.lit(0),
-               "last": F.lit(None).cast("struct<at: timestamp_ntz, channel: string>"), "id": F.lit(0)}
-    types = {"sessions": "bigint", "orders": "bigint", "revenue": "decimal(28,2)", "id": "bigint"}
-    at = F.col(at) if isinstance(at, str) else at
+    types = {"visit": "bigint", "adds": "boolean", "id": "bigint", "sessions": "bigint", "orders": "bigint",
+             "revenue": "decimal(28,2)", "last": "struct<at: timestamp_ntz, channel: string>"}
+    nothing = {"visit": F.lit(None), "adds": F.lit(True), "id": F.lit(0), "sessions": F.lit(0), "orders": F.lit(0),
+               "revenue": F.lit(0), "last": F.lit(None)}
     return rows.where(F.col("user_id").isNotNull()).select(
-        "user_id", at.alias("at"), *[(value.cast(types[name]) if name in types else value).alias(name)
-                                     for name, value in (nothing | values).items()])
+        "user_id", at.alias("at"), *[value.cast(types[name]).alias(name) for name, value in (nothing | values).items()])
 
 
 def visit_history_features(t: ShopTables) -> DataFrame:
@@ -41,14 +40,16 @@ def visit_history_features(t: ShopTables) -> DataFrame:
     orders = t.orders.select("order_id", "user_id", F.col("created_at").alias("ordered_at"), "price_usd")
     refunds = (t.refunds.select("order_item_id", "created_at", "refund_amount_usd")
                .join(t.items.select("order_item_id", "order_id"), "order_item_id").join(orders, "order_id"))
-    visit_id = F.col("website_session_id")
+    # Each visit comes twice: it reads the totals first, and then adds to them.
+    adds = F.col("adds")
+    visits = t.sessions.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("adds"))
+    last = F.struct(F.col("created_at").alias("at"), channel_or_direct().alias("channel"))
     history = reduce(DataFrame.unionByName, [
-        _events(t.sessions, "created_at", visit=visit_id),
-        _events(t.sessions, "created_at", sessions=F.lit(1), id=visit_id,
-                last=F.struct(F.col("created_at").alias("at"), channel_or_direct().alias("channel"))),
-        _events(orders, "ordered_at", orders=F.lit(1), revenue=F.col("price_usd")),
+        _events(visits, F.col("created_at"), adds=adds, visit=F.when(~adds, F.col("website_session_id")),
+                id=F.col("website_session_id"), sessions=adds.cast("int"), last=F.when(adds, last)),
+        _events(orders, F.col("ordered_at"), orders=F.lit(1), revenue=F.col("price_usd")),
         _events(refunds, F.greatest("created_at", "ordered_at"), revenue=-F.col("refund_amount_usd")),
-    ]).withColumn("adds", F.col("visit").isNull())  # at equal times, visits read before anything is added
+    ])
     known = (totals_so_far(history, ["user_id"], ["at", "adds", "id"], F.to_date("at"), ["sessions", "orders", "revenue"], "last")
              .where(F.col("visit").isNotNull()))
     new = t.sessions_where(F.col("user_id").isNull())
