@@ -90,31 +90,25 @@ def running_sum_within(df: DataFrame, key: list[str], order: list[Column], bucke
     return joined.select(*keep, (F.col("o._offset") + F.col("l._local")).alias(out))
 
 
-def carry_forward(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
-                  value: str, out: str) -> DataFrame:
-    """Add ``out`` = the last non-NULL ``value`` at or before each row, per ``key`` in ``order``.
-
-    This is an as-of lookup within a key (for example the latest session
-    before an order, with sessions and orders mixed in one frame).  The scan
-    runs per (key, bucket); a bucket with no value of its own takes the last
-    value of the key's earlier buckets from a per-bucket summary.
-    ``order`` must be plain ascending columns.
+def first_and_last(df: DataFrame, key: list[str], order: list[str], bucket: Column, value: str) -> DataFrame:
+    """Add ``first_`` and ``last_`` + ``value``: its first and last non-NULL value at or before each row, per ``key`` in ``order``.
+
+    This is an as-of lookup within a key (for example the latest session before an order, with sessions and
+    orders mixed in one frame).  The scan runs per (key, bucket); what earlier buckets hold comes from a summary
+    with one row per bucket.  It is merged in, never broadcast, as it grows with the keys.  Keys must not be NULL.
     """
     b = df.withColumn("_bucket", bucket)
     upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.last(value, ignorenulls=True).over(upto))
-    last_in_bucket = (b.where(F.col(value).isNotNull()).groupBy(*key, "_bucket")
-                      .agg(F.max_by(value, F.struct(*order)).alias("_last")))
-    buckets = b.select(*key, "_bucket").distinct()
-    bl, ll = buckets.alias("bl"), last_in_bucket.alias("ll")
-    per_bucket = bl.join(ll, _null_safe_on(bl, ll, key + ["_bucket"]), "left").select(
-        *[F.col(f"bl.{k}").alias(k) for k in key], F.col("bl._bucket").alias("_bucket"), F.col("ll._last"))
     earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
-    l, c = local.alias("l"), carried.alias("c")
-    joined = l.join(c, _null_safe_on(l, c, key + ["_bucket"]), "inner")
-    keep = [F.col(f"l.{col}") for col in df.columns]
-    return joined.select(*keep, F.coalesce(F.col("l._local"), F.col("c._carry")).alias(out))
+    at = F.when(F.col(value).isNotNull(), F.struct(*order, value))
+    before = (b.groupBy(*key, "_bucket").agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+              .select(*key, "_bucket", F.min("_first").over(earlier)[value].alias("_first"),
+                      F.max("_last").over(earlier)[value].alias("_last")))
+    local = b.select("*", F.first(value, ignorenulls=True).over(upto).alias("_first_here"),
+                     F.last(value, ignorenulls=True).over(upto).alias("_last_here"))
+    return (local.join(before.hint("merge"), [*key, "_bucket"])
+            .select(*df.columns, F.coalesce("_first", "_first_here").alias(f"first_{value}"),
+                    F.coalesce("_last_here", "_last").alias(f"last_{value}")))
 
 
 def totals_so_far(df: DataFrame, key: list[str], order: list[str], bucket: Column, sums: list[str],

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from plushmetrics.functions.expressions import channel_or_direct
 from plushmetrics.operators.markov import CONVERSION, NULL, START, removal_effects
-from plushmetrics.operators.sequence import carry_forward, previous_within
+from plushmetrics.operators.sequence import first_and_last, previous_within
 from plushmetrics.plans.sqltext import CLEAN, channel_sql
 from plushmetrics.sources.tables import ShopTables
 
@@ -21,37 +21,25 @@ def first_last_touch_attribution(t: ShopTables) -> DataFrame:
     NULL or unknown, the buyer's latest session at or before the order.
     Orders without a qualifying session are 'unknown'.
 
-    The earliest session per buyer is a partial aggregation.  The fallback
-    lookup mixes the buyer's sessions and orders in one time-ordered frame
-    and carries the last session channel forward per (buyer, month), so no
-    buyer's history is sorted in one task and no session-order pairs form.
+    The buyer's sessions and orders go through one time-ordered frame, split by
+    month, so no buyer's history is sorted in one task and no session-order
+    pairs form.  Copies of a session change neither its first nor its last
+    channel.  No table is broadcast, so the driver's memory does not depend on
+    the number of visits.
     """
-    sessions = t.sessions_where(F.col("user_id").isNotNull()).select(
-        "website_session_id", "user_id", "created_at", channel_or_direct().alias("channel"))
-    orders = t.orders_where(F.col("user_id").isNotNull()).select(
-        "order_id", "user_id", "website_session_id", "created_at", "price_usd")
-    firsts = (sessions.groupBy("user_id")
-              .agg(F.min(F.struct("created_at", "website_session_id", "channel")).alias("f"))
-              .select("user_id", F.col("f.created_at").alias("first_at"), F.col("f.channel").alias("first_channel")))
+    sessions = (t.raw_sessions.where(F.col("user_id").isNotNull())
+                .select("user_id", "created_at", F.lit(0).alias("kind"), F.col("website_session_id").alias("id"),
+                        channel_or_direct().alias("channel")))
+    orders = (t.orders_where(F.col("user_id").isNotNull())
+              .select("user_id", "created_at", F.lit(1).alias("kind"), F.col("order_id").alias("id"),
+                      "website_session_id", "price_usd"))
+    touched = first_and_last(sessions.unionByName(orders, allowMissingColumns=True), ["user_id"],
+                             ["created_at", "kind", "id"], F.date_trunc("month", "created_at"), "channel").where("kind = 1")
     own = t.sessions.select("website_session_id", channel_or_direct().alias("own_channel"))
-    with_own = orders.join(own, "website_session_id", "left")
-    needs = with_own.where(F.col("own_channel").isNull())
-    buyers = needs.select("user_id").distinct()
-    events = (sessions.join(buyers, "user_id", "left_semi")
-              .select("user_id", "created_at", F.lit(0).alias("kind"), F.col("website_session_id").alias("seq"),
-                      "channel", F.lit(None).cast("bigint").alias("order_id"))
-              .unionByName(needs.select("user_id", "created_at", F.lit(1).alias("kind"),
-                                        F.col("order_id").alias("seq"), F.lit(None).cast("string").alias("channel"),
-                                        "order_id")))
-    carried = carry_forward(events, ["user_id"], [F.col("created_at"), F.col("kind"), F.col("seq")],
-                            F.date_trunc("month", "created_at"), "channel", "prior_channel")
-    fallback = carried.where(F.col("kind") == 1).select("order_id", "prior_channel")
-    touched = (with_own.join(fallback, "order_id", "left").join(firsts, "user_id", "left")
-               .select("price_usd",
-                       F.when(F.col("first_at") <= F.col("created_at"), F.col("first_channel"))
-                       .otherwise(F.lit("unknown")).alias("first"),
-                       F.coalesce("own_channel", "prior_channel", F.lit("unknown")).alias("last")))
-    long = touched.selectExpr("price_usd", "stack(2, 'first', first, 'last', last) AS (model, channel)")
+    credited = (touched.join(own.hint("merge"), "website_session_id", "left")
+                .select("price_usd", F.coalesce("first_channel", F.lit("unknown")).alias("first"),
+                        F.coalesce("own_channel", "last_channel", F.lit("unknown")).alias("last")))
+    long = credited.selectExpr("price_usd", "stack(2, 'first', first, 'last', last) AS (model, channel)")
     return (long.groupBy("model", "channel")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").cast("decimal(38,2)").alias("revenue")))
 

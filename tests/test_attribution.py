@@ -1,11 +1,15 @@
-"""Markov attribution: the solver on a hand-worked chain, and the whole job's laws."""
+"""First and last touch on a made-up shop; Markov attribution: the solver on a hand-worked chain, and the whole job's laws."""
+
+from datetime import datetime
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
 from plushmetrics.operators.markov import removal_effects
-from plushmetrics.plans.attribution import journey_transitions, markov_channel_attribution
+from plushmetrics.plans.attribution import first_last_touch_attribution, journey_transitions, markov_channel_attribution
 from plushmetrics.sources.tables import load_shop
+from tests.test_decisions import shop
 
 
 def test_removal_effects_hand_worked():
@@ -55,3 +59,17 @@ def test_attributed_orders_sum_to_conversions(spark, sf001):
     rows = markov_channel_attribution(t).collect()
     assert rows and sum(r.attributed_orders for r in rows) == pytest.approx(conversions)
     assert all(0 <= r.removal_effect <= 1 for r in rows)
+
+
+def test_touches_across_months_without_broadcasts(shop):
+    visit = lambda i, user, month, source: dict(website_session_id=i, user_id=user, created_at=datetime(2014, month, 1), utm_source=source)
+    order = lambda i, user, month, visit: dict(order_id=i, user_id=user, created_at=datetime(2014, month, 2), website_session_id=visit, price_usd=Decimal(10 ** i))
+    found = first_last_touch_attribution(shop(
+        sessions=[visit(1, 7, 1, " Ads "), visit(2, 7, 2, None), visit(2, 7, 2, None), visit(3, 7, 6, "mail"), visit(4, None, 3, "news"), visit(5, 8, 9, "ads")],
+        orders=[order(0, 7, 4, None), order(0, 7, 4, None),  # the last visit before is two months older
+                order(1, 7, 6, 99), order(2, 7, 7, 1), order(3, 7, 3, 4),  # an unknown visit, an old one, one without a user
+                order(4, 8, 8, None), order(5, None, 8, 1)]))  # before the first visit; no user
+    assert {(r.model, r.channel): (r.orders, int(r.revenue)) for r in found.collect()} == {
+        ("first", "ads"): (4, 1111), ("first", "unknown"): (1, 10000), ("last", "direct"): (1, 1), ("last", "mail"): (1, 10),
+        ("last", "ads"): (1, 100), ("last", "news"): (1, 1000), ("last", "unknown"): (1, 10000)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
