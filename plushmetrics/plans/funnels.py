@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import money_per, page_path, percent, ts_lit
-from plushmetrics.operators.pageviews import by_visit, visit_summary
+from plushmetrics.operators.pageviews import by_visit, landings, visit_summary
 from plushmetrics.operators.refunds import session_net_revenue
 from plushmetrics.operators.sequence import previous_within
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, path_sql, pct_sql
@@ -361,20 +361,18 @@ def landing_page_ab_test(t: ShopTables, pages: tuple[str, str] = ("/lander-1", "
     z_score compares a page's conversion with the other's; it is NULL where it has no value.  Both pages
     always have a row.
     """
-    landings = (visit_summary(by_visit(t.raw_pageviews.where("website_session_id IS NOT NULL")))
-                .where(F.col("landing_page").isin(*pages))
-                .select("website_session_id", "landing_page", "views", "first_view_at"))
+    landed = landings(t.raw_pageviews.where("website_session_id IS NOT NULL")).where(F.col("landing_page").isin(*pages))
     edges = [edge(F.when(F.col("landing_page") == page, F.col("first_view_at")))
              for edge in (F.min, F.max) for page in pages]
-    window = landings.agg(F.array(*edges).alias("edges")).select(F.when(
+    window = landed.agg(F.array(*edges).alias("edges")).select(F.when(
         ~F.exists("edges", lambda edge: edge.isNull()),
         F.struct(F.greatest(F.get("edges", F.lit(0)), F.get("edges", F.lit(1))).alias("first"),
                  F.least(F.get("edges", F.lit(2)), F.get("edges", F.lit(3))).alias("last")))).scalar()
     buyers = t.orders.select("website_session_id").distinct().withColumn("ordered", F.lit(True))
-    tested = (landings.where(F.col("first_view_at").between(window["first"], window["last"]))
+    tested = (landed.where(F.col("first_view_at").between(window["first"], window["last"]))
               .join(buyers, "website_session_id", "left"))
     sides = [F.struct(*(F.count_if((F.col("landing_page") == page) & met).alias(name) for name, met in (
-        ("sessions", F.lit(True)), ("bounces", F.col("views") == 1), ("conversions", F.col("ordered"))))).alias(side)
+        ("sessions", F.lit(True)), ("bounces", F.col("bounced")), ("conversions", F.col("ordered"))))).alias(side)
         for side, page in zip("ab", pages)]
     rows = F.array(*(F.struct(F.lit(page).alias("landing_page"), F.col(own).alias("own"), F.col(other).alias("other"))
                      for page, own, other in zip(pages, "ab", "ba")))

@@ -42,6 +42,12 @@ def test_landing_pages_over_their_common_window(shop):
     assert [tuple(r)[1:] for r in alone] == [(0, 0, None, 0, None, None)] * 2
 
 
+@pytest.mark.parametrize("analysis", [landing_page_ab_test])
+def test_views_are_summed_up_per_visit_before_they_are_dealt_out(spark, sf001, analysis):
+    plan = analysis(load_shop(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "REPARTITION" not in plan
+
+
 def test_weeks_around_a_bid_change(shop):
     def visit(i, day, source, device):
         return dict(website_session_id=i, created_at=datetime(2014, 1, day, 23), utm_source=source, device_type=device)
