@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import money_per, page_path, percent, ts_lit
-from plushmetrics.operators.pageviews import by_visit, landings, visit_summary
+from plushmetrics.operators.pageviews import by_visit, landings
 from plushmetrics.operators.refunds import session_net_revenue
 from plushmetrics.operators.sequence import previous_within
 from plushmetrics.plans.sqltext import CLEAN, money_per_sql, path_sql, pct_sql
@@ -59,11 +59,11 @@ def landing_page_bounce_rates(t: ShopTables) -> DataFrame:
 
     A bounce is a visit with exactly one distinct view.
     """
-    v = visit_summary(by_visit(t.raw_pageviews))
+    v = landings(t.raw_pageviews)
     grouped = (v.groupBy(F.year("first_view_at").alias("year"), F.month("first_view_at").alias("month"),
                          "landing_page")
                .agg(F.count(F.lit(1)).alias("sessions"),
-                    F.count(F.when(F.col("views") == 1, True)).alias("bounces")))
+                    F.count_if("bounced").alias("bounces")))
     return grouped.withColumn("bounce_rate", percent(F.col("bounces"), F.col("sessions")))
 
 
@@ -85,7 +85,7 @@ FROM ls GROUP BY 1, 2, 3
 
 def landing_page_conversion(t: ShopTables) -> DataFrame:
     """Per (month of the landing view, landing page): sessions, orders, conversion, revenue per session."""
-    v = visit_summary(by_visit(t.raw_pageviews))
+    v = landings(t.raw_pageviews)
     orders = (t.orders_where(F.col("website_session_id").isNotNull())
               .groupBy("website_session_id")
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("price_usd").alias("revenue")))
@@ -118,7 +118,7 @@ def top_landing_pages(t: ShopTables, k: int = 10) -> DataFrame:
     over one row per (month, page), and ``rank() <= k`` is limited per task
     before the shuffle.
     """
-    per_page = (visit_summary(by_visit(t.raw_pageviews))
+    per_page = (landings(t.raw_pageviews)
                 .groupBy(F.year("first_view_at").alias("year"), F.month("first_view_at").alias("month"),
                          "landing_page")
                 .agg(F.count(F.lit(1)).alias("sessions")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plushmetrics.functions.expressions import channel_or_direct, date_lit, ts_lit, weekday_name
-from plushmetrics.operators.pageviews import by_visit, visit_summary
+from plushmetrics.operators.pageviews import landings
 from plushmetrics.operators.refunds import net_orders, sales_lines
 from plushmetrics.sources.tables import ShopTables
 
@@ -47,7 +47,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
 def session_features(t: ShopTables) -> DataFrame:
     """Per session: what is known at landing (channel, campaign, device, landing page,
     hour, weekday, stored repeat flag, time trend) and whether it placed an order."""
-    landing = visit_summary(by_visit(t.raw_pageviews)).select("website_session_id", "landing_page")
+    landing = landings(t.raw_pageviews).select("website_session_id", "landing_page")
     ordered = (t.orders_where(F.col("website_session_id").isNotNull())
                .select("website_session_id").distinct().withColumn("label", F.lit(1.0)))
     return (t.sessions.join(landing, "website_session_id", "left").join(ordered, "website_session_id", "left")

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from plushmetrics.plans.funnels import landing_page_ab_test
+from plushmetrics.plans.funnels import landing_page_ab_test, landing_page_bounce_rates
 from plushmetrics.plans.products import product_launch_cannibalization
 from plushmetrics.plans.traffic import channel_bid_sensitivity
 from plushmetrics.sources.tables import ShopTables, load_shop
@@ -42,7 +42,7 @@ def test_landing_pages_over_their_common_window(shop):
     assert [tuple(r)[1:] for r in alone] == [(0, 0, None, 0, None, None)] * 2
 
 
-@pytest.mark.parametrize("analysis", [landing_page_ab_test])
+@pytest.mark.parametrize("analysis", [landing_page_ab_test, landing_page_bounce_rates])
 def test_views_are_summed_up_per_visit_before_they_are_dealt_out(spark, sf001, analysis):
     plan = analysis(load_shop(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "REPARTITION" not in plan
