@@ -29,6 +29,8 @@ from plushmetrics.llm.common import numbered, release_shuffles, saved, shuffle_p
 GRAM = 8
 #: Phrases that a task holds before it sends them on.
 HELD = 1_000_000
+#: Bytes of text that a task parses at once; each takes up to a hundred bytes of memory meanwhile.
+PARSED = 1 << 18
 COLUMNS = {"hash": "<u8", "context": "<u8", "doc": "<i8", "first": "<u4", "strings": "<u4", "early": "<u1"}
 CODES = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64)
 ROOT = 0x9E3779B97F4A7C15
@@ -153,25 +155,30 @@ class Sender:
         self.buckets, self.parts, self.held = buckets, [], 0
 
     def add(self, rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        self.parts.append(rows)
-        self.held += len(rows["doc"])
+        bucket = (rows["cut"] >> np.uint64(20)) % np.uint64(self.buckets)
+        self.parts.append({"bucket": bucket.astype(np.int32)} | {name: rows[name].astype(kind) for name, kind in COLUMNS.items()})
+        self.held += len(bucket)
         if self.held >= HELD:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if not self.held:
             return
-        rows = {name: np.concatenate([p[name] for p in self.parts]) for name in [*COLUMNS, "cut"]}
+        rows = {name: np.concatenate([part.pop(name) for part in self.parts]) for name in ["bucket", *COLUMNS]}
         self.parts, self.held = [], 0
-        repeated, *_ = judged(rows)
-        done = joined(*(rows[name][repeated] for name in ("doc", "first", "strings")))
-        bucket = (rows["cut"] >> np.uint64(20)) % np.uint64(self.buckets)
-        rest = np.flatnonzero(~repeated)
-        rest = rest[np.argsort(bucket[rest], kind="stable")]
-        bucket = bucket[rest].astype(np.int64)
+        order = np.argsort(rows["bucket"], kind="stable")
+        bucket = rows["bucket"][order]
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        packed = [[planes(rows[name][rest[a:b]], kind) for a, b in zip(edges, edges[1:])] for name, kind in COLUMNS.items()]
-        where = bucket[edges[:-1]].tolist()
+        where, packed, done = [], [[] for _ in COLUMNS], []
+        for a, b in zip(edges, edges[1:]):  # equal phrases have one bucket, so little memory is needed to judge them
+            some = {name: rows[name][order[a:b]] for name in COLUMNS}
+            repeated, *_ = judged(some)
+            done.append([some[name][repeated] for name in ("doc", "first", "strings")])
+            if not repeated.all():
+                where.append(int(bucket[a]))
+                for column, (name, kind) in zip(packed, COLUMNS.items()):
+                    column.append(planes(some[name][~repeated], kind))
+        done = joined(*(np.concatenate(parts) for parts in zip(*done)))
         if len(done[0]):  # what is judged travels as a row of its own, marked by having no hashes
             where.append(int(done[0][0]) % self.buckets)
             for column, values in zip(packed, (b"", b"", *(planes(v, k) for v, k in zip(done, ("<i8", "<u4", "<u4"))), b"")):
@@ -228,7 +235,7 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(buckets)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=PARSED):
             rows = phrases(*bytes_of(batch), size)
             rows["doc"] = batch.column("doc_id").to_numpy()[rows["doc"]]
             yield from sender.add(rows)
@@ -239,7 +246,7 @@ def repeated_strings(docs: DataFrame, size: int) -> DataFrame:
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(buckets)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=PARSED):
             data, lengths = bytes_of(batch)
             places = batch.column("places")
             doc = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
