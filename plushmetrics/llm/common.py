@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,12 +63,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each part has about ``limit`` bytes of text and at least one row."""
+    """Cut Arrow batches so that each part has about ``limit`` bytes of text and at least one row.
+
+    Python workers go from task to task, so what earlier ones have freed is given back to the system first.
+    """
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.asarray(batch.column(text).cast(pa.binary()).fill_null(b"").to_pandas().str.len(),
-                           dtype=np.int64)
+        sizes = pc.binary_length(batch.column(text).cast(pa.binary())).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         start = 0
         ends = np.cumsum(sizes)
         while start < batch.num_rows:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 
@@ -20,6 +20,8 @@ SIZES = (2, 3, 4, 5)
 #: Bytes of distinct tokens that a Python worker remembers, with what each needs beside its letters.
 REMEMBERED = 100 << 20
 ENTRY = 200
+#: Distinct words scored at once; their features take several hundred times the memory of their letters.
+SCORED = 4096
 
 
 def plain(token: str) -> str:
@@ -149,13 +151,20 @@ class Tagger:
         self.held = 0
         self.table = np.zeros((1, len(self.field.labels)), np.float32)  # row 0: tokens without letters
 
+    def _scores(self, words: tuple[str, ...]) -> np.ndarray:
+        return self.field.scores(*features(words, self.field.lexicon), len(words)).astype(np.float32)
+
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Label probabilities of all words, which of them have letters, and the words of each text."""
         if self.held > REMEMBERED:
             self._clear()
-        split = [text.split() for text in texts]
-        known = self.known
-        new = [w for w in set().union(*split) if w not in known]
+        known, lengths, met = self.known, np.zeros(len(texts), np.int64), set()
+        # Texts are split here and once more below, as the words of all at once take many times the memory of the texts.
+        for k, text in enumerate(texts):
+            words = text.split()
+            lengths[k] = len(words)
+            met.update(words)
+        new = [w for w in met if w not in known]
         if new:
             distinct: dict[str, int] = {}
             for token in new:
@@ -163,10 +172,8 @@ class Tagger:
                 word = plain(token)
                 known[token] = len(self.table) + distinct.setdefault(word, len(distinct)) if word else 0
             if distinct:
-                scores = self.field.scores(*features(list(distinct), self.field.lexicon), len(distinct))
-                self.table = np.concatenate([self.table, scores.astype(np.float32)])
-        lengths = np.array([len(s) for s in split])
-        ids = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum())
+                self.table = np.concatenate([self.table, *map(self._scores, batched(distinct, SCORED))])
+        ids = np.fromiter(map(known.__getitem__, chain.from_iterable(map(str.split, texts))), np.int64, lengths.sum())
         found, _ = forward_backward(self.table[ids], lengths, self.field.steps)
         return found, ids > 0, lengths
 

@@ -128,11 +128,11 @@ class Encoder:
             at += len(own)
         ids = np.concatenate([ids, *alone.values()]).astype("<u4")
         first, count = extra[:, codes]
-        place = np.cumsum(count)
-        data = ids[np.repeat(first - place + count, count) + np.arange(place[-1] if len(place) else 0)].tobytes()
-        stops = np.concatenate([[0], place])
-        return [self._whole(text).astype("<u4").tobytes() if kept else data[4 * a:4 * b]
-                for text, kept, a, b in zip(texts, whole, stops[starts].tolist(), stops[ends].tolist())]
+        stops = np.concatenate([[0], np.cumsum(count)])
+        shift = first - stops[:-1]
+        return [self._whole(text).astype("<u4").tobytes() if kept else
+                ids[np.repeat(shift[a:b], count[a:b]) + np.arange(stops[a], stops[b])].tobytes()
+                for text, kept, a, b in zip(texts, whole, starts.tolist(), ends.tolist())]
 
 
 @lru_cache(maxsize=2)

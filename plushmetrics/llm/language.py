@@ -85,7 +85,7 @@ def identify_languages(docs: DataFrame, field: Field | None, text: str = "text",
         tagger = Tagger(shared.value)
         labels = [*shared.value.labels, UNKNOWN]
         names = pa.array(labels)
-        for batch in slices(batches, text, limit=4 << 20):
+        for batch in slices(batches, text, limit=2 << 20):
             found, letters, lengths = tagger.tag([t.decode() for t in texts_of(batch, text)])
             sums = totals(found * letters[:, None], lengths)
             every = sums.sum(1)

@@ -137,7 +137,7 @@ def score_toxicity(docs: DataFrame, scorer: Scorer | None, threshold: float = 0.
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = Tagger(shared.value.field)
-        for batch in slices(batches, text, limit=4 << 20):
+        for batch in slices(batches, text, limit=2 << 20):
             texts = [t.decode() for t in texts_of(batch, text)]
             marginals, _, lengths = tagger.tag(texts)
             toxic = marginals[:, TOXIC]

@@ -1,14 +1,16 @@
 """Language and toxicity tagging on invented words: held-out texts, mixed texts and odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from itertools import product
 
-from plushmetrics.llm.crf import forward_backward
+from plushmetrics.llm.crf import BUCKETS, Field, Tagger, forward_backward
 from plushmetrics.llm.language import fit_languages, identify_languages
 from plushmetrics.llm.toxicity import fit_toxicity, score_toxicity
 
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 SYLLABLES = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ver", "ei"]}
 
 
@@ -31,6 +33,20 @@ def test_forward_backward_sums_over_all_paths():
     assert np.allclose(found[1:], expected / expected.sum(1, keepdims=True), atol=1e-4)
 
 
+def test_tagging_many_new_words_takes_little_memory():
+    rng = random.Random(5)
+    texts = [text(rng, "aa", 1000, extra=[f"{rng.getrandbits(60):x}".translate(LETTERS) for _ in range(1000)]) for _ in range(40)]
+    tagger = Tagger(Field(["aa", "bb"], {}, np.ones((BUCKETS, 2), np.float32), np.zeros((2, 2))))
+    tracemalloc.start()
+    try:
+        found, letters, lengths = tagger.tag(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lengths.tolist() == [2000] * 40 and letters.all() and np.allclose(found, 0.5)
+    assert peak < 40 * sum(map(len, texts))
+
+
 def test_languages(spark):
     rng = random.Random(1)
     known = spark.createDataFrame([(i, text(rng, lang), lang) for i in range(60) for lang in [rng.choice(["aa", "bb"])]],
