@@ -12,12 +12,12 @@ distinct word once.  The models taken here keep white space as it is and put one
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from plushmetrics.llm.common import CUTS, slices, texts_of
 
 MARK = "\u2581"
-#: Pairs of neighbouring pieces that a Python worker remembers.
+#: Pairs of neighbouring pieces, and ends of texts, that a Python worker remembers.
 REMEMBERED = 1_000_000
 #: Bytes of words and what was computed for them that it remembers, with what each needs beside its letters.
 REMEMBERED_BYTES = 200 << 20
@@ -43,10 +43,11 @@ class Vocabulary:
         self.names = {i: piece for piece, i in pieces.items()}
         self.piece_scores = {i: scores[piece] for piece, i in pieces.items()}
         self.size = 1 + max(self.names, default=0)
-        self.matcher = ahocorasick.Automaton()
-        for piece, i in pieces.items():
-            self.matcher.add_word(piece, (len(piece), i))
-        self.matcher.make_automaton()
+        #: Each beginning of a piece, with length and id of the pieces that end where it ends, the longest first.
+        self.begun = {begun: (begun, [(len(begun) - k, pieces[begun[k:]]) for k in range(len(begun)) if begun[k:] in pieces])
+                      for begun in {piece[:k] for piece in pieces for k in range(len(piece) + 1)}}
+        #: What ``ending`` found.
+        self.endings: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         #: What ``joins`` found, by left id times ``size`` plus right id.
         self.apart: dict[int, bool] = {}
         self._halves: dict[str, tuple[str, str] | None] = {}
@@ -77,6 +78,16 @@ class Vocabulary:
             return [self.byte_ids[b] for b in char.encode()]
         return [] if follows else [self.unknown_id]
 
+    def ending(self, chars: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of ``chars`` with which a piece begins, and the pieces that end there.
+
+        With the next character behind it, that end is all of the text that the next call needs.
+        """
+        if len(self.endings) > REMEMBERED:
+            self.endings.clear()
+        found = self.endings[chars] = next(self.begun[chars[k:]] for k in range(len(chars) + 1) if chars[k:] in self.begun)
+        return found
+
     def halves(self, piece: str) -> tuple[str, str] | None:
         """The two symbols whose merge makes ``piece``; None for a single character."""
         if piece not in self._halves:
@@ -117,80 +128,90 @@ class Vocabulary:
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of marks, each with the other characters after it; a text counts as having a space in front."""
-    words, start = [], 0
-    text = MARK + text.replace(" ", MARK)
-    for i in range(1, len(text)):
-        if text[i] == MARK and text[i - 1] != MARK:
-            words.append(text[start:i])
-            start = i
-    return [*words, text[start:]]
+    """Runs of marks, each with the other characters after it, but without its first mark; a text counts as having a
+    space in front."""
+    words = text.split(" ") if text else []
+    if "" in words or MARK in text:
+        return [word[1:] for word in re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK))]
+    return words
+
+
+def shared_starts(words: list[str], most: int = 32) -> list[int]:
+    """How many characters each word has in common with the one before it, counted up to ``most``."""
+    chars = np.array(["", *words], f"U{most}").view(np.uint32).reshape(-1, most)
+    differ = chars[1:] != chars[:-1]
+    lengths = np.array([0, *map(len, words)])
+    return np.minimum(np.where(differ.any(1), differ.argmax(1), most), np.minimum(lengths[1:], lengths[:-1])).tolist()
 
 
 class WordTable:
     """What ``compute`` gives for each word of whole texts, remembered by word.
 
-    ``combine`` makes the value of a word from those of its parts, where no piece reaches over a cut.
+    It gets the new words of many texts at once, in order.  The value of a word is joined from those of its parts,
+    where no piece reaches over a cut.
     """
 
-    def __init__(self, vocabulary: Vocabulary, compute: Callable[[str], bytes], combine: Callable[[list], bytes]):
+    def __init__(self, vocabulary: Vocabulary, compute: Callable[[list[str]], Iterable[bytes]]):
         if not vocabulary.whole_words:
             raise ValueError("pieces of this model reach over word marks")
-        self.compute, self.combine, self.known, self.held = compute, combine, {}, 0
+        self.compute, self.known, self.held = compute, {}, 0
         self.cut = not any(CUTS.search(piece) for piece in vocabulary.ids)
 
-    def values(self, text: str) -> list[bytes]:
-        if not text:
-            return []
-        words = text.split(" ")
-        known = self.known
-        try:
-            return list(map(known.__getitem__, words))
-        except KeyError:
-            if self.held > REMEMBERED_BYTES:
-                known.clear()
-                self.held = 0
-            if "" in words or MARK in text:
-                return [self.compute(word) for word in words_of(text)]
-            for word in words:
-                if word not in known:
-                    known[word] = self._of_parts(word)
-                    self.held += 2 * (ENTRY + 8 * len(word))  # its parts are remembered too
-            return list(map(known.__getitem__, words))
-
-    def _of_parts(self, word: str) -> bytes:
-        first, *rest = CUTS.split(word) if self.cut else [word]
-        if not rest:
-            return self.compute(MARK + word)
-        found = [self.known.get(first) or self.known.setdefault(first, self.compute(MARK + first))]
-        for part in rest:  # a space tells it from a word with a mark in front
-            found.append(self.known.get(part + " ") or self.known.setdefault(part + " ", self.compute(part)))
-        return self.combine(found)
+    def values(self, texts: list[str]) -> list[bytes]:
+        """For each text, the values of its words joined."""
+        if self.held > REMEMBERED_BYTES:
+            self.known.clear()
+            self.held = 0
+        words = [words_of(text) for text in texts]
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
+
+    def _learn(self, words: set[str]) -> None:
+        known, new, joined = self.known, {}, {}
+        for word in words:
+            first, *rest = CUTS.split(word) if self.cut else [word]
+            new[MARK + first] = first
+            if rest:  # a space tells them from words, which have a mark in front
+                names = [part + " " for part in rest]
+                new.update(zip(rest, names))
+                joined[word] = [first, *names]
+        parts = sorted(part for part, name in new.items() if name not in known)
+        known.update(zip([new[part] for part in parts], self.compute(parts)))
+        for word, names in joined.items():
+            known[word] = b"".join([known[name] for name in names])
+        self.held += ENTRY * (len(parts) + len(joined)) + 8 * (sum(map(len, parts)) + sum(map(len, joined)))
 
 
 class PrefixCounts:
     """Exact token counts at every prefix of a text, by dynamic programming over its last token.
 
     Without its last token, the encoding of a prefix is the encoding of a shorter prefix.  So the count
-    at a position is one more than at the start of the one piece that may end there.  The counts are kept
-    as steps from one character to the next, which fit a byte each and follow on from word to word.
+    at a position is one more than at the start of the one piece that may end there.  Words that begin
+    alike share the counts up to where they differ.  The counts are kept as steps from one character to
+    the next, which fit a byte each and follow on from word to word.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.table = WordTable(vocabulary, self.of_word, b"".join)
-
-    def of_word(self, word: str) -> bytes:
-        search = StreamingViterbi(self.vocabulary)
-        search.extend(word)
-        counts = [0]
-        for at, (length, piece) in enumerate(zip(search.lengths[1:], search.last[1:]), 1):
-            counts.append(counts[-length] + (1 if piece >= 0 else len(search.unknown(at))))
-        return array("b", [after - before for before, after in pairwise(counts)]).tobytes()
-
-    def steps(self, text: str) -> bytes:
+        self.table = WordTable(vocabulary, self.of_words)
+
+    def of_words(self, words: list[str]) -> Iterator[bytes]:
+        search, counts, steps = StreamingViterbi(self.vocabulary), [0], array("b")
+        for word, shared in zip(words, shared_starts(words)):
+            search.back_to(shared)
+            search.extend(word[shared:])
+            del counts[shared + 1:], steps[shared:]
+            before = counts[shared]
+            for length, piece in zip(search.lengths[shared + 1:], search.last[shared + 1:]):
+                count = counts[-length] + 1 if piece >= 0 else before + len(search.unknown(len(counts)))
+                counts.append(count)
+                steps.append(count - before)
+                before = count
+            yield steps.tobytes()
+
+    def steps(self, texts: list[str]) -> list[bytes]:
         """By how much each character changes the count; the first step is the space in front of the text."""
-        return b"".join(self.table.values(text))
+        return self.table.values(texts)
 
 
 class StreamingViterbi:
@@ -200,51 +221,58 @@ class StreamingViterbi:
     the longest piece, so ids are given out up to the boundary on which all paths from that window converge.
     """
 
-    __slots__ = ("vocabulary", "root", "last", "lengths", "scores", "matches", "open_run")
+    __slots__ = ("vocabulary", "last", "lengths", "scores", "endings", "open_run")
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.root = 0  # the position that the lists begin with
-        self.open_run = False  # whether a character without a piece ends there
+        self.open_run = False  # whether a character without a piece ends where the lists begin
         self.last = [-1]  # id of the last piece up to each position, or -1 minus an unknown character
         self.lengths = [0]
         self.scores = [0.0]
-        self.matches = None
+        self.endings = [""]  # as much of the text up to each position as further pieces may begin with
 
     def extend(self, chars: str) -> None:
         """Find the best path to each further position."""
-        vocabulary, last, lengths = self.vocabulary, self.last, self.lengths
-        bpe, apart, size = vocabulary.bpe, vocabulary.apart, vocabulary.size
-        if self.matches is None:
-            self.matches = vocabulary.matcher.iter(chars)
-        else:
-            self.matches.set(chars)
-        before, reached = len(last), len(last)
-        for end, (length, piece) in self.matches:  # by end, the longest first
-            at = end + 1 - self.root
-            if at < reached and bpe:
-                continue
-            while reached < at:
-                self._skip(chars[reached - before])
-                reached += 1
-            if bpe:
-                left = last[at - length]
-                if left >= 0:
-                    stay = apart.get(left * size + piece)
-                    if not (vocabulary.joins(left, piece) if stay is None else stay):
-                        continue
+        vocabulary, last, lengths, endings = self.vocabulary, self.last, self.lengths, self.endings
+        choose = None if vocabulary.bpe else self._best
+        apart, known, size = vocabulary.apart, vocabulary.endings, vocabulary.size
+        ending = endings[-1]
+        for char in chars:
+            ending += char
+            try:
+                ending, pieces = known[ending]
+            except KeyError:
+                ending, pieces = vocabulary.ending(ending)
+            endings.append(ending)
+            if choose and pieces:
+                pieces = choose(pieces)
+            for length, piece in pieces:
+                left = last[-length]
+                if left < 0 or choose:
+                    break
+                try:
+                    if apart[left * size + piece]:
+                        break
+                except KeyError:
+                    if vocabulary.joins(left, piece):
+                        break
             else:
-                score = self.scores[at - length] + vocabulary.piece_scores[piece]
-                if at < reached:
-                    if score > self.scores[at]:
-                        last[at], lengths[at], self.scores[at] = piece, length, score
-                    continue
-                self.scores.append(score)
+                self._skip(char)
+                continue
             last.append(piece)
             lengths.append(length)
-            reached += 1
-        for char in chars[reached - before:]:
-            self._skip(char)
+
+    def _best(self, pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """The one of ``pieces`` with which the sum of scores is highest, of equal ones the longest."""
+        scores = [self.scores[-length] + self.vocabulary.piece_scores[piece] for length, piece in pieces]
+        best = max(scores)
+        self.scores.append(best)
+        return [pieces[scores.index(best)]]
+
+    def back_to(self, at: int) -> None:
+        """Forget what follows position ``at``."""
+        for held in (self.last, self.lengths, self.scores, self.endings):
+            del held[at + 1:]
 
     def _skip(self, char: str) -> None:
         self.last.append(-1 - ord(char))
@@ -265,8 +293,7 @@ class StreamingViterbi:
                 boundary = self._boundary(len(self.last) - longest)
                 yield from self._path(boundary)
                 self.open_run = self.last[boundary] < 0
-                self.root += boundary
-                for held in (self.last, self.lengths, self.scores):
+                for held in (self.last, self.lengths, self.scores, self.endings):
                     del held[:boundary]
 
     def _boundary(self, window: int) -> int:
@@ -302,7 +329,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary, path: str | None = None):
         self.vocabulary = vocabulary
-        self.table = WordTable(vocabulary, self.of_word, b"".join)
+        self.table = WordTable(vocabulary, self.of_words)
         size = 1 + max([0, *vocabulary.ids.values(), *(vocabulary.byte_ids or [])])
         self.bytes = [b""] * size
         for piece, i in vocabulary.ids.items():
@@ -310,13 +337,16 @@ class Codec:
         for value, i in enumerate(vocabulary.byte_ids or []):
             self.bytes[i] = bytes([value])
 
+    def of_words(self, words: list[str]) -> list[bytes]:
+        return [self.of_word(word) for word in words]
+
     def of_word(self, word: str) -> bytes:
         search = StreamingViterbi(self.vocabulary)
         return array("I", [*search.feed(word), *search.finish()]).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids as unsigned 32-bit integers."""
-        return b"".join(self.table.values(text))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as unsigned 32-bit integers."""
+        return self.table.values(texts)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text without the space in front; bytes that are no UTF-8 become U+FFFD."""
@@ -342,7 +372,7 @@ def prefix_counts(docs: DataFrame, model: str) -> DataFrame:
             data = texts_of(batch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(t) for t in data], pa.int64()),
-                 pa.array([counts.steps(t.decode()) for t in data], pa.binary())], names=["doc_id", "n_bytes", "steps"])
+                 pa.array(counts.steps([t.decode() for t in data]), pa.binary())], names=["doc_id", "n_bytes", "steps"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, steps binary")
 
@@ -376,7 +406,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         codec = _codec(model)
         for batch in slices(batches):
             texts = [t.decode() for t in texts_of(batch)]
-            encoded = [codec.encode(t) for t in texts]
+            encoded = codec.encode(texts)
             ends = np.array([0, *accumulate(len(e) // 4 for e in encoded)], np.int32)
             ids = np.frombuffer(b"".join(encoded), np.int32)
             restored = [codec.decode(ids[a:b].tolist()) == t for t, a, b in zip(texts, ends[:-1], ends[1:])]

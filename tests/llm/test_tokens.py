@@ -10,7 +10,7 @@ import pytest
 from plushmetrics.llm.common import saved
 from plushmetrics.llm.encoding import Encoder
 from plushmetrics.llm.packing import pack_documents, packed
-from plushmetrics.llm.pieces import StreamingViterbi, Vocabulary, encode_pieces, prefix_counts, within_budget
+from plushmetrics.llm.pieces import PrefixCounts, StreamingViterbi, Vocabulary, encode_pieces, prefix_counts, within_budget
 from plushmetrics.llm.token_files import Payload, pack, read_token_files, write_token_files
 from plushmetrics.session import new_work_dir
 
@@ -79,6 +79,20 @@ def test_pieces_equal_the_library(spark):
             assert all(len(library.encode(text[:k])) > budget for k in range(r.fitting_chars + 1, min(len(text), 200) + 1))
 
 
+def test_words_that_begin_alike_are_searched_once(monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    searched, extend = [], StreamingViterbi.extend
+    monkeypatch.setattr(StreamingViterbi, "extend", lambda search, chars: searched.append(chars) or extend(search, chars))
+    texts = ["interested interesting", "interests interesting\0 interest"]  # made up for the test, one with a NUL
+    found = PrefixCounts(Vocabulary.load(path)).steps(texts)
+    assert sorted("".join(searched)) == sorted("▁interest" + "ed" + "ing" + "\0" + "s")
+    for text, steps in zip(texts, found):
+        assert np.cumsum(np.frombuffer(steps, np.int8))[1:].tolist() == [len(library.encode(text[:k])) for k in range(1, len(text) + 1)]
+
+
 def test_unigram_ids_equal_the_library(spark, tmp_path):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
