page_transition_matrix: deal views out once and pair them in place

Symptom: Page views crossed the network three times to find the page that follows each view.
Evidence: On 0.07 GB of input, 191 MB were shuffled and 380 MB read back, at 503 CPU seconds a GB. Views were dealt out by visit, then again to look up the last view of the hour before, and exits were found in another pass over them.
Fix: A visit's views are in one task already, as copies are removed there. Each view is now paired with the next one in that task, and the view without a next one is the exit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 345 s, shuffle 1.99 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3472 -> 1162 s, shuffle 12.11 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 772 -> 339 s, shuffle 1.97 -> 0.95 GB, spill 0.12 -> 0.12 GB, read 0.61 -> 0.61 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1476 -> 1443 MB.

@@ -41,14 +41,19 @@ def number_within(df: DataFrame, key: list[str], order: list[Column], bucket: Co
     return joined.select(*keep, (F.col("o._offset") + F.col("l._local")).cast("int").alias(out))
 
 
-def previous_within(df: DataFrame, key: list[str], order: list[Column], bucket: Column,
+def previous_within(df: DataFrame, key: list[str], order: list[Column], bucket: Column | None,
                     values: list[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v`` = value of ``v`` on the previous row of the same key.
 
     The first row of a key gets NULLs.  Works like ``lag`` over the key, but a
     key's rows are spread over its buckets, and the previous row of a bucket's
     first row comes from a per-bucket summary (the last row of each bucket).
+    Where a key's rows are together in one task already, spreading them only costs
+    further shuffles: ``bucket`` None leaves them there.
     """
+    if bucket is None:
+        whole = Window.partitionBy(*key).orderBy(*order)
+        return df.select("*", *[F.lag(v).over(whole).alias(prefix + v) for v in values])
     b = df.withColumn("_bucket", bucket)
     w_local = Window.partitionBy(*key, "_bucket").orderBy(*order)
     local = b

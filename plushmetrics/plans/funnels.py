@@ -325,19 +325,17 @@ def page_transition_matrix(t: ShopTables) -> DataFrame:
     """Counts and probabilities of moving from one page to the next within a visit.
 
     Views of a visit are ordered by time, ties by view id; the last view
-    moves to '(exit)'.  The previous view is found per (visit, hour) and
-    stitched across hours, so one very long visit is not one task.
+    moves to '(exit)'.  Views are dealt out by visit once, and each is paired with
+    the next one where it lies.
     """
-    views = by_visit(t.raw_pageviews).select("website_session_id", "website_pageview_id", "created_at", "page_path")
-    order = [F.col("created_at"), F.col("website_pageview_id")]
-    with_prev = previous_within(views, ["website_session_id"], order, F.date_trunc("hour", "created_at"),
-                                ["page_path"])
-    moves = (with_prev.where(F.col("prev_page_path").isNotNull())
-             .select(F.col("prev_page_path").alias("from_page"), F.col("page_path").alias("to_page")))
-    exits = (views.groupBy("website_session_id")
-             .agg(F.max_by("page_path", F.struct(*order)).alias("from_page"))
-             .select("from_page", F.lit("(exit)").alias("to_page")))
-    counts = moves.unionByName(exits).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
+    views = (by_visit(t.raw_pageviews).select("website_session_id", "website_pageview_id", "created_at", "page_path")
+             .withColumn("view", F.lit(True)))
+    backwards = [F.desc("created_at"), F.desc("website_pageview_id")]
+    with_next = previous_within(views, ["website_session_id"], backwards, None, ["page_path", "view"], "next_")
+    last = F.col("next_view").isNull()
+    moves = (with_next.where(last | F.col("page_path").isNotNull())
+             .select(F.col("page_path").alias("from_page"), F.when(last, "(exit)").otherwise(F.col("next_page_path")).alias("to_page")))
+    counts = moves.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
     total = F.sum("transitions").over(Window.partitionBy("from_page"))
     return counts.withColumn("probability", F.col("transitions") / total)
 
