visit_history_features: send each visit once and look buyers up earlier

Symptom: Working out what was known at each visit shuffled ten times the size of the tables it reads.
Evidence: On 0.03 GB of input, 300 MB were shuffled and 339 MB read back, at 956 CPU seconds a GB. Each visit was sent as two rows, one to read the totals and one to add to them, and the finished rows were dealt out again by visit to learn which of them placed an order.
Fix: The totals now take in only events before a visit's time, so one row a visit is enough. Buyers are joined while visits still lie by their id from removing copies. Totals of earlier days are only sent to days that have any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 595 s, shuffle 2.60 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.84 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 520 MB; at 6 GB of input CPU 2556 -> 2128 s, shuffle 18.30 -> 12.75 GB, spill 0.95 -> 0.00 GB, read 5.01 -> 5.07 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1174 -> 1032 MB; with hot keys, at 1 GB of input CPU 678 -> 622 s, shuffle 2.60 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.84 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 604 -> 520 MB.

@@ -116,22 +116,23 @@ def first_and_last(df: DataFrame, key: list[str], order: list[str], bucket: Colu
                     F.coalesce("_last_here", "_last").alias(f"last_{value}")))
 
 
-def totals_so_far(df: DataFrame, key: list[str], order: list[str], bucket: Column, sums: list[str],
+def totals_so_far(df: DataFrame, key: list[str], time: str, bucket: Column, sums: list[str],
                   latest: str) -> DataFrame:
-    """Turn ``sums`` into their running sums and ``latest`` into its last non-NULL value, per ``key`` in ``order``.
+    """Add ``earlier_`` + column: the sum of each of ``sums`` and the greatest ``latest`` of the key's rows before the row's ``time``.
 
-    One pass for all columns, each up to and including the row, split by bucket like
-    the operators above.  Keys must not be NULL.
+    Rows of the very same time don't count.  Split by bucket like the operators above; a key's
+    first bucket has nothing before it, so nothing is sent to it.  Keys must not be NULL.
     """
-    upto = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     b = df.withColumn("_bucket", bucket)
-    newest = F.max_by(latest, F.when(F.col(latest).isNotNull(), F.struct(*order)))
-    before = (b.groupBy(*key, "_bucket").agg(*[F.sum(c).alias(f"_{c}") for c in sums], newest.alias("_latest"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (b.groupBy(*key, "_bucket").agg(*[F.sum(c).alias(f"_{c}") for c in sums], F.max(latest).alias(f"_{latest}"))
               .select(*key, "_bucket", *[F.sum(f"_{c}").over(earlier).alias(f"_{c}") for c in sums],
-                      F.last("_latest", ignorenulls=True).over(earlier).alias("_latest")))
-    local = b.select(*[F.sum(c).over(upto).alias(c) if c in sums else
-                       F.last(c, ignorenulls=True).over(upto).alias(c) if c == latest else c for c in b.columns])
-    totals = {c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums}
-    totals[latest] = F.coalesce(latest, "_latest").alias(latest)
-    return local.join(before, [*key, "_bucket"]).select(*[totals.get(c, F.col(c)) for c in df.columns])
+                      F.max(f"_{latest}").over(earlier).alias(f"_{latest}"), F.count(F.lit(1)).over(earlier).alias("_buckets"))
+              .where(F.col("_buckets") > 0))
+    here = (f"OVER (PARTITION BY {', '.join(key)}, _bucket ORDER BY {time} "
+            "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)")
+    local = b.select("*", *[F.expr(f"sum({c}) {here}").alias(f"earlier_{c}") for c in sums],
+                     F.expr(f"max({latest}) {here}").alias(f"earlier_{latest}"))
+    return local.join(before, [*key, "_bucket"], "left").select(
+        *df.columns, *[(F.coalesce(f"earlier_{c}", F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(f"earlier_{c}") for c in sums],
+        F.coalesce(f"earlier_{latest}", f"_{latest}").alias(f"earlier_{latest}"))

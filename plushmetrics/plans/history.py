@@ -20,10 +20,9 @@ HISTORY_COLUMNS = ["website_session_id", "user_id", "created_at", "earlier_sessi
 
 def _events(rows: DataFrame, at: Column, **values: Column) -> DataFrame:
     """Rows of one kind as events of a visitor, with what they add to the visitor's history."""
-    types = {"visit": "bigint", "adds": "boolean", "id": "bigint", "sessions": "bigint", "orders": "bigint",
-             "revenue": "decimal(28,2)", "last": "struct<at: timestamp_ntz, channel: string>"}
-    nothing = {"visit": F.lit(None), "adds": F.lit(True), "id": F.lit(0), "sessions": F.lit(0), "orders": F.lit(0),
-               "revenue": F.lit(0), "last": F.lit(None)}
+    types = {"visit": "struct<at: timestamp_ntz, id: bigint, channel: string, ordered: boolean>", "sessions": "bigint",
+             "orders": "bigint", "revenue": "decimal(12,2)"}
+    nothing = {"visit": F.lit(None), "sessions": F.lit(0), "orders": F.lit(0), "revenue": F.lit(0)}
     return rows.where(F.col("user_id").isNotNull()).select(
         "user_id", at.alias("at"), *[value.cast(types[name]).alias(name) for name, value in (nothing | values).items()])
 
@@ -40,30 +39,28 @@ def visit_history_features(t: ShopTables) -> DataFrame:
     orders = t.orders.select("order_id", "user_id", F.col("created_at").alias("ordered_at"), "price_usd")
     refunds = (t.refunds.select("order_item_id", "created_at", "refund_amount_usd")
                .join(t.items.select("order_item_id", "order_id"), "order_item_id").join(orders, "order_id"))
-    # Each visit comes twice: it reads the totals first, and then adds to them.
-    adds = F.col("adds")
-    visits = t.sessions.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("adds"))
-    last = F.struct(F.col("created_at").alias("at"), channel_or_direct().alias("channel"))
+    # Joined while visits are still dealt out by their id, as removing copies leaves them.
+    buyers = t.raw_orders.select("website_session_id").distinct().withColumn("_ordered", F.lit(True))
+    ordered = F.col("_ordered").isNotNull()
+    visits = t.sessions.join(buyers, "website_session_id", "left")
+    visit = F.struct("created_at", "website_session_id", channel_or_direct(), ordered)
     history = reduce(DataFrame.unionByName, [
-        _events(visits, F.col("created_at"), adds=adds, visit=F.when(~adds, F.col("website_session_id")),
-                id=F.col("website_session_id"), sessions=adds.cast("int"), last=F.when(adds, last)),
+        _events(visits, F.col("created_at"), visit=visit, sessions=F.lit(1)),
         _events(orders, F.col("ordered_at"), orders=F.lit(1), revenue=F.col("price_usd")),
         _events(refunds, F.greatest("created_at", "ordered_at"), revenue=-F.col("refund_amount_usd")),
     ])
-    known = (totals_so_far(history, ["user_id"], ["at", "adds", "id"], F.to_date("at"), ["sessions", "orders", "revenue"], "last")
-             .where(F.col("visit").isNotNull()))
-    new = t.sessions_where(F.col("user_id").isNull())
-    rows = known.select(
-        F.col("visit").alias("website_session_id"), "user_id", F.col("at").alias("created_at"), F.col("sessions").alias("earlier_sessions"),
-        whole_seconds(F.col("last.at"), F.col("at")).alias("seconds_since_last"), F.col("last.channel").alias("last_channel"),
-        F.col("orders").alias("earlier_orders"), F.col("revenue").cast("decimal(38,2)").alias("earlier_net_revenue"),
+    known = (totals_so_far(history, ["user_id"], "at", F.to_date("at"), ["sessions", "orders", "revenue"], "visit")
+             .where(F.col("visit").isNotNull() & F.col("at").isNotNull()))
+    new = t.sessions_where(F.col("user_id").isNull()).join(buyers, "website_session_id", "left")
+    return known.select(
+        F.col("visit.id").alias("website_session_id"), "user_id", F.col("at").alias("created_at"), "earlier_sessions",
+        whole_seconds(F.col("earlier_visit.at"), F.col("at")).alias("seconds_since_last"), F.col("earlier_visit.channel").alias("last_channel"),
+        "earlier_orders", F.col("earlier_revenue").cast("decimal(38,2)").alias("earlier_net_revenue"), F.col("visit.ordered").alias("ordered"),
     ).unionByName(new.select(
         "website_session_id", "user_id", "created_at", F.lit(0).cast("bigint").alias("earlier_sessions"),
         F.lit(None).cast("bigint").alias("seconds_since_last"), F.lit(None).cast("string").alias("last_channel"),
-        F.lit(0).cast("bigint").alias("earlier_orders"), F.lit(0).cast("decimal(38,2)").alias("earlier_net_revenue")))
-    ordered = t.raw_orders.select("website_session_id").distinct().withColumn("_ordered", F.lit(True))
-    return (rows.join(ordered, "website_session_id", "left")
-            .withColumn("ordered", F.col("_ordered").isNotNull()).select(*HISTORY_COLUMNS))
+        F.lit(0).cast("bigint").alias("earlier_orders"), F.lit(0).cast("decimal(38,2)").alias("earlier_net_revenue"),
+        ordered.alias("ordered"))).select(*HISTORY_COLUMNS)
 
 
 VISIT_HISTORY_FEATURES_SQL = f"""

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from plushmetrics.plans.history import visit_history_features
+from plushmetrics.sources.tables import load_shop
 from tests.test_decisions import shop
 
 START = datetime(2014, 3, 9, 1, 30)  # clocks change in New York half an hour later
@@ -56,3 +57,15 @@ def test_later_events_change_nothing_but_the_label(shop):
     earlier = rows(sessions=until, orders=[o for o in ORDERS if o["created_at"] < at(50.5)], items=ITEMS,
                    refunds=[r for r in REFUNDS if r["created_at"] < at(50.5)])
     assert earlier == {i: whole[i] for i in earlier} and len(earlier) == 6
+
+
+def test_a_visit_without_a_time_only_counts_for_later_ones(shop):
+    untimed = dict(visit(1, 0, source="mail"), created_at=None), dict(order(1, 0, 1), created_at=None)
+    found = visit_history_features(shop(sessions=[untimed[0], visit(2, 5), visit(3, 5, user=2)], orders=[untimed[1]])).collect()
+    assert {r[0]: tuple(r)[3:] for r in found} == {2: (1, None, "mail", 1, 50, False), 3: (0, None, None, 0, 0, False)}
+
+
+def test_each_visit_is_sent_once(spark, sf001):
+    plan = visit_history_features(load_shop(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # no second row for each visit
+    assert plan.index("Union") < plan.index("Window") < plan.index("_ordered")  # buyers are looked up before visits are dealt out anew
